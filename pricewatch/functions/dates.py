@@ -14,4 +14,4 @@ def parse_iso_date(text) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     shaped = (F.length(t) == 10) & t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(shaped, F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(shaped, F.try_to_date(t, "yyyy-MM-dd"))
