@@ -89,27 +89,26 @@ def avg_market_vs_own(offers: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     )
 
 
-def price_position(offers: DataFrame, own: str = OWN_SELLER) -> DataFrame:
-    """Per day with one of our rows: market minimum and mean, our mean, our rank.
+def seller_day_totals(offers: DataFrame) -> DataFrame:
+    """Per ``(obs_date, seller)``: cent sum ``s``, count ``n`` and minimum ``lo``."""
+    return offers.groupBy("obs_date", "seller").agg(
+        F.sum("price_cents").alias("s"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("price_cents").alias("lo"),
+    )
 
-    The rank is 1 plus the number of (non-null) sellers whose exact daily mean
-    over all products is strictly below ours. Plan: partial aggregate per
-    ``(obs_date, seller)``, then one small shuffle on ``obs_date`` shared by the
-    window (our mean) and the final aggregate.
+
+def position_from_totals(per_seller: DataFrame, own: str = OWN_SELLER) -> DataFrame:
+    """The daily position from per ``(obs_date, seller)`` totals ``s, n, lo``.
+
+    One small shuffle on ``obs_date`` serves both the window (our mean) and
+    the final aggregate. The rank counts non-null sellers whose exact mean is
+    strictly below ours.
     """
     mine = is_own(own)
-    per_seller = (
-        offers.groupBy("obs_date", "seller")
-        .agg(
-            F.sum("price_cents").alias("s"),
-            F.count(F.lit(1)).alias("n"),
-            F.min("price_cents").alias("lo"),
-        )
-        .withColumn("mean", exact_mean("s", "n"))
-        .withColumn("mine", mine)
-    )
+    totals = per_seller.withColumn("mean", exact_mean("s", "n")).withColumn("mine", mine)
     day = W.partitionBy("obs_date")
-    with_own = per_seller.withColumn("own_mean", F.max(F.when(F.col("mine"), F.col("mean"))).over(day))
+    with_own = totals.withColumn("own_mean", F.max(F.when(F.col("mine"), F.col("mean"))).over(day))
     below = F.col("seller").isNotNull() & (F.col("mean") < F.col("own_mean"))
     agg = with_own.groupBy("obs_date").agg(
         F.min(F.when(~F.col("mine"), F.col("lo"))).alias("market_min"),
@@ -128,6 +127,16 @@ def price_position(offers: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     )
 
 
+def price_position(offers: DataFrame, own: str = OWN_SELLER) -> DataFrame:
+    """Per day with one of our rows: market minimum and mean, our mean, our rank.
+
+    The rank is 1 plus the number of (non-null) sellers whose exact daily mean
+    over all products is strictly below ours. Plan: partial aggregate per
+    ``(obs_date, seller)``, then :func:`position_from_totals`.
+    """
+    return position_from_totals(seller_day_totals(offers), own)
+
+
 def latest_days(position: DataFrame, n_days: int = 5) -> DataFrame:
     """The rows of the ``n_days`` latest dates (a quick look at recent days).
 
