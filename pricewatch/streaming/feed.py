@@ -195,7 +195,7 @@ class FeedBatchHandler:
         date_filter = F.col("obs_date").isin(dates)
         seen = state.earlier_batches(spark, self.st.history, batch_id, date_filter)
         new = rows if seen is None else rows.join(seen.select("obs_id", "obs_date"), ["obs_id", "obs_date"], "left_anti")
-        state.write_batch(new, self.st.history, batch_id, ["obs_date"])
+        state.write_batch(new.repartition("obs_date"), self.st.history, batch_id, ["obs_date"])
         return state.this_batch(spark, self.st.history, batch_id).where(date_filter)
 
     # compact per (product, obs_date, seller, landed_day) cents
@@ -210,7 +210,10 @@ class FeedBatchHandler:
                 F.min("price_cents").alias("min_cents"),
             )
         )
-        state.write_batch(agg, self.st.seller_days, batch_id, ["obs_date"])
+        # One partition per batch, range-partitioned and sorted by date so the
+        # Parquet statistics let later reads of a few dates skip the rest.
+        ranged = agg.repartitionByRange("obs_date", "product").sortWithinPartitions("obs_date", "product")
+        state.write_batch(ranged, self.st.seller_days, batch_id)
 
     def _seller_days(self, spark, dates, batch_id) -> DataFrame:
         return spark.read.parquet(self.st.seller_days).where(
@@ -223,7 +226,7 @@ class FeedBatchHandler:
         per_seller = sd.groupBy("obs_date", "seller").agg(
             F.sum("sum_cents").alias("s"), F.sum("n").alias("n"), F.min("min_cents").alias("lo")
         )
-        position = market.position_from_totals(per_seller, self.own)
+        position = market.position_from_totals(per_seller, self.own).repartition("obs_date")
         (
             position.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
