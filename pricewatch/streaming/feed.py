@@ -112,7 +112,7 @@ def _rank_versions(own: str):
     cross-multiplying integer sums and counts.
     """
 
-    def versions(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def versions(key, pdf):
         product, obs_date = key
         pdf = pdf.sort_values("landed_day")
         totals: dict[str, list[int]] = {}
@@ -132,7 +132,7 @@ def _rank_versions(own: str):
     return versions
 
 
-def _sweep_changes(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _sweep_changes(key, pdf):
     """Per product: replay rank versions in landing order and emit new changes.
 
     Rows with ``landed_day`` null are the state before the batch (at most the
@@ -248,7 +248,7 @@ class FeedBatchHandler:
         )
         versions = per_day.groupBy("product", "obs_date").applyInPandas(_rank_versions(self.own), VERSION_SCHEMA)
         state.write_batch(versions, self.st.our_ranks, batch_id)
-        versions = state.this_batch(spark, self.st.our_ranks, batch_id).drop(state.BATCH_COL)
+        versions = state.this_batch(spark, self.st.our_ranks, batch_id, VERSION_SCHEMA).drop(state.BATCH_COL)
 
         touched = versions.select("product").distinct()
         before = state.earlier_batches(spark, self.st.our_ranks, batch_id)
@@ -275,7 +275,7 @@ class FeedBatchHandler:
         new_changes = found if logged is None else found.join(logged.select(*keys), keys, "left_anti")
         state.write_batch(new_changes, self.st.rank_changes, batch_id)
 
-        written = state.this_batch(spark, self.st.rank_changes, batch_id)
+        written = state.this_batch(spark, self.st.rank_changes, batch_id, CHANGE_SCHEMA)
         messages = (
             written.groupBy("first_landed_day")
             .agg(F.count(F.lit(1)).alias("n_changes"), alerts.sorted_change_lines().alias("_lines"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COL = "batch_id"
 
@@ -47,8 +48,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     )
 
 
-def this_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Read back what batch ``batch_id`` wrote (cuts the lineage of the batch)."""
+def this_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
+    """Read back what batch ``batch_id`` wrote (cuts the lineage of the batch).
+
+    When nothing was ever written (an empty first batch), ``schema`` gives the
+    shape of the empty result.
+    """
+    if not table_exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], StructType(schema.fields + [StructField(BATCH_COL, LongType())]))
     return spark.read.parquet(path).where(F.col(BATCH_COL) == F.lit(batch_id))
 
 
