@@ -35,7 +35,7 @@ def parse_price_de(text) -> Column:
     """First German-format amount anywhere in ``text`` as a double, else null.
 
     The match is unanchored and signs are ignored: ``"1299,00 €"`` reads 299.0
-    and ``"-5,00€"`` reads 5.0, as the collection code always did.
+    and ``"-5,00€"`` reads 5.0.
     """
     t = _col(text)
     amount = F.regexp_extract(t, GERMAN_AMOUNT, 1)

@@ -15,9 +15,20 @@ from pricewatch import OWN_SELLER
 from pricewatch.functions import price_cents
 
 
+def drop_copies(df: DataFrame, *cols: str) -> DataFrame:
+    """Remove repeated deliveries, keeping ``cols`` (which must include the row id).
+
+    Copies are identical in every column, so a hash ``distinct`` over the
+    projected columns equals deduplicating on the id. Unlike
+    ``dropDuplicates([id])`` it needs no ``first()`` buffers over strings,
+    which would force a sort-based aggregate on both sides of the shuffle.
+    """
+    return df.select(*cols).distinct()
+
+
 def distinct_observations(feed: DataFrame, *cols: str) -> DataFrame:
     """One row per ``obs_id`` carrying ``cols``."""
-    return feed.select("obs_id", *cols).dropDuplicates(["obs_id"])
+    return drop_copies(feed, "obs_id", *cols)
 
 
 def priced_offers(feed: DataFrame, require_seller: bool = False) -> DataFrame:
@@ -30,9 +41,7 @@ def priced_offers(feed: DataFrame, require_seller: bool = False) -> DataFrame:
     if require_seller:
         cond = cond & F.col("seller").isNotNull()
     return (
-        feed.where(cond)
-        .select("obs_id", "product", "obs_date", "seller", "price")
-        .dropDuplicates(["obs_id"])
+        drop_copies(feed.where(cond), "obs_id", "product", "obs_date", "seller", "price")
         .select("product", "obs_date", "seller", price_cents("price").alias("price_cents"))
     )
 

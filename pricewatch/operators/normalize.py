@@ -2,8 +2,7 @@
 
 Raw offers carry every value as text. A row is valid when its price and its
 date both parse (see :mod:`pricewatch.functions`); parsing is per row and
-deterministic, so filters run before the deduplication shuffle on
-``offer_id`` and shrink it.
+deterministic, so filters run before the deduplication shuffle and shrink it.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions import clean_price, parse_iso_date, parse_price_de, price_cents, round_price
+from pricewatch.operators.feed import drop_copies
 
 TYPED_COLUMNS = [
     "offer_id",
@@ -51,7 +51,7 @@ def typed_offers(raw: DataFrame, locale: str | None = None) -> DataFrame:
 def normalize_offers(raw: DataFrame, locale: str | None = None) -> DataFrame:
     """One typed row per stored offer whose price and date both parse."""
     valid = typed_offers(raw, locale).where(F.col("price").isNotNull() & F.col("obs_date").isNotNull())
-    return valid.select(*TYPED_COLUMNS).dropDuplicates(["offer_id"])
+    return drop_copies(valid, *TYPED_COLUMNS)
 
 
 def rejected_offers(raw: DataFrame, locale: str | None = None) -> DataFrame:
@@ -62,16 +62,13 @@ def rejected_offers(raw: DataFrame, locale: str | None = None) -> DataFrame:
     reason = (
         F.when(bad_price & bad_date, "both").when(bad_price, "price").when(bad_date, "date")
     )
-    return (
-        t.where(bad_price | bad_date)
-        .select("offer_id", "run_date", "price_text", "date_text", reason.alias("reason"))
-        .dropDuplicates(["offer_id"])
-    )
+    failing = t.where(bad_price | bad_date).withColumn("reason", reason)
+    return drop_copies(failing, "offer_id", "run_date", "price_text", "date_text", "reason")
 
 
 def parsed_fields(raw: DataFrame) -> DataFrame:
     """Per stored offer: German amount, generic price, parsed date and days late."""
-    d = raw.dropDuplicates(["offer_id"])
+    d = drop_copies(raw, "offer_id", "run_date", "price_text", "date_text")
     obs_date = parse_iso_date("date_text")
     return d.select(
         "offer_id",

@@ -59,7 +59,7 @@ def number_run_offers(raw: DataFrame) -> DataFrame:
 
     Order: ``source_order``, ``input_seq``, ``row_order``, then ``offer_id``.
     """
-    d = raw.select("offer_id", "run_date", "source_order", "input_seq", "row_order").dropDuplicates(["offer_id"])
+    d = raw.select("offer_id", "run_date", "source_order", "input_seq", "row_order").distinct()
     numbered = number_rows(
         d,
         ["run_date"],

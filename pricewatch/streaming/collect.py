@@ -56,7 +56,7 @@ class CollectBatchHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["response_id"])
+        rows = batch.distinct()
         runs = state.distinct_values(rows, "fetch_date")
         if not runs:
             return

@@ -177,7 +177,7 @@ class FeedBatchHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["obs_id"]).withColumn("landed_day", F.to_date("landed_at"))
+        rows = batch.distinct().withColumn("landed_day", F.to_date("landed_at"))
         dates = state.distinct_values(rows, "obs_date")
         if not dates:
             return
