@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from pricewatch import OWN_SELLER, schemas
+from pricewatch import OWN_SELLER
 from pricewatch.functions import html as page_html
 from pricewatch.functions import parse_price_de, repr_double
 from pricewatch.functions.html import FieldRule
@@ -141,12 +142,6 @@ def failure_reason() -> Column:
     )
 
 
-def split_responses(attached: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(usable, failed)``: complementary halves of the attached rows."""
-    tagged = attached.withColumn("reason", failure_reason())
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
 # --- search results -----------------------------------------------------------
 
 
@@ -201,7 +196,7 @@ def catalog_offers(priced: DataFrame, own: str = OWN_SELLER, market_seller: str
 # --- pages ---------------------------------------------------------------------
 
 
-def _page_reader(rules):
+def _page_reader(rules, keys):
     product_rule, seller_rule, price_rule = rules
     fixed_seller = seller_rule if isinstance(seller_rule, str) else None
     parse_rules = [product_rule, price_rule] + ([] if fixed_seller is not None else [seller_rule])
@@ -209,29 +204,27 @@ def _page_reader(rules):
     def read_pages(batches):
         for pdf in batches:
             fields = [page_html.extract_fields(b, parse_rules) for b in pdf["body"]]
-            product = [f[0] for f in fields]
-            price = [f[1] for f in fields]
-            seller = [fixed_seller] * len(fields) if fixed_seller is not None else [f[2] for f in fields]
-            yield pd.DataFrame(
-                {
-                    "run_date": pdf["run_date"],
-                    "input_seq": pdf["input_seq"],
-                    "product": product,
-                    "seller": seller,
-                    "price_text": price,
-                }
-            )
+            out = {k: pdf[k] for k in keys}
+            out["product"] = [f[0] for f in fields]
+            out["seller"] = [fixed_seller] * len(fields) if fixed_seller is not None else [f[2] for f in fields]
+            out["price_text"] = [f[1] for f in fields]
+            yield pd.DataFrame(out)
 
     return read_pages
 
 
-def page_offers(pages: DataFrame, rules) -> DataFrame:
+def page_offers(pages: DataFrame, rules, keys=("run_date", "input_seq")) -> DataFrame:
     """Title, seller and price text per page, read by the HTML page reader.
 
-    Only ``run_date``, ``input_seq`` and ``body`` cross into Python (Arrow
-    batches); the body is dropped right after.
+    Only the ``keys`` columns and ``body`` cross into Python (Arrow batches);
+    the body is dropped right after.
     """
-    return pages.select("run_date", "input_seq", "body").mapInPandas(_page_reader(rules), schema=schemas.PAGE_FIELDS)
+    keys = list(keys)
+    schema = StructType(
+        [pages.schema[k] for k in keys]
+        + [StructField(c, StringType(), True) for c in ("product", "seller", "price_text")]
+    )
+    return pages.select(*keys, "body").mapInPandas(_page_reader(rules, keys), schema=schema)
 
 
 def shop_rules(site: str, bold_seller: bool = False):
@@ -246,27 +239,77 @@ def shop_rules(site: str, bold_seller: bool = False):
 # --- a whole run ------------------------------------------------------------------
 
 
-def usable_attached(catalog: DataFrame, urls: DataFrame, responses: DataFrame) -> DataFrame:
-    usable, _ = split_responses(attach_responses(requests(catalog, urls), latest_responses(responses)))
-    return usable
+RESPONSE_KEY = ["site", "request_key"]
+LANDED_KEY = ["site", "request_key", "fetch_date"]
+
+
+def tag_failures(latest: DataFrame) -> DataFrame:
+    """Counting responses with their failure ``reason`` (null when usable)."""
+    return latest.withColumn("reason", failure_reason())
+
+
+def failed_requests(reqs: DataFrame, latest: DataFrame) -> DataFrame:
+    """Request rows whose counting response of a run cannot be used, with the reason.
+
+    The reason is decided once per landed response, and the body is dropped
+    before the join, so no page or JSON text travels through that shuffle.
+    """
+    failed = tag_failures(latest).where(F.col("reason").isNotNull()).drop("body", "error")
+    return (
+        reqs.select("site", "input_seq", "request_key")
+        .join(failed, RESPONSE_KEY)
+        .select(F.col("fetch_date").alias("run_date"), "site", "input_seq", "request_key", "response_id",
+                "status", "reason")
+    )
+
+
+def _usable(latest: DataFrame, site: str) -> DataFrame:
+    return tag_failures(latest).where(F.col("reason").isNull() & (F.col("site") == site))
+
+
+def searched_catalog(reqs: DataFrame, latest: DataFrame, domain: str = SEARCH_DOMAIN) -> DataFrame:
+    """Per run and catalog entry with a usable search: product, own price and found price.
+
+    Each landed search body is parsed once; only the resulting price joins the
+    catalog requests.
+    """
+    prices = first_search_price(_usable(latest, SEARCH_SITE), domain).select(*LANDED_KEY, "price")
+    return (
+        reqs.where(F.col("site") == SEARCH_SITE)
+        .select("site", "input_seq", "request_key", "product", "own_price")
+        .join(prices, RESPONSE_KEY)
+        .select(F.col("fetch_date").alias("run_date"), "input_seq", "product", "own_price", "price")
+    )
+
+
+def shop_offers(reqs: DataFrame, latest: DataFrame, site: str, bold_seller: bool = False) -> DataFrame:
+    """Per run and listing URL of ``site`` with a usable page: title, seller, price text.
+
+    Each landed page is read once, however many listing rows share its URL;
+    only the extracted fields join the requests.
+    """
+    fields = page_offers(_usable(latest, site), shop_rules(site, bold_seller), keys=LANDED_KEY)
+    return (
+        reqs.where(F.col("site") == site)
+        .select("site", "input_seq", "request_key")
+        .join(fields, RESPONSE_KEY)
+        .select(F.col("fetch_date").alias("run_date"), "input_seq", "product", "seller", "price_text")
+    )
 
 
-def run_offers(usable: DataFrame, own: str = OWN_SELLER) -> DataFrame:
-    """The unnumbered raw offers of every run from its usable attached responses."""
-    searched = first_search_price(usable.where(F.col("site") == SEARCH_SITE))
-    catalog_rows = catalog_offers(searched, own).select(
+def run_offers(reqs: DataFrame, latest: DataFrame, own: str = OWN_SELLER) -> DataFrame:
+    """The unnumbered raw offers of every run: shop_a pages, shop_b pages, catalog rows."""
+    catalog_rows = catalog_offers(searched_catalog(reqs, latest), own).select(
         "run_date", "input_seq", "row_order", "product", "seller",
         repr_double("price").alias("price_text"), "source_order",
     )
-    shops = []
-    for site in SHOP_SITES:
-        shop = page_offers(usable.where(F.col("site") == site), shop_rules(site))
-        shops.append(
-            shop.select(
-                "run_date", "input_seq", F.lit(0).alias("row_order"), "product", "seller", "price_text",
-                F.lit(SOURCE_ORDER[site]).alias("source_order"),
-            )
+    shops = [
+        shop_offers(reqs, latest, site).select(
+            "run_date", "input_seq", F.lit(0).alias("row_order"), "product", "seller", "price_text",
+            F.lit(SOURCE_ORDER[site]).alias("source_order"),
         )
+        for site in SHOP_SITES
+    ]
     return shops[0].unionByName(shops[1]).unionByName(catalog_rows)
 
 
@@ -294,7 +337,7 @@ def number_offers(offers: DataFrame) -> DataFrame:
 
 def collect_offers(catalog: DataFrame, urls: DataFrame, responses: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     """Catalog, URL lists and landed responses to every run's numbered raw offers."""
-    return number_offers(run_offers(usable_attached(catalog, urls, responses), own))
+    return number_offers(run_offers(requests(catalog, urls), latest_responses(responses), own))
 
 
 def collection_health(responses: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER
 from pricewatch.operators import collection as col_ops
@@ -49,47 +48,39 @@ def attach_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Request rows of a run whose response cannot be used, with the reason."""
-    _, failed = col_ops.split_responses(_attached(spark, tables_dir))
-    return failed.select("run_date", "site", "input_seq", "request_key", "response_id", "status", "reason")
+def _inputs(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    reqs = col_ops.requests(_catalog(spark, tables_dir), _urls(spark, tables_dir))
+    return reqs, col_ops.latest_responses(_responses(spark, tables_dir))
 
 
-def _usable(spark, tables_dir) -> DataFrame:
-    usable, _ = col_ops.split_responses(_attached(spark, tables_dir))
-    return usable
+def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows of a run whose response cannot be used, with the reason."""
+    return col_ops.failed_requests(*_inputs(spark, tables_dir))
 
 
 def first_search_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable search, the comparison-site price of the first qualifying result."""
-    searched = col_ops.first_search_price(_usable(spark, tables_dir).where(F.col("site") == col_ops.SEARCH_SITE))
-    return searched.select("run_date", "input_seq", "product", "price")
+    return col_ops.searched_catalog(*_inputs(spark, tables_dir)).select("run_date", "input_seq", "product", "price")
 
 
 def catalog_offers(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
     """Per run and searched catalog entry: the comparison-site offer if priced, and ours."""
-    searched = col_ops.first_search_price(_usable(spark, tables_dir).where(F.col("site") == col_ops.SEARCH_SITE))
-    return col_ops.catalog_offers(searched, own)
-
-
-def _shop(spark, tables_dir, site, bold_seller=False) -> DataFrame:
-    pages = _usable(spark, tables_dir).where(F.col("site") == site)
-    return col_ops.page_offers(pages, col_ops.shop_rules(site, bold_seller))
+    return col_ops.catalog_offers(col_ops.searched_catalog(*_inputs(spark, tables_dir)), own)
 
 
 def shop_a_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, seller and price text from each landed shop_a product page."""
-    return _shop(spark, tables_dir, "shop_a")
+    return col_ops.shop_offers(*_inputs(spark, tables_dir), "shop_a")
 
 
 def shop_b_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title and price text from each landed shop_b page; the seller is the shop label."""
-    return _shop(spark, tables_dir, "shop_b")
+    return col_ops.shop_offers(*_inputs(spark, tables_dir), "shop_b")
 
 
 def shop_b_offers_bold_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As shop_b_offers, with the seller taken from the first bold text span."""
-    return _shop(spark, tables_dir, "shop_b", bold_seller=True)
+    return col_ops.shop_offers(*_inputs(spark, tables_dir), "shop_b", bold_seller=True)
 
 
 def collect_offers(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
@@ -105,15 +96,10 @@ def store_collected_offers(spark: SparkSession, tables_dir: str, out_dir: str, o
     only the runs it covers. ``failed_responses``: the quarantine, likewise.
     ``extract_csv``: the offers as a headed UTF-8 CSV extract.
     """
-    attached = _attached(spark, tables_dir)
-    usable, failed = col_ops.split_responses(attached)
-    offers = col_ops.number_offers(col_ops.run_offers(usable, own))
+    reqs, latest = _inputs(spark, tables_dir)
+    offers = col_ops.number_offers(col_ops.run_offers(reqs, latest, own))
     write_partitions(offers, f"{out_dir}/offers", ["run_date"])
-    write_partitions(
-        failed.select("run_date", "site", "input_seq", "request_key", "response_id", "status", "reason"),
-        f"{out_dir}/failed_responses",
-        ["run_date"],
-    )
+    write_partitions(col_ops.failed_requests(reqs, latest), f"{out_dir}/failed_responses", ["run_date"])
     write_csv_offers(spark.read.parquet(f"{out_dir}/offers"), f"{out_dir}/extract_csv")
 
 

@@ -19,7 +19,6 @@ from pricewatch.sources import read_catalog, read_table, write_csv_offers, write
 from pricewatch.sources.workdir import new_work_dir
 from pricewatch.streaming.state import table_exists
 
-FAILED_COLUMNS = ["run_date", "site", "input_seq", "request_key", "response_id", "status", "reason"]
 OUTPUTS = [
     "run_offers",
     "failed_responses",
@@ -51,11 +50,10 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
         responses = responses.where(F.col("fetch_date") == F.lit(run_date))
 
     # 1. collect the day's offers, quarantine failed responses, store the run
-    attached = col_ops.attach_responses(col_ops.requests(catalog, urls), col_ops.latest_responses(responses))
-    usable, failed = col_ops.split_responses(attached)
-    run = col_ops.number_offers(col_ops.run_offers(usable, own))
+    reqs, latest = col_ops.requests(catalog, urls), col_ops.latest_responses(responses)
+    run = col_ops.number_offers(col_ops.run_offers(reqs, latest, own))
     write_partitions(run, out["run_offers"], ["run_date"])
-    write_partitions(failed.select(*FAILED_COLUMNS), out["failed_responses"], ["run_date"])
+    write_partitions(col_ops.failed_requests(reqs, latest), out["failed_responses"], ["run_date"])
     run = spark.read.parquet(out["run_offers"]).join(run.select("run_date").distinct(), "run_date", "left_semi")
     write_csv_offers(run.select(*[c for c in run.columns]), f"{out_dir.rstrip('/')}/run_extract_csv")
 

@@ -21,9 +21,6 @@ from pricewatch.operators import collection as col_ops
 from pricewatch.sources import write_partitions
 from pricewatch.streaming import state
 
-FAILED_COLUMNS = ["run_date", "site", "input_seq", "request_key", "response_id", "status", "reason"]
-
-
 @dataclass(frozen=True)
 class CollectState:
     root: str
@@ -68,11 +65,10 @@ class CollectBatchHandler:
 
         landed = spark.read.parquet(self.st.responses).where(run_filter & (F.col(state.BATCH_COL) <= batch_id))
         landed = landed.select(*[f.name for f in schemas.RESPONSES.fields])
-        attached = col_ops.attach_responses(col_ops.requests(self.catalog, self.urls), col_ops.latest_responses(landed))
-        usable, failed = col_ops.split_responses(attached)
-        offers = col_ops.number_offers(col_ops.run_offers(usable, self.own))
+        reqs, latest = col_ops.requests(self.catalog, self.urls), col_ops.latest_responses(landed)
+        offers = col_ops.number_offers(col_ops.run_offers(reqs, latest, self.own))
         write_partitions(offers.repartition("run_date"), self.st.offers, ["run_date"])
-        write_partitions(failed.select(*FAILED_COLUMNS).repartition("run_date"), self.st.failed, ["run_date"])
+        write_partitions(col_ops.failed_requests(reqs, latest).repartition("run_date"), self.st.failed, ["run_date"])
 
 
 def read_response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
