@@ -341,21 +341,29 @@ def collect_offers(catalog: DataFrame, urls: DataFrame, responses: DataFrame, ow
 
 
 def collection_health(responses: DataFrame) -> DataFrame:
-    """Per run date and site: attempts, keys, usable, transport and HTTP failures, retries."""
+    """Per run date and site: attempts, keys, usable, transport and HTTP failures, retries.
+
+    Usability is decided per attempt before the aggregate (JSON is parsed only
+    for status-200 searches), so the shuffle carries small flags, not bodies.
+    """
+    status = F.col("status")
+    has_body = F.col("body").isNotNull()
+    usable = F.when(
+        F.col("site") == SEARCH_SITE,
+        F.when(status == 200, is_json_object("body")).otherwise(F.lit(False)),
+    ).otherwise(status.isNotNull() & has_body)
     order = F.struct("fetched_at", "response_id")
     per_key = responses.groupBy("fetch_date", "site", "request_key").agg(
         F.count(F.lit(1)).alias("n"),
-        F.max_by(F.struct("status", "body"), order).alias("w"),
-    )
-    status, body = F.col("w.status"), F.col("w.body")
-    usable = F.when(F.col("site") == SEARCH_SITE, (status == 200) & is_json_object(body)).otherwise(
-        status.isNotNull() & body.isNotNull()
+        F.max_by(F.struct(status.alias("status"), has_body.alias("has_body"), usable.alias("usable")), order)
+        .alias("w"),
     )
+    w_status = F.col("w.status")
     return per_key.groupBy("fetch_date", "site").agg(
         F.sum("n").cast("long").alias("n_attempts"),
         F.count(F.lit(1)).alias("n_keys"),
-        F.count(F.when(F.coalesce(usable, F.lit(False)), 1)).alias("n_usable"),
-        F.count(F.when(status.isNull() | body.isNull(), 1)).alias("n_transport"),
-        F.count(F.when(status.isNotNull() & (status != 200), 1)).alias("n_http_error"),
+        F.count(F.when(F.col("w.usable"), 1)).alias("n_usable"),
+        F.count(F.when(w_status.isNull() | ~F.col("w.has_body"), 1)).alias("n_transport"),
+        F.count(F.when(w_status.isNotNull() & (w_status != 200), 1)).alias("n_http_error"),
         F.count(F.when(F.col("n") > 1, 1)).alias("n_retried"),
     )
