@@ -241,70 +241,95 @@ def shop_rules(site: str, bold_seller: bool = False):
 
 RESPONSE_KEY = ["site", "request_key"]
 LANDED_KEY = ["site", "request_key", "fetch_date"]
+ATTEMPT_COLS = LANDED_KEY + ["fetched_at", "response_id", "status"]
 
 
-def tag_failures(latest: DataFrame) -> DataFrame:
-    """Counting responses with their failure ``reason`` (null when usable)."""
-    return latest.withColumn("reason", failure_reason())
+def latest_attempt(attempts: DataFrame) -> DataFrame:
+    """Per ``(site, request_key, fetch_date)`` the latest attempt (ties: highest id).
+
+    Runs on narrow rows (bodies already reduced to a few fields), so the
+    shuffle and the aggregate's sort move no page or JSON text.
+    """
+    payload = [c for c in attempts.columns if c not in LANDED_KEY]
+    order = F.struct("fetched_at", "response_id")
+    return (
+        attempts.groupBy(*LANDED_KEY)
+        .agg(F.max_by(F.struct(*payload), order).alias("r"))
+        .select(*LANDED_KEY, "r.*")
+    )
 
 
-def failed_requests(reqs: DataFrame, latest: DataFrame) -> DataFrame:
+def _attempts(responses: DataFrame, site: str | None = None) -> DataFrame:
+    rows = responses if site is None else responses.where(F.col("site") == site)
+    return rows.withColumn("reason", failure_reason())
+
+
+def failed_requests(reqs: DataFrame, responses: DataFrame) -> DataFrame:
     """Request rows whose counting response of a run cannot be used, with the reason.
 
-    The reason is decided once per landed response, and the body is dropped
-    before the join, so no page or JSON text travels through that shuffle.
+    The reason is decided per landed attempt at the scan; only narrow rows are
+    shuffled to pick the counting attempt and to join the requests.
     """
-    failed = tag_failures(latest).where(F.col("reason").isNotNull()).drop("body", "error")
+    latest = latest_attempt(_attempts(responses).select(*ATTEMPT_COLS, "reason"))
     return (
         reqs.select("site", "input_seq", "request_key")
-        .join(failed, RESPONSE_KEY)
+        .join(latest.where(F.col("reason").isNotNull()), RESPONSE_KEY)
         .select(F.col("fetch_date").alias("run_date"), "site", "input_seq", "request_key", "response_id",
                 "status", "reason")
     )
 
 
-def _usable(latest: DataFrame, site: str) -> DataFrame:
-    return tag_failures(latest).where(F.col("reason").isNull() & (F.col("site") == site))
-
-
-def searched_catalog(reqs: DataFrame, latest: DataFrame, domain: str = SEARCH_DOMAIN) -> DataFrame:
+def searched_catalog(reqs: DataFrame, responses: DataFrame, domain: str = SEARCH_DOMAIN) -> DataFrame:
     """Per run and catalog entry with a usable search: product, own price and found price.
 
-    Each landed search body is parsed once; only the resulting price joins the
+    Every landed search body is parsed where it is scanned; the counting
+    attempt is then chosen among narrow rows, and only its price joins the
     catalog requests.
     """
-    prices = first_search_price(_usable(latest, SEARCH_SITE), domain).select(*LANDED_KEY, "price")
+    attempts = _attempts(responses, SEARCH_SITE)
+    priced = first_search_price(attempts.where(F.col("reason").isNull()), domain).select(*ATTEMPT_COLS, "reason",
+                                                                                          "price")
+    failed = attempts.where(F.col("reason").isNotNull()).select(*ATTEMPT_COLS, "reason",
+                                                                F.lit(None).cast("double").alias("price"))
+    latest = latest_attempt(priced.unionByName(failed)).where(F.col("reason").isNull())
     return (
         reqs.where(F.col("site") == SEARCH_SITE)
         .select("site", "input_seq", "request_key", "product", "own_price")
-        .join(prices, RESPONSE_KEY)
+        .join(latest, RESPONSE_KEY)
         .select(F.col("fetch_date").alias("run_date"), "input_seq", "product", "own_price", "price")
     )
 
 
-def shop_offers(reqs: DataFrame, latest: DataFrame, site: str, bold_seller: bool = False) -> DataFrame:
+def shop_offers(reqs: DataFrame, responses: DataFrame, site: str, bold_seller: bool = False) -> DataFrame:
     """Per run and listing URL of ``site`` with a usable page: title, seller, price text.
 
-    Each landed page is read once, however many listing rows share its URL;
-    only the extracted fields join the requests.
+    Pages are read by the page reader right after the scan, once per landed
+    page however many listing rows share its URL; only the extracted fields
+    are shuffled and joined to the requests.
     """
-    fields = page_offers(_usable(latest, site), shop_rules(site, bold_seller), keys=LANDED_KEY)
+    attempts = _attempts(responses, site)
+    fields = page_offers(attempts.where(F.col("reason").isNull()), shop_rules(site, bold_seller),
+                         keys=ATTEMPT_COLS + ["reason"])
+    failed = attempts.where(F.col("reason").isNotNull()).select(
+        *ATTEMPT_COLS, "reason", *[F.lit(None).cast("string").alias(c) for c in ("product", "seller", "price_text")]
+    )
+    latest = latest_attempt(fields.unionByName(failed)).where(F.col("reason").isNull())
     return (
         reqs.where(F.col("site") == site)
         .select("site", "input_seq", "request_key")
-        .join(fields, RESPONSE_KEY)
+        .join(latest, RESPONSE_KEY)
         .select(F.col("fetch_date").alias("run_date"), "input_seq", "product", "seller", "price_text")
     )
 
 
-def run_offers(reqs: DataFrame, latest: DataFrame, own: str = OWN_SELLER) -> DataFrame:
+def run_offers(reqs: DataFrame, responses: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     """The unnumbered raw offers of every run: shop_a pages, shop_b pages, catalog rows."""
-    catalog_rows = catalog_offers(searched_catalog(reqs, latest), own).select(
+    catalog_rows = catalog_offers(searched_catalog(reqs, responses), own).select(
         "run_date", "input_seq", "row_order", "product", "seller",
         repr_double("price").alias("price_text"), "source_order",
     )
     shops = [
-        shop_offers(reqs, latest, site).select(
+        shop_offers(reqs, responses, site).select(
             "run_date", "input_seq", F.lit(0).alias("row_order"), "product", "seller", "price_text",
             F.lit(SOURCE_ORDER[site]).alias("source_order"),
         )
@@ -337,7 +362,7 @@ def number_offers(offers: DataFrame) -> DataFrame:
 
 def collect_offers(catalog: DataFrame, urls: DataFrame, responses: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     """Catalog, URL lists and landed responses to every run's numbered raw offers."""
-    return number_offers(run_offers(requests(catalog, urls), latest_responses(responses), own))
+    return number_offers(run_offers(requests(catalog, urls), responses, own))
 
 
 def collection_health(responses: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def attach_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _inputs(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
     reqs = col_ops.requests(_catalog(spark, tables_dir), _urls(spark, tables_dir))
-    return reqs, col_ops.latest_responses(_responses(spark, tables_dir))
+    return reqs, _responses(spark, tables_dir)
 
 
 def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +96,10 @@ def store_collected_offers(spark: SparkSession, tables_dir: str, out_dir: str, o
     only the runs it covers. ``failed_responses``: the quarantine, likewise.
     ``extract_csv``: the offers as a headed UTF-8 CSV extract.
     """
-    reqs, latest = _inputs(spark, tables_dir)
-    offers = col_ops.number_offers(col_ops.run_offers(reqs, latest, own))
+    reqs, responses = _inputs(spark, tables_dir)
+    offers = col_ops.number_offers(col_ops.run_offers(reqs, responses, own))
     write_partitions(offers, f"{out_dir}/offers", ["run_date"])
-    write_partitions(col_ops.failed_requests(reqs, latest), f"{out_dir}/failed_responses", ["run_date"])
+    write_partitions(col_ops.failed_requests(reqs, responses), f"{out_dir}/failed_responses", ["run_date"])
     write_csv_offers(spark.read.parquet(f"{out_dir}/offers"), f"{out_dir}/extract_csv")
 
 

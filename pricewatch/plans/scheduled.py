@@ -50,10 +50,10 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
         responses = responses.where(F.col("fetch_date") == F.lit(run_date))
 
     # 1. collect the day's offers, quarantine failed responses, store the run
-    reqs, latest = col_ops.requests(catalog, urls), col_ops.latest_responses(responses)
-    run = col_ops.number_offers(col_ops.run_offers(reqs, latest, own))
+    reqs = col_ops.requests(catalog, urls)
+    run = col_ops.number_offers(col_ops.run_offers(reqs, responses, own))
     write_partitions(run, out["run_offers"], ["run_date"])
-    write_partitions(col_ops.failed_requests(reqs, latest), out["failed_responses"], ["run_date"])
+    write_partitions(col_ops.failed_requests(reqs, responses), out["failed_responses"], ["run_date"])
     run = spark.read.parquet(out["run_offers"]).join(run.select("run_date").distinct(), "run_date", "left_semi")
     write_csv_offers(run.select(*[c for c in run.columns]), f"{out_dir.rstrip('/')}/run_extract_csv")
 

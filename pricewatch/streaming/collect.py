@@ -65,10 +65,10 @@ class CollectBatchHandler:
 
         landed = spark.read.parquet(self.st.responses).where(run_filter & (F.col(state.BATCH_COL) <= batch_id))
         landed = landed.select(*[f.name for f in schemas.RESPONSES.fields])
-        reqs, latest = col_ops.requests(self.catalog, self.urls), col_ops.latest_responses(landed)
-        offers = col_ops.number_offers(col_ops.run_offers(reqs, latest, self.own))
+        reqs = col_ops.requests(self.catalog, self.urls)
+        offers = col_ops.number_offers(col_ops.run_offers(reqs, landed, self.own))
         write_partitions(offers.repartition("run_date"), self.st.offers, ["run_date"])
-        write_partitions(col_ops.failed_requests(reqs, latest).repartition("run_date"), self.st.failed, ["run_date"])
+        write_partitions(col_ops.failed_requests(reqs, landed).repartition("run_date"), self.st.failed, ["run_date"])
 
 
 def read_response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

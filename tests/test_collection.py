@@ -65,10 +65,10 @@ def urls(spark):
 
 def test_search_prices_failures_and_catalog_rows(spark):
     catalog = spark.createDataFrame(CATALOG, schemas.CATALOG)
-    reqs, latest = col_ops.requests(catalog, urls(spark)), col_ops.latest_responses(responses(spark))
-    reasons = {(r.site, r.input_seq): r.reason for r in col_ops.failed_requests(reqs, latest).collect()}
+    reqs, landed = col_ops.requests(catalog, urls(spark)), responses(spark)
+    reasons = {(r.site, r.input_seq): r.reason for r in col_ops.failed_requests(reqs, landed).collect()}
     assert reasons == {("search", 6): "http_status", ("search", 9): "bad_json"}
-    priced = col_ops.searched_catalog(reqs, latest)
+    priced = col_ops.searched_catalog(reqs, landed)
     prices = {r.product: r.price for r in priced.collect()}
     assert prices == {"Alpha": 1299.0, "Beta": 5.0, "Gamma": None, "Delta": 0.0, "Eps": None}
     rows = sorted((r.product, r.row_order, r.seller, r.price) for r in col_ops.catalog_offers(priced).collect())
