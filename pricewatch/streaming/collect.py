@@ -21,6 +21,9 @@ from pricewatch.operators import collection as col_ops
 from pricewatch.sources import write_partitions
 from pricewatch.streaming import state
 
+RESPONSE_COLUMNS = [f.name for f in schemas.RESPONSES.fields]
+
+
 @dataclass(frozen=True)
 class CollectState:
     root: str
@@ -53,7 +56,7 @@ class CollectBatchHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct()
+        rows = batch.select(*RESPONSE_COLUMNS).distinct()
         runs = state.distinct_values(rows, "fetch_date")
         if not runs:
             return

@@ -36,6 +36,8 @@ from pricewatch.functions import price_cents
 from pricewatch.operators import alerts, market
 from pricewatch.streaming import state
 
+FEED_COLUMNS = [f.name for f in schemas.PRICE_HISTORY.fields]
+
 VERSION_SCHEMA = StructType(
     [
         StructField("product", StringType()),
@@ -177,7 +179,9 @@ class FeedBatchHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct().withColumn("landed_day", F.to_date("landed_at"))
+        # Only the declared columns: a landing layout may add partition columns
+        # (such as a delivery day) that differ between copies of one row.
+        rows = batch.select(*FEED_COLUMNS).distinct().withColumn("landed_day", F.to_date("landed_at"))
         dates = state.distinct_values(rows, "obs_date")
         if not dates:
             return
