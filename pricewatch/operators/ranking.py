@@ -40,6 +40,17 @@ def rank_sellers(means: DataFrame, keys=PRODUCT_DAY) -> DataFrame:
     )
 
 
+def product_ranks(offers: DataFrame) -> DataFrame:
+    """Seller ranks per product and day, laid out for per-product steps.
+
+    The means (already reduced by a map-side partial aggregate) are
+    hash-partitioned by product once; the rank window per (product, day) and
+    any later per-product window or aggregate reuse that layout instead of
+    shuffling again. A product's rows here are bounded by its days x sellers.
+    """
+    return rank_sellers(seller_means(offers).repartition("product"))
+
+
 def own_ranks(ranked: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     """Our rows of a ranking: rank first, filter second."""
     return ranked.where(F.col("seller") == F.lit(own))

@@ -30,7 +30,7 @@ def profile_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     profiles = read_table(spark, tables_dir, "alert_profiles")
     offers = priced_offers(read_table(spark, tables_dir, "price_history"), require_seller=True)
-    ranked = ranking.rank_sellers(ranking.seller_means(offers))
+    ranked = ranking.product_ranks(offers)
     watched = ranking.watched_ranks(ranked, profiles)
     return ranking.latest_rank_changes(watched, keys=("profile_id", "product"))
 

@@ -88,8 +88,7 @@ def product_seller_daily_price(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _product_ranks(spark, tables_dir) -> DataFrame:
-    offers = _offers(spark, tables_dir, require_seller=True)
-    return ranking.rank_sellers(ranking.seller_means(offers))
+    return ranking.product_ranks(_offers(spark, tables_dir, require_seller=True))
 
 
 def rank_product_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     write_table(position, out["price_position"])
     write_table(market.report_series(spark.read.parquet(out["price_position"])), out["report_series"],
                 partition_by=["chart"])
-    ranked = ranking.rank_sellers(ranking.seller_means(priced_offers(feed, require_seller=True)))
+    ranked = ranking.product_ranks(priced_offers(feed, require_seller=True))
     write_table(ranking.own_ranks(ranked, own).select(
         "product", "obs_date", F.col("price_rank").alias("our_rank"), "n_sellers"), out["our_ranks"],
         partition_by=["obs_date"])

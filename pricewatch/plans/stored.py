@@ -76,7 +76,7 @@ def stored_offer_price_position(spark: SparkSession, tables_dir: str, own: str =
 def stored_offer_rank_changes(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
     """Rank-change alerts from the cleaned stored offers."""
     offers = normalize.offers_in_cents(normalize_offers(spark, tables_dir), require_keys=True)
-    ranks = ranking.own_ranks(ranking.rank_sellers(ranking.seller_means(offers)), own)
+    ranks = ranking.own_ranks(ranking.product_ranks(offers), own)
     return ranking.latest_rank_changes(ranks)
 
 
@@ -110,7 +110,7 @@ def markdown_scenario(spark: SparkSession, tables_dir: str, own: str = OWN_SELLE
     drifted = scenarios.price_drift(expanded, 0.002, first_date=scenarios.CAL_START)
     cut = scenarios.apply_markdown(drifted, own, 0.85, last_date=scenarios.CAL_END)
     offers = normalize.offers_in_cents(cut, require_keys=True)
-    ranks = ranking.own_ranks(ranking.rank_sellers(ranking.seller_means(offers)), own)
+    ranks = ranking.own_ranks(ranking.product_ranks(offers), own)
     return ranking.latest_rank_changes(ranks)
 
 
