@@ -338,6 +338,16 @@ def run_offers(reqs: DataFrame, responses: DataFrame, own: str = OWN_SELLER) ->
     return shops[0].unionByName(shops[1]).unionByName(catalog_rows)
 
 
+def stamp_date(offers: DataFrame, run_date=None) -> DataFrame:
+    """Set ``date_text`` to the run date as ``yyyy-MM-dd``, replacing any date.
+
+    ``run_date`` is an explicit date (a run's parameter, never the clock); by
+    default each row's own ``run_date`` column is used.
+    """
+    day = F.col("run_date") if run_date is None else F.lit(run_date)
+    return offers.withColumn("date_text", F.date_format(day, "yyyy-MM-dd"))
+
+
 def number_offers(offers: DataFrame) -> DataFrame:
     """Number each run's offers 1..N by source, input row and row order."""
     numbered = number_rows(
@@ -347,11 +357,11 @@ def number_offers(offers: DataFrame) -> DataFrame:
         seq_bucket(),
         "offer_id",
     )
-    return numbered.select(
+    return stamp_date(numbered).select(
         "run_date",
         "offer_id",
         "product",
-        F.date_format("run_date", "yyyy-MM-dd").alias("date_text"),
+        "date_text",
         "seller",
         "price_text",
         F.col("source_order").cast("int").alias("source_order"),

@@ -3,8 +3,10 @@
 from pricewatch.sources.tables import (
     read_catalog,
     read_csv_offers,
+    read_landed,
     read_table,
     read_url_list,
+    save_offers_table,
     write_csv_offers,
     write_partitions,
     write_table,
@@ -13,8 +15,10 @@ from pricewatch.sources.tables import (
 __all__ = [
     "read_catalog",
     "read_csv_offers",
+    "read_landed",
     "read_table",
     "read_url_list",
+    "save_offers_table",
     "write_csv_offers",
     "write_partitions",
     "write_table",

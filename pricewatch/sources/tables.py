@@ -21,6 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read landed rows of table ``name`` (for example ``responses``) as Parquet or JSON lines.
+
+    JSON is read with the declared schema, so a landing process that writes
+    one JSON object per fetch needs no schema inference.
+    """
+    schema = schemas.TABLES[name]
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt == "json":
+        return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path).select(*schema.fieldNames())
+    raise ValueError(f"unsupported format: {fmt}")
+
+
 def _csv_reader(spark: SparkSession, schema: StructType):
     # Header binding by name: Spark matches the declared fields against the
     # header (enforceSchema=false), so a reordered file still reads correctly.
@@ -120,6 +134,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
+def save_offers_table(df: DataFrame, name: str = "products", path: str | None = None) -> None:
+    """Replace catalog table ``name`` with ``df`` (the numbered raw offers).
+
+    With ``path`` the table is external at that location; otherwise it lives
+    in the session's warehouse.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay.
 

@@ -65,3 +65,24 @@ def test_number_run_offers_dedups_copies(spark):
             (4, dt.date(2026, 1, 2), None, None, None, None, 1, 1, 0)]
     got = sorted(tuple(r) for r in number_run_offers(spark.createDataFrame(rows, schemas.RAW_OFFERS)).collect())
     assert got == [(dt.date(2026, 1, 1), 3, 2), (dt.date(2026, 1, 1), 9, 1), (dt.date(2026, 1, 2), 4, 1)]
+
+
+def test_landed_json_and_catalog_table(spark, scratch):
+    from pricewatch.operators.reports import preview
+    from pricewatch.sources import read_landed, save_offers_table
+
+    rows = ['{"response_id": 1, "site": "search", "request_key": "k", "fetch_date": "2026-01-05", '
+            '"fetched_at": "2026-01-05T10:00:00", "status": 200, "body": "{}", "error": null, "extra": 1}']
+    path = f"{scratch}/landed.json"
+    with open(path, "w") as f:
+        f.write("\n".join(rows) + "\n")
+    got = read_landed(spark, path, "responses", "json").first()
+    assert (got.response_id, got.fetch_date, got.status, got.body) == (1, dt.date(2026, 1, 5), 200, "{}")
+
+    offers = spark.createDataFrame([(i, dt.date(2026, 1, 1 + i), None, None, None, None, 2, i, 1) for i in range(7)],
+                                   schemas.RAW_OFFERS)
+    save_offers_table(offers, "offers_under_test", f"{scratch}/table")
+    save_offers_table(offers, "offers_under_test", f"{scratch}/table")
+    assert spark.table("offers_under_test").count() == 7
+    last = [r.offer_id for r in preview(offers, ("run_date",), 3, tail=True).collect()]
+    assert last == [4, 5, 6]
