@@ -67,12 +67,14 @@ def round_price(x) -> Column:
 
 
 def price_cents(price) -> Column:
-    """Whole cents of a price that has at most two decimals, as a long.
+    """Whole cents of a price with at most two decimals, as a long, exactly.
 
-    Works for ``DECIMAL(18,2)`` and for doubles produced by :func:`round_price`:
-    the scaled double is within far less than half a cent of the integer.
+    Decimal arithmetic throughout: a ``DECIMAL(18,2)`` price times 100 is an
+    exact integer, where a detour through doubles would lose cents beyond
+    about 15 significant digits. Callers pass decimal prices (the feed's
+    column, or doubles already rounded to cents and cast to decimal).
     """
-    return F.rint(_col(price).cast("double") * 100).cast("long")
+    return (_col(price).cast("decimal(18,2)") * 100).cast("long")
 
 
 def exact_mean(sum_cents, n) -> Column:
@@ -95,7 +97,8 @@ def half_even_cents(sum_cents, n) -> Column:
     s = _col(sum_cents).cast("long")
     cnt = _col(n).cast("long")
     r = F.pmod(s, cnt)
-    q = ((s - r) / cnt).cast("long")
+    # s - r is a multiple of cnt, so the decimal quotient is an exact integer.
+    q = ((s - r).cast("decimal(20,0)") / cnt.cast("decimal(20,0)")).cast("long")
     bump = F.when(r * 2 > cnt, F.lit(1)).when(r * 2 == cnt, F.pmod(q, F.lit(2))).otherwise(F.lit(0))
     return (q + bump).cast("double") / F.lit(100.0)
 
