@@ -137,3 +137,23 @@ def product_daily_position(ranked: DataFrame, own: str = OWN_SELLER) -> DataFram
         F.max(F.when(mine, F.col("mean_price"))).alias("our_mean"),
         F.max(F.when(mine, F.col("price_rank"))).alias("our_rank"),
     )
+
+
+def price_gap_to_cheapest(position: DataFrame) -> DataFrame:
+    """Per product and day with us and a competitor: our gap to the cheapest competitor.
+
+    ``gap`` is our mean minus the cheapest competitor mean (negative when we
+    are cheaper); ``gap_pct`` relates it to that competitor mean, null when the
+    competitor mean is zero. Runs on :func:`product_daily_position` output.
+    """
+    both = position.where(F.col("our_mean").isNotNull() & F.col("min_competitor_mean").isNotNull())
+    gap = F.col("our_mean") - F.col("min_competitor_mean")
+    return both.select(
+        "product",
+        "obs_date",
+        "our_mean",
+        "min_competitor_mean",
+        gap.alias("gap"),
+        F.when(F.col("min_competitor_mean") != 0, gap / F.col("min_competitor_mean") * 100).alias("gap_pct"),
+        "our_rank",
+    )

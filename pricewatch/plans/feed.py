@@ -152,6 +152,11 @@ def product_daily_position(spark: SparkSession, tables_dir: str, own: str = OWN_
     return ranking.product_daily_position(_product_ranks(spark, tables_dir), own)
 
 
+def price_gap_to_cheapest(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
+    """Per product and day with both sides: how far our mean lies from the cheapest competitor."""
+    return ranking.price_gap_to_cheapest(product_daily_position(spark, tables_dir, own))
+
+
 # --- feed profiles -----------------------------------------------------------
 
 

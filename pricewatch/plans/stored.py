@@ -8,7 +8,6 @@ them, and run the what-if scenarios on the typed result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER
 from pricewatch.operators import market, normalize, numbering, ranking, scenarios

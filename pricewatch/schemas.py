@@ -5,7 +5,6 @@ fails loudly instead of silently changing the meaning of a column.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     DecimalType,
     DoubleType,
@@ -86,31 +85,10 @@ TABLES = {
     "alert_profiles": ALERT_PROFILES,
 }
 
-# Shapes produced by the jobs that are also stored or streamed.
-PAGE_FIELDS = _struct(
-    ("run_date", DateType()),
-    ("input_seq", LongType()),
-    ("product", StringType()),
-    ("seller", StringType()),
-    ("price_text", StringType()),
-)
-
-OUTBOX = StructType(
-    [
-        StructField("profile_id", LongType(), True),
-        StructField("sender", StringType(), True),
-        StructField("recipients", ArrayType(StringType(), True), True),
-        StructField("subject", StringType(), True),
-        StructField("body", StringType(), True),
-    ]
-)
-
 __all__ = [
     "ALERT_PROFILES",
     "CATALOG",
     "LISTING_URLS",
-    "OUTBOX",
-    "PAGE_FIELDS",
     "PRICE_DECIMAL",
     "PRICE_HISTORY",
     "RAW_OFFERS",
