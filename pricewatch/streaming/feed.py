@@ -11,6 +11,8 @@ One ``foreachBatch`` handler keeps, per micro-batch:
   touched and replaced partition by partition;
 * ``our_ranks``: versions of our rank per ``(product, obs_date)``, one per
   landing day that changed the group;
+* ``sweep``: per batch, each touched product's two latest dates and ranks
+  (the only state the next batch needs to continue the comparison);
 * ``rank_changes``: the change log, one row per distinct change with the
   landing day after which it first appeared, plus an ``outbox`` message per
   landing day with new changes.
@@ -86,6 +88,11 @@ class FeedState:
     def our_ranks(self) -> str:
         return f"{self.root}/our_ranks"
 
+    @property
+    def sweep(self) -> str:
+        """Per batch: new changes, and each touched product's two latest dates and ranks."""
+        return f"{self.root}/sweep"
+
     @property
     def rank_changes(self) -> str:
         return f"{self.root}/rank_changes"
@@ -134,12 +141,19 @@ def _rank_versions(own: str):
     return versions
 
 
+SWEEP_SCHEMA = StructType(
+    [StructField("kind", StringType())] + list(CHANGE_SCHEMA.fields)
+)
+
+
 def _sweep_changes(key, pdf):
     """Per product: replay rank versions in landing order and emit new changes.
 
     Rows with ``landed_day`` null are the state before the batch (at most the
     two latest dates). Dates are only ever added, so a date that drops out of
     the two latest never returns; the dictionary holds at most a few dates.
+    Besides the changes (``kind = "change"``) the product's final two latest
+    dates and ranks are emitted (``kind = "state"``) for the next batch.
     """
     (product,) = key
     current: dict = {}
@@ -158,8 +172,10 @@ def _sweep_changes(key, pdf):
             change = (product, top[1], current[top[1]], top[0], current[top[0]])
             if change not in seen:
                 seen.add(change)
-                out.append(change + (day,))
-    return pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
+                out.append(("change",) + change + (day,))
+    for d in sorted(current, reverse=True)[:2]:
+        out.append(("state", product, None, None, d, current[d], None))
+    return pd.DataFrame(out, columns=[f.name for f in SWEEP_SCHEMA.fields])
 
 
 # --- the batch handler -----------------------------------------------------------------
@@ -254,25 +270,28 @@ class FeedBatchHandler:
         state.write_batch(versions, self.st.our_ranks, batch_id)
         versions = state.this_batch(spark, self.st.our_ranks, batch_id, VERSION_SCHEMA).drop(state.BATCH_COL)
 
+        # State before the batch: each touched product's two latest dates and
+        # ranks, as the latest earlier batch that touched it left them.
         touched = versions.select("product").distinct()
-        before = state.earlier_batches(spark, self.st.our_ranks, batch_id)
+        before = state.earlier_batches(spark, self.st.sweep, batch_id, F.col("kind") == "state")
         if before is None:
-            init = spark.createDataFrame([], VERSION_SCHEMA)
+            init = spark.createDataFrame([], "product string, obs_date date, our_rank int")
         else:
-            latest = W.partitionBy("product", "obs_date").orderBy(
-                F.col("landed_day").desc(), F.col(state.BATCH_COL).desc()
-            )
-            top2 = W.partitionBy("product").orderBy(F.col("obs_date").desc())
+            last = W.partitionBy("product")
             init = (
-                before.join(touched, "product", "left_semi")
-                .withColumn("_v", F.row_number().over(latest))
-                .where(F.col("_v") == 1)
-                .withColumn("_t", F.row_number().over(top2))
-                .where(F.col("_t") <= 2)
+                before.select("product", F.col("curr_date").alias("obs_date"), F.col("curr_rank").alias("our_rank"),
+                              state.BATCH_COL)
+                .join(touched, "product", "left_semi")
+                .withColumn("_last", F.max(state.BATCH_COL).over(last))
+                .where(F.col(state.BATCH_COL) == F.col("_last"))
+                .select("product", "obs_date", "our_rank")
             )
         init = init.select("product", "obs_date", F.lit(None).cast("date").alias("landed_day"), "our_rank")
         events = init.unionByName(versions.select("product", "obs_date", "landed_day", "our_rank"))
-        found = events.groupBy("product").applyInPandas(_sweep_changes, CHANGE_SCHEMA)
+        swept = events.groupBy("product").applyInPandas(_sweep_changes, SWEEP_SCHEMA)
+        state.write_batch(swept, self.st.sweep, batch_id)
+        swept = state.this_batch(spark, self.st.sweep, batch_id, SWEEP_SCHEMA)
+        found = swept.where(F.col("kind") == "change").select(*[f.name for f in CHANGE_SCHEMA.fields])
 
         logged = state.earlier_batches(spark, self.st.rank_changes, batch_id)
         keys = ["product", "prev_date", "prev_rank", "curr_date", "curr_rank"]
