@@ -264,6 +264,12 @@ def _attempts(responses: DataFrame, site: str | None = None) -> DataFrame:
     return rows.withColumn("reason", failure_reason())
 
 
+def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(usable, failed)``: complementary halves of landed attempts, ``failed`` with its reason."""
+    tagged = _attempts(responses)
+    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
 def failed_requests(reqs: DataFrame, responses: DataFrame) -> DataFrame:
     """Request rows whose counting response of a run cannot be used, with the reason.
 

@@ -77,6 +77,12 @@ def test_search_prices_failures_and_catalog_rows(spark):
     assert ("Alpha", 0, "Preisportal marketplace", 1299.0) in rows
 
 
+def test_split_responses_is_complementary(spark):
+    usable, failed = col_ops.split_responses(responses(spark))
+    assert usable.count() + failed.count() == responses(spark).count()
+    assert {r.reason for r in failed.collect()} == {"transport", "http_status", "bad_json"}
+
+
 def test_collect_offers_numbers_a_run(spark):
     catalog = spark.createDataFrame(CATALOG, schemas.CATALOG)
     offers = col_ops.collect_offers(catalog, urls(spark), responses(spark)).orderBy("offer_id").collect()
