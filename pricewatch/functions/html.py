@@ -76,13 +76,25 @@ class _PageReader(HTMLParser):
         # ancestor, each flagged with whether it satisfies the ancestor rule.
         # An end tag closes the most recent open element of that name.
         self.open_scopes: list[list[bool]] = [[] for _ in rules]
+        self.in_text = False
 
     def handle_startendtag(self, tag, attrs):
+        self.in_text = False
         self._start(tag, dict(attrs), opens=False)
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         self._start(tag, dict(attrs), opens=tag not in VOID_TAGS)
 
+    def handle_comment(self, data):
+        self.in_text = False
+
+    def handle_decl(self, decl):
+        self.in_text = False
+
+    def handle_pi(self, data):
+        self.in_text = False
+
     def _start(self, tag, attrs, opens):
         for i, rule in enumerate(self.rules):
             cap = self.captures[i]
@@ -104,6 +116,7 @@ class _PageReader(HTMLParser):
                 scope.append(rule.inside.matches(tag, attrs))
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i, rule in enumerate(self.rules):
             cap = self.captures[i]
             if cap is not None:
@@ -119,9 +132,15 @@ class _PageReader(HTMLParser):
     def handle_data(self, data):
         if self.cdata_elem is not None:
             return
+        # The parser may deliver one run of text in several calls (around a bare
+        # "<", for example); a text piece ends only at a tag or a comment.
         for cap in self.captures:
             if cap is not None:
-                cap.pieces.append(data)
+                if self.in_text and cap.pieces:
+                    cap.pieces[-1] += data
+                else:
+                    cap.pieces.append(data)
+        self.in_text = True
 
     def _finish(self, i: int, pieces: list[str]):
         if self.rules[i].join == "pieces":

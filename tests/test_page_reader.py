@@ -61,3 +61,9 @@ def test_bold_seller_needs_both_class_tokens_first_wins():
 def test_void_and_self_closing_tags_do_not_nest():
     rule = [FieldRule("span", elem_id="t", join="whole")]
     assert extract_fields('<span id="t">a<img src=x>b<span/>c</span>d', rule) == ["abc"]
+
+
+def test_a_text_run_is_one_piece_even_when_split_by_the_parser():
+    rule = [FieldRule("span", elem_id="t")]
+    assert extract_fields('<span id="t"> a < b </span>', rule) == ["a < b"]
+    assert extract_fields('<span id="t"> a <!-- c --> b <i> c </i></span>', rule) == ["abc"]
