@@ -4,15 +4,20 @@ The flow of one collection run, re-expressed as table operators:
 
 1. requests: one comparison-site search per usable catalog entry and one page
    fetch per listing URL;
-2. responses: per ``(site, request_key, fetch_date)`` only the latest landed
-   attempt counts (a partial ``max_by`` aggregate, so retries never shuffle
-   more than one body per key and task);
-3. an equi-join pairs requests with responses per run date; unusable pairs go
-   to a quarantine with their reason, and a run never aborts on one response;
-4. search JSON is read JVM-side (``try_parse_json`` and variant getters); HTML
-   pages go through the one Python stage, a ``mapInPandas`` page reader;
+2. every landed attempt is reduced right after the scan to a few fields: its
+   failure reason, its search price (JSON read JVM-side with
+   ``try_parse_json`` and variant getters) or its page fields (the one Python
+   stage, a ``mapInPandas`` page reader);
+3. per ``(site, request_key, fetch_date)`` the latest attempt counts; it is
+   chosen among those narrow rows, so no page or JSON body is ever shuffled;
+4. an equi-join pairs requests with the counting attempts of each run date;
+   unusable ones go to a quarantine with their reason, and a run never aborts
+   on one response;
 5. offers from the two shops and the catalog are unioned and numbered 1..N per
    run without a single-task window.
+
+``attach_responses`` keeps the bodies for callers that want the paired raw
+responses themselves.
 """
 
 from __future__ import annotations
