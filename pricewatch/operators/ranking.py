@@ -157,3 +157,29 @@ def price_gap_to_cheapest(position: DataFrame) -> DataFrame:
         F.when(F.col("min_competitor_mean") != 0, gap / F.col("min_competitor_mean") * 100).alias("gap_pct"),
         "our_rank",
     )
+
+
+def undercut_rate(means: DataFrame, own: str = OWN_SELLER) -> DataFrame:
+    """Per competitor and month: product-days it was cheaper than, equal to or dearer than us.
+
+    Compares exact means by cross-multiplying cent sums and counts, within
+    each (product, day) where both the competitor and we have offers. Our sums
+    reach the competitor rows through a window over (product, day), which the
+    product clustering of :func:`product_ranks` already satisfies, so no join
+    is needed; the monthly counts are a partial aggregate.
+    """
+    group = W.partitionBy("product", "obs_date")
+    mine = F.col("seller") == F.lit(own)
+    with_ours = means.withColumn("_os", F.max(F.when(mine, F.col("sum_cents"))).over(group)).withColumn(
+        "_on", F.max(F.when(mine, F.col("n_offers"))).over(group)
+    )
+    pairs = with_ours.where(~mine & F.col("_os").isNotNull())
+    theirs = F.col("sum_cents").cast("decimal(38,0)") * F.col("_on")
+    ours = F.col("_os").cast("decimal(38,0)") * F.col("n_offers")
+    monthly = pairs.groupBy("seller", F.trunc("obs_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_product_days"),
+        F.count(F.when(theirs < ours, 1)).alias("n_cheaper"),
+        F.count(F.when(theirs == ours, 1)).alias("n_equal"),
+        F.count(F.when(theirs > ours, 1)).alias("n_dearer"),
+    )
+    return monthly.withColumn("undercut_share", F.col("n_cheaper") / F.col("n_product_days"))

@@ -157,6 +157,12 @@ def price_gap_to_cheapest(spark: SparkSession, tables_dir: str, own: str = OWN_S
     return ranking.price_gap_to_cheapest(product_daily_position(spark, tables_dir, own))
 
 
+def competitor_undercut_rate(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
+    """Per competitor and month: on how many product-days it was cheaper, equal or dearer than us."""
+    offers = _offers(spark, tables_dir, require_seller=True)
+    return ranking.undercut_rate(ranking.seller_means(offers).repartition("product"), own)
+
+
 # --- feed profiles -----------------------------------------------------------
 
 
