@@ -10,7 +10,7 @@ AQE coalesces from; size it to the cluster (a few per core) for large inputs.
 Sizing at scale: the largest shuffle of every feed job is the deduplication of
 the filtered, projected feed (five narrow columns, roughly 60 bytes a row before
 compression). For N rows, start from ``N * 60 B / 256 MB`` shuffle partitions
-(about 25,000 for 10^11 rows) and let AQE merge the small ones; every later
+(about 22,000 for 10^11 rows) and let AQE merge the small ones; every later
 shuffle carries partial aggregates and is orders of magnitude smaller. Scan
 splits of 128 MB keep a task's input well inside executor memory, and the skew
 join settings split a join partition that grows past five times the median.
