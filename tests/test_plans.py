@@ -55,3 +55,26 @@ def test_collection_shuffles_carry_no_bodies(spark, small_dir, name):
         if block.startswith("Exchange") or block.startswith("BroadcastExchange"):
             inputs = re.search(r"Input \[\d+\]: \[(.*?)\]", block)
             assert inputs is None or not re.search(r"\bbody#", inputs.group(1)), f"{name}: body shuffled"
+
+
+@pytest.mark.parametrize(
+    "name,pushed,absent",
+    [
+        ("rank_change_alerts", ["IsNotNull(price)", "IsNotNull(seller)"], ["landed_at"]),
+        ("min_market_price", ["IsNotNull(price)"], ["landed_at", "product"]),
+        ("distinct_sellers", [], ["price", "landed_at", "product", "obs_date"]),
+        ("collection_health", [], ["error"]),
+        ("clean_catalog", [], ["brand"]),
+    ],
+)
+def test_filters_and_columns_reach_the_scan(spark, small_dir, name, pushed, absent):
+    plan = formatted_plan(job(name)(spark, small_dir))
+    scans = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Scan parquet")]
+    assert scans, name
+    for scan in scans:
+        schema = re.search(r"ReadSchema: struct<(.*)>", scan).group(1)
+        for col in absent:
+            assert not re.search(rf"\b{col}:", schema), f"{name} reads {col}"
+    filters = " ".join(re.search(r"PushedFilters: \[(.*)\]", s).group(1) for s in scans if "PushedFilters" in s)
+    for f in pushed:
+        assert f in filters, f"{name}: {f} not pushed"
