@@ -84,17 +84,22 @@ def read_response_stream(spark: SparkSession, landing_dir: str, max_files_per_tr
 
 def run_collect_stream(spark: SparkSession, landing_dir: str, state_dir: str, catalog: DataFrame, urls: DataFrame,
                        own: str = OWN_SELLER, max_files_per_trigger: int | None = None,
-                       timeout_s: float | None = None) -> CollectState:
-    """Process every landed response file not yet processed, then stop."""
+                       timeout_s: float | None = None, processing_time: str | None = None) -> CollectState:
+    """Process every landed response file not yet processed, then stop.
+
+    With ``processing_time`` the query keeps running at that interval instead.
+    """
     st = CollectState(state_dir)
     query = (
         read_response_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(CollectBatchHandler(st, catalog, urls, own))
         .option("checkpointLocation", st.checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True}))
         .start()
     )
     query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
     return st
 
 

@@ -309,20 +309,24 @@ class FeedBatchHandler:
 
 def run_feed_stream(spark: SparkSession, landing_dir: str, state_dir: str, own: str = OWN_SELLER,
                     outputs=("history", "position", "rank_changes"), max_files_per_trigger: int | None = None,
-                    timeout_s: float | None = None) -> FeedState:
+                    timeout_s: float | None = None, processing_time: str | None = None) -> FeedState:
     """Process every landed file not yet processed, then stop (``availableNow``).
 
-    Rerunning with the same ``state_dir`` resumes from its checkpoint.
+    Rerunning with the same ``state_dir`` resumes from its checkpoint. With
+    ``processing_time`` (for example ``"10 minutes"``) the query keeps running
+    and picks up new files at that interval until ``timeout_s`` or a stop.
     """
     st = FeedState(state_dir)
     query = (
         read_feed_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(FeedBatchHandler(st, own, outputs))
         .option("checkpointLocation", st.checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True}))
         .start()
     )
     query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
     return st
 
 
