@@ -137,50 +137,28 @@ def price_position(offers: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     return position_from_totals(seller_day_totals(offers), own)
 
 
-def latest_days(position: DataFrame, n_days: int = 5) -> DataFrame:
-    """The rows of the ``n_days`` latest dates (a quick look at recent days).
-
-    The cut-off date comes from a top-k over the distinct dates (one row per
-    day, so bounded by the calendar), broadcast back as a one-row filter.
-    """
-    cutoff = (
-        position.select("obs_date")
-        .distinct()
-        .orderBy(F.col("obs_date").desc())
-        .limit(n_days)
-        .agg(F.min("obs_date").alias("_cutoff"))
-    )
-    return (
-        position.crossJoin(F.broadcast(cutoff))
-        .where(F.col("obs_date") >= F.col("_cutoff"))
-        .drop("_cutoff")
-    )
-
-
 def report_series(position: DataFrame) -> DataFrame:
     """Long-format chart data ``(chart, series, obs_date, value)``.
 
     ``min_price`` and ``avg_price`` hold the market figure and our price for
-    days with both sides; ``rank`` holds our rank for every day we offer.
+    days with both sides; ``rank`` holds our rank for every day we offer. One
+    projection over the position emits all points, so the position is
+    computed once.
     """
+
     def point(chart, series, value):
         return F.struct(
             F.lit(chart).alias("chart"), F.lit(series).alias("series"), value.cast("double").alias("value")
         )
 
-    both = position.where(F.col("min_market_price").isNotNull())
-    price_charts = both.select(
-        "obs_date",
-        F.array(
-            point("min_price", "min_market_price", F.col("min_market_price")),
-            point("min_price", "our_price", F.col("our_price")),
-            point("avg_price", "avg_market_price", F.col("avg_market_price")),
-            point("avg_price", "our_price", F.col("our_price")),
-        ).alias("points"),
+    price_points = F.array(
+        point("min_price", "min_market_price", F.col("min_market_price")),
+        point("min_price", "our_price", F.col("our_price")),
+        point("avg_price", "avg_market_price", F.col("avg_market_price")),
+        point("avg_price", "our_price", F.col("our_price")),
     )
-    rank_chart = position.select("obs_date", F.array(point("rank", "our_rank", F.col("our_rank"))).alias("points"))
-    return (
-        price_charts.unionByName(rank_chart)
-        .select("obs_date", F.inline("points"))
-        .select("chart", "series", "obs_date", "value")
+    rank_points = F.array(point("rank", "our_rank", F.col("our_rank")))
+    points = F.when(F.col("min_market_price").isNotNull(), F.concat(price_points, rank_points)).otherwise(
+        rank_points
     )
+    return position.select("obs_date", F.inline(points)).select("chart", "series", "obs_date", "value")

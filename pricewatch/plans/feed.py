@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER
 from pricewatch.operators import feed as feed_ops
-from pricewatch.operators import market, ranking
+from pricewatch.operators import market, ranking, reports
 from pricewatch.sources import read_table
 
 
@@ -59,7 +59,8 @@ def price_position(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER)
 
 def preview_recent_position(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
     """The price position of the five latest days."""
-    return market.latest_days(price_position(spark, tables_dir, own), 5)
+    # One row per day, so the five latest days are a top-5 by date.
+    return reports.preview(price_position(spark, tables_dir, own), ("obs_date",), 5, tail=True)
 
 
 def report_series(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
