@@ -56,7 +56,8 @@ def land(spark, landing_dir, days):
     rows = [(*r, landed) for r, landed in feed_rows() if landed in days]
     schema = StructType(schemas.PRICE_HISTORY.fields + [StructField("delivery_day", DateType())])
     df = spark.createDataFrame(rows, schema)
-    df.write.mode("append").partitionBy("delivery_day").parquet(landing_dir)
+    # One file per landing day: a micro-batch then never holds part of a day.
+    df.repartition("delivery_day").write.mode("append").partitionBy("delivery_day").parquet(landing_dir)
     for i, d in enumerate(sorted(glob.glob(os.path.join(landing_dir, "delivery_day=*")))):
         for f in glob.glob(os.path.join(d, "*.parquet")):
             os.utime(f, (1_000_000 + i * 60, 1_000_000 + i * 60))
