@@ -1,10 +1,14 @@
 """Run a named job over a tables folder and store its result.
 
     python -m pricewatch JOB TABLES_DIR OUT_PATH [--format parquet|csv] [--master local[8]]
+    python -m pricewatch feed_stream LANDING_DIR STATE_DIR
+    python -m pricewatch collect_stream LANDING_DIR STATE_DIR --tables TABLES_DIR
     python -m pricewatch --list
 
 The result is written to ``OUT_PATH`` (overwritten). Jobs are the public
-``(spark, tables_dir)`` functions of :mod:`pricewatch.plans`.
+``(spark, tables_dir)`` functions of :mod:`pricewatch.plans`. The two stream
+commands process every file landed since their last run and stop (add
+``--processing-time "10 minutes"`` to keep them running).
 """
 
 from __future__ import annotations
@@ -42,7 +46,11 @@ def main(argv=None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--tables", default=None, help="tables folder (collect_stream)")
+    parser.add_argument("--processing-time", default=None)
     args = parser.parse_args(argv)
+    if args.job in ("feed_stream", "collect_stream") and args.tables_dir and args.out_path:
+        return run_stream(args)
     registry = jobs()
     if args.list:
         print("\n".join(sorted(registry)))
@@ -60,5 +68,24 @@ def main(argv=None) -> int:
     return 0
 
 
+def run_stream(args) -> int:
+    """Run one of the stream jobs: positional arguments are the landing and state folders."""
+    from pricewatch.sources import read_catalog, read_table
+    from pricewatch.streaming import collect, feed as feed_stream
+
+    spark = get_session(f"pricewatch-{args.job}", master=args.master, shuffle_partitions=args.shuffle_partitions)
+    landing, state_dir = args.tables_dir, args.out_path
+    if args.job == "feed_stream":
+        feed_stream.run_feed_stream(spark, landing, state_dir, processing_time=args.processing_time)
+        return 0
+    if not args.tables:
+        print("collect_stream needs --tables TABLES_DIR (catalog and listing URLs)", file=sys.stderr)
+        return 2
+    catalog = read_catalog(spark, f"{args.tables.rstrip('/')}/catalog.parquet")
+    urls = read_table(spark, args.tables, "listing_urls")
+    collect.run_collect_stream(spark, landing, state_dir, catalog, urls, processing_time=args.processing_time)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
