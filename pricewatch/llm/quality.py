@@ -12,6 +12,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pricewatch.llm.documents import map_rows, read_documents
 
@@ -79,7 +80,7 @@ def judge_text(text: str | None, compress) -> tuple:
             repeats, failed, passed and not failed, share, odd)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def passes_quality(texts: pd.Series) -> pd.Series:
     """Whether each text is ``kept`` by :func:`judge_quality`, to filter documents where they are read."""
     compress = zstandard.ZstdCompressor(level=LEVEL).compress
