@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
-from pricewatch.llm.piece_counts import piece_counts
+from pricewatch.llm.piece_counts import frequent_pieces, piece_counts
 from pricewatch.llm.pretokens import Pieces, read_tokenizer
 from pricewatch.llm.word_transducer import WordTransducer, compile_words
 from pricewatch.sources.workdir import new_work_dir
 
-FREQUENT_WORDS = 65_536
-REMEMBERED_WORDS = 400_000
+FREQUENT_WORDS = 1 << 18
+REMEMBERED_WORDS = 200_000
 LONG_WORD = 200
 
 
@@ -94,11 +94,13 @@ def share_transducer(docs: DataFrame, tokenizer_json: str, text_col: str = "text
                      frequent: int = FREQUENT_WORDS) -> str:
     """Compile the corpus's frequent words, hand the file to every executor and return its name there."""
     spark = docs.sparkSession
-    top = piece_counts(docs, tokenizer_json, text_col).orderBy(F.desc("n"), "piece").limit(frequent).collect()
+    folder = new_work_dir(spark, "transducer")
+    piece_counts(docs, tokenizer_json, text_col).write.parquet(f"{folder}/counts")
+    top = frequent_pieces(spark.read.parquet(f"{folder}/counts"), frequent).select("piece").collect()
     merge, special = Merges(tokenizer_json), Pieces(tokenizer_json).special
     words = {w: merge(w) for w in (r.piece.encode() for r in top if r.piece not in special) if len(w) <= LONG_WORD}
     name = f"words-{uuid.uuid4().hex}.bin"
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_work_dir(spark, 'transducer')}/{name}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
     out.write(compile_words(words))
     out.close()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewatch.llm.documents import map_rows
 from pricewatch.llm.pretokens import Pieces
 
-HELD_PIECES = 300_000
+HELD_PIECES = 100_000
 
 
 def piece_counts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
@@ -31,3 +31,12 @@ def piece_counts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -
 
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     return map_rows(texts, rows, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+
+
+def frequent_pieces(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of a stored ``piece, n`` table whose piece makes up at least one in ``most`` of all occurrences.
+
+    There can be no more than ``most`` of them, whatever the corpus.
+    """
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") * most >= total)

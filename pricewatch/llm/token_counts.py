@@ -3,7 +3,7 @@
 A BPE tokenizer merges each pre-token on its own, so a document's token count is
 the sum over its distinct pre-tokens of frequency times piece count. Every
 distinct pre-token of the corpus is encoded once. The most frequent ones, a table
-of fixed size, are summed where the document is read; only the rest is joined to
+of bounded size, are summed where the document is read; only the rest is joined to
 the counted pre-tokens through a shuffle, and no such rare key is hot.
 """
 
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
-from pricewatch.llm.piece_counts import piece_counts
+from pricewatch.llm.piece_counts import frequent_pieces, piece_counts
 from pricewatch.llm.pretokens import Pieces, read_tokenizer
 from pricewatch.sources.workdir import new_work_dir
 
-FREQUENT_PIECES = 131_072
+FREQUENT_PIECES = 1 << 19
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -37,14 +37,14 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
 
     def sizes(counted):
         split = Pieces(tokenizer_json)
-        while part := list(islice(counted, 10_000)):
+        while part := list(islice(counted, 2_000)):
             for (piece, n), ids in zip(part, split.encode([p for p, _ in part])):
                 yield piece, n, len(ids)
 
     path = new_work_dir(spark, "piece-sizes")
     map_rows(piece_counts(docs, tokenizer_json, text_col), sizes, "piece string, n long, size int").write.parquet(path)
     lexicon = spark.read.parquet(path)
-    top = lexicon.orderBy(F.desc("n"), "piece").limit(frequent).select("piece", "size").collect()
+    top = frequent_pieces(lexicon, frequent).select("piece", "size").collect()
     known = spark.sparkContext.broadcast(dict(map(tuple, top)))
 
     def frequencies(texts):

@@ -30,7 +30,7 @@ from pricewatch.sources.workdir import new_work_dir
 
 SEGMENT = 4 * BLOCK
 TOGETHER = 1024  # blocks coded side by side
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 COLUMNS = ("part int, before long, doc_ids array<long>, sizes array<int>, "
            "blocks array<struct<size: int, crc32: long, coded: binary>>")
 

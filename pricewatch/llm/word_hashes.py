@@ -9,7 +9,7 @@ import xxhash
 
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 class WordHashes(dict):
