@@ -119,9 +119,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             at = minimisers(seeds)
             yield from zip([doc_id] * len(at), at.tolist(), seeds[at].view(np.int64).tolist())
 
-    seeds = map_rows(docs, kept_seeds, "doc_id long, at int, seed long")
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    places = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    map_rows(docs, kept_seeds, "doc_id long, at int, seed long").write.parquet(f"{folder}/seeds")
+    seeds = spark.read.parquet(f"{folder}/seeds")
+    # Stored, so that the join below may split a seed that many documents hold.
+    seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high") \
+        .select("seed").write.parquet(f"{folder}/shared")
+    places = seeds.join(spark.read.parquet(f"{folder}/shared"), "seed").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
 
     def suffixes(texts):
         hashes = WordHashes()
