@@ -2,15 +2,16 @@
 
 The corpus's frequent pre-tokens are compiled with their ids into a minimal
 acyclic transducer (:mod:`word_transducer`), which every executor receives as a
-file and maps into memory. Pre-tokens outside it are merged by the tokenizer's
-merge ranks. Documents are encoded where they are read; nothing is shuffled.
+file and maps into memory. Pre-tokens outside it are merged by the tokenizer, each
+distinct one once. Documents are encoded where they are read; nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from array import array
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
 from pricewatch.llm.piece_counts import frequent_pieces, piece_counts
-from pricewatch.llm.pretokens import Pieces, read_tokenizer
+from pricewatch.llm.pretokens import PieceIds, read_tokenizer
 from pricewatch.llm.word_transducer import WordTransducer, compile_words
 from pricewatch.sources.workdir import new_work_dir
 
 FREQUENT_WORDS = 1 << 18
-REMEMBERED_WORDS = 200_000
 LONG_WORD = 200
 
 
@@ -34,60 +34,22 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Merges:
-    """Merge one pre-token's bytes pair by pair, lowest rank first and leftmost among equals."""
-
-    def __init__(self, tokenizer_json: str):
-        layout = json.loads(tokenizer_json)
-        vocabulary, letters = layout["model"]["vocab"], byte_letters()
-        self.byte_id = [0] * 256
-        for letter, byte in letters.items():
-            self.byte_id[byte] = vocabulary[letter]
-        self.rank = {(vocabulary[a], vocabulary[b]): (i, vocabulary[a + b])
-                     for i, (a, b) in enumerate(layout["model"]["merges"])}
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()
-                         if all(c in letters for c in token)}
-        self.bytes_of |= {t["id"]: t["content"].encode() for t in layout["added_tokens"]}
-
-    def __call__(self, word: bytes) -> list[int]:
-        ids, rank, none = [self.byte_id[b] for b in word], self.rank, (1 << 60, -1)
-        while len(ids) > 1:
-            order, merged, at = min((*rank.get(pair, none), i) for i, pair in enumerate(zip(ids, ids[1:])))
-            if merged < 0:
-                break
-            ids[at:at + 2] = [merged]
-        return ids
-
-
-class Encoder:
-    """Encode and decode texts, remembering a bounded number of words."""
-
-    def __init__(self, tokenizer_json: str, transducer_path: str):
-        self.split, self.merge = Pieces(tokenizer_json), Merges(tokenizer_json)
-        self.lexicon = WordTransducer(transducer_path)
-        self.remembered: dict[str, array] = {}
-
-    def _word(self, piece: str) -> array:
-        if piece in self.split.special:
-            ids = [self.split.special[piece]]
-        else:
-            word = piece.encode()
-            ids = self.lexicon(word)
-            if ids is None:  # the library's merge queue suits very long words better than repeated passes
-                ids = self.merge(word) if len(word) <= LONG_WORD else self.split.encode([piece])[0]
-        if len(self.remembered) >= REMEMBERED_WORDS:
-            self.remembered.clear()
-        self.remembered[piece] = found = array("I", ids)
-        return found
-
-    def encode(self, text: str) -> array:
-        ids, remembered = array("I"), self.remembered
-        for piece in self.split(text):
-            ids += remembered.get(piece) or self._word(piece)
-        return ids
-
-    def decode(self, ids: array) -> str:
-        return b"".join(map(self.merge.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+def token_bytes(tokenizer_json: str) -> dict[int, bytes]:
+    """The bytes that each id stands for."""
+    layout, letters = json.loads(tokenizer_json), byte_letters()
+    found = {i: bytes(map(letters.get, token)) for token, i in layout["model"]["vocab"].items() if letters.keys() >= set(token)}
+    return found | {t["id"]: t["content"].encode() for t in layout["added_tokens"]}
+
+
+@lru_cache(1)  # a worker keeps what it remembers from task to task
+def coder(tokenizer_json: str, transducer: str) -> tuple[Callable[[str], bytes], Callable[[bytes], str]]:
+    """Functions that encode a text and decode ids, using an executor's copy of the transducer."""
+    lexicon, meaning = WordTransducer(SparkFiles.get(transducer)), token_bytes(tokenizer_json)
+
+    def decode(ids: bytes) -> str:
+        return b"".join(map(meaning.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
+    return PieceIds(tokenizer_json, lambda piece: lexicon(piece.encode())), decode
 
 
 def share_transducer(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
@@ -97,8 +59,8 @@ def share_transducer(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     folder = new_work_dir(spark, "transducer")
     piece_counts(docs, tokenizer_json, text_col).write.parquet(f"{folder}/counts")
     top = frequent_pieces(spark.read.parquet(f"{folder}/counts"), frequent).select("piece").collect()
-    merge, special = Merges(tokenizer_json), Pieces(tokenizer_json).special
-    words = {w: merge(w) for w in (r.piece.encode() for r in top if r.piece not in special) if len(w) <= LONG_WORD}
+    encode = PieceIds(tokenizer_json)
+    words = {r.piece.encode(): encode(r.piece) for r in top if len(r.piece) <= LONG_WORD}
     name = f"words-{uuid.uuid4().hex}.bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
@@ -121,10 +83,10 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     name = share_transducer(docs, tokenizer_json, text_col)
 
     def rows(texts):
-        encoder = Encoder(tokenizer_json, SparkFiles.get(name))
+        encode, decode = coder(tokenizer_json, name)
         for doc_id, text in texts:
-            ids = encoder.encode(text or "")
-            yield doc_id, ids.tobytes(), encoder.decode(ids)
+            ids = encode(text or "")
+            yield doc_id, ids, decode(ids)
 
     return map_rows(docs.select(F.col(id_col).cast("long"), text_col), rows, "doc_id long, ids binary, decoded string")
 

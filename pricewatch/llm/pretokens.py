@@ -12,10 +12,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
 LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ʯ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+REMEMBERED_PIECES = 200_000
 UNUSUAL = re.compile("[^\x00-ʯ‐-‧€]")
 WITH_SPACE = re.compile(
     f"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -52,6 +55,39 @@ class Pieces:
         return [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
 
 
+class PieceIds(dict):
+    """Callable text -> its ids as little-endian 32-bit integers, each distinct piece encoded once.
+
+    ``known`` may look a piece's ids up before the tokenizer is asked. A bounded number
+    of pieces is remembered.
+    """
+
+    def __init__(self, tokenizer_json: str, known: Callable[[str], bytes | None] = lambda piece: None):
+        super().__init__()
+        self.split, self.known = Pieces(tokenizer_json), known
+
+    def __call__(self, text: str) -> bytes:
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        pieces = self.split(text)
+        found = list(map(self.get, pieces))
+        if None in found:
+            self._learn({p for p, ids in zip(pieces, found) if ids is None})
+            found = map(self.__getitem__, pieces)
+        return b"".join(found)
+
+    def _learn(self, pieces: set[str]) -> None:
+        unseen = []
+        for piece in pieces:
+            ids = self.known(piece)
+            if ids is None:
+                unseen.append(piece)
+            else:
+                self[piece] = ids
+        for piece, ids in zip(unseen, self.split.encode(unseen) if unseen else ()):
+            self[piece] = array("I", ids).tobytes()
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The text of tokenizer file ``name``, from ``folder`` or the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -25,33 +26,16 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
 from pricewatch.llm.id_coder import BLOCK, decode_blocks, encode_blocks
-from pricewatch.llm.pretokens import Pieces, read_tokenizer
+from pricewatch.llm.pretokens import PieceIds, read_tokenizer
 from pricewatch.sources.workdir import new_work_dir
 
 SEGMENT = 4 * BLOCK
 TOGETHER = 1024  # blocks coded side by side
-REMEMBERED_WORDS = 200_000
 COLUMNS = ("part int, before long, doc_ids array<long>, sizes array<int>, "
            "blocks array<struct<size: int, crc32: long, coded: binary>>")
 
 
-class WordIds(dict):
-    """Callable text -> ids, encoding each distinct piece once and remembering a bounded number."""
-
-    def __init__(self, tokenizer_json: str):
-        self.split = Pieces(tokenizer_json)
-
-    def __missing__(self, piece: str) -> list[int]:
-        self[piece] = found = self.split.encode([piece])[0]
-        return found
-
-    def __call__(self, text: str) -> list[int]:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        ids: list[int] = []
-        for found in map(self.__getitem__, self.split(text)):
-            ids += found
-        return ids
+word_ids = lru_cache(1)(PieceIds)  # a worker keeps what it remembers from task to task
 
 
 def segments(encoded: Iterator[tuple[int | None, np.ndarray]]) -> Iterator[tuple[list, list[int], np.ndarray]]:
@@ -79,8 +63,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def rows(texts):
-        words, part, before = WordIds(tokenizer_json), TaskContext.get().partitionId(), 0
-        encoded = ((doc_id, np.array([*words(text or ""), end_id], np.uint32)) for doc_id, text in texts)
+        encode, part, before = word_ids(tokenizer_json), TaskContext.get().partitionId(), 0
+        end = np.array([end_id], "<u4").tobytes()
+        encoded = ((doc_id, np.frombuffer(encode(text or "") + end, "<u4")) for doc_id, text in texts)
         for some in batched(segments(encoded), TOGETHER * BLOCK // (2 * SEGMENT)):
             blocks = [[ids[i:i + BLOCK] for i in range(0, len(ids), BLOCK)] for *_, ids in some]
             coded = iter(encode_blocks([b for held in blocks for b in held]))

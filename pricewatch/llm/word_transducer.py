@@ -17,7 +17,7 @@ import mmap
 from array import array
 
 
-def compile_words(words: dict[bytes, list[int]]) -> bytes:
+def compile_words(words: dict[bytes, bytes]) -> bytes:
     """The file's bytes for ``words`` with their ids."""
     ordered = sorted(words)
     register: dict[tuple, int] = {}
@@ -60,7 +60,7 @@ def compile_words(words: dict[bytes, list[int]]) -> bytes:
     first.append(len(label))
     start, ids = array("I", [0]), array("I")
     for word in ordered:
-        ids.extend(words[word])
+        ids.frombytes(words[word])
         start.append(len(ids))
     head = array("I", [len(finished), len(label), len(ordered)])
     return b"".join(a.tobytes() for a in (head, first, ends, label, target, skip, start, ids))
@@ -81,8 +81,8 @@ class WordTransducer:
         self.ids = data[at:]
         self.root = states - 1
 
-    def __call__(self, word: bytes) -> list[int] | None:
-        """The word's ids, or None if it was not compiled."""
+    def __call__(self, word: bytes) -> bytes | None:
+        """The word's ids as stored, or None if it was not compiled."""
         state, number = self.root, 0
         first, label = self.first, self.label
         for byte in word:
@@ -95,4 +95,4 @@ class WordTransducer:
                 return None
         if not self.ends[state]:
             return None
-        return self.ids[self.start[number]:self.start[number + 1]].tolist()
+        return self.ids[self.start[number]:self.start[number + 1]].tobytes()
