@@ -35,7 +35,9 @@ COLUMNS = ("part int, before long, doc_ids array<long>, sizes array<int>, "
            "blocks array<struct<size: int, crc32: long, coded: binary>>")
 
 
-word_ids = lru_cache(1)(PieceIds)  # a worker keeps what it remembers from task to task
+@lru_cache(1)  # a worker keeps what it remembers from task to task
+def word_ids(tokenizer_json: str) -> PieceIds:
+    return PieceIds(tokenizer_json)
 
 
 def segments(encoded: Iterator[tuple[int | None, np.ndarray]]) -> Iterator[tuple[list, list[int], np.ndarray]]:
