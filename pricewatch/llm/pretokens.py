@@ -18,7 +18,7 @@ from collections.abc import Callable
 from tokenizers import Tokenizer
 
 LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ʯ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 UNUSUAL = re.compile("[^\x00-ʯ‐-‧€]")
 WITH_SPACE = re.compile(
     f"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")

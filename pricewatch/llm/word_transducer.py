@@ -5,10 +5,11 @@ complete, so the automaton stays minimal while it is built. Each edge also holds
 how many words sort before those behind it; adding these up along a word's path
 gives the word's number, and that number addresses its ids.
 
-File layout, little-endian unsigned 32-bit integers: number of states, edges and
-words; per state its first edge (plus one closing entry); per state 1 if a word
-ends there; per edge its byte, its target and its skipped words; per word the
-start of its ids (plus one closing entry); the ids.
+File layout: first the bytes of all edges, padded to a multiple of four. Then unsigned
+32-bit integers in the machine's order: per state its first edge (plus one closing
+entry); per state 1 if a word ends there; per edge its target and its skipped words; per
+word the start of its ids (plus one closing entry); the ids. The last three are the
+numbers of states, edges and words.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ def compile_words(words: dict[bytes, bytes]) -> bytes:
     finished.append((path[0][0], tuple(path[0][1])))  # the start state comes last
 
     below: list[int] = []
-    first, ends, label, target, skip = (array("I") for _ in range(5))
+    label = bytearray()
+    first, ends, target, skip = (array("I") for _ in range(4))
     for final, edges in finished:
         first.append(len(label))
         ends.append(final)
@@ -62,8 +64,9 @@ def compile_words(words: dict[bytes, bytes]) -> bytes:
     for word in ordered:
         ids.frombytes(words[word])
         start.append(len(ids))
-    head = array("I", [len(finished), len(label), len(ordered)])
-    return b"".join(a.tobytes() for a in (head, first, ends, label, target, skip, start, ids))
+    sizes = array("I", [len(finished), len(label), len(ordered)])
+    label += bytes(-len(label) % 4)
+    return bytes(label) + b"".join(a.tobytes() for a in (first, ends, target, skip, start, ids, sizes))
 
 
 class WordTransducer:
@@ -71,28 +74,27 @@ class WordTransducer:
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
-            data = memoryview(mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)).cast("I")
-        states, edges, words = data[:3]
-        parts, at = [], 3
-        for n in (states + 1, states, edges, edges, edges, words + 1):
+            self.labels = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+        data = memoryview(self.labels).cast("I")
+        states, edges, words = data[-3:]
+        parts, at = [], (edges + 3) // 4
+        for n in (states + 1, states, edges, edges, words + 1):
             parts.append(data[at:at + n])
             at += n
-        self.first, self.ends, self.label, self.target, self.skip, self.start = parts
-        self.ids = data[at:]
+        self.first, self.ends, self.target, self.skip, self.start = parts
+        self.ids = data[at:-3]
         self.root = states - 1
 
     def __call__(self, word: bytes) -> bytes | None:
         """The word's ids as stored, or None if it was not compiled."""
         state, number = self.root, 0
-        first, label = self.first, self.label
-        for byte in word:
-            for edge in range(first[state], first[state + 1]):
-                if label[edge] == byte:
-                    number += self.skip[edge]
-                    state = self.target[edge]
-                    break
-            else:
+        first, find = self.first, self.labels.find
+        for i in range(len(word)):
+            edge = find(word[i:i + 1], first[state], first[state + 1])
+            if edge < 0:
                 return None
+            number += self.skip[edge]
+            state = self.target[edge]
         if not self.ends[state]:
             return None
         return self.ids[self.start[number]:self.start[number + 1]].tobytes()
