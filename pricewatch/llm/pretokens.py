@@ -30,6 +30,7 @@ class Pieces:
 
     def __init__(self, tokenizer_json: str):
         layout = json.loads(tokenizer_json)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
