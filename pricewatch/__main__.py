@@ -7,8 +7,8 @@
 
 The result is written to ``OUT_PATH`` (overwritten). Jobs are the public
 ``(spark, tables_dir)`` functions of :mod:`pricewatch.plans`. The two stream
-commands process every file landed since their last run and stop (add
-``--processing-time "10 minutes"`` to keep them running).
+commands process every file landed since their last run and stop; for
+``collect_stream``, ``--processing-time "10 minutes"`` keeps it running.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def run_stream(args) -> int:
     spark = get_session(f"pricewatch-{args.job}", master=args.master, shuffle_partitions=args.shuffle_partitions)
     landing, state_dir = args.tables_dir, args.out_path
     if args.job == "feed_stream":
-        feed_stream.run_feed_stream(spark, landing, state_dir, processing_time=args.processing_time)
+        feed_stream.run_feed_stream(spark, landing, state_dir)
         return 0
     if not args.tables:
         print("collect_stream needs --tables TABLES_DIR (catalog and listing URLs)", file=sys.stderr)

@@ -44,26 +44,24 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     urls = read_table(spark, tables_dir, "listing_urls")
     responses = read_table(spark, tables_dir, "responses")
     if run_date is None:
-        day = responses.agg(F.max("fetch_date").alias("d"))
-        responses = responses.join(F.broadcast(day), F.col("fetch_date") == F.col("d"), "left_semi")
-    else:
-        responses = responses.where(F.col("fetch_date") == F.lit(run_date))
+        run_date = responses.agg(F.max("fetch_date")).first()[0]
+    responses = responses.where(F.col("fetch_date") == F.lit(run_date))
 
     # 1. collect the day's offers, quarantine failed responses, store the run
     reqs = col_ops.requests(catalog, urls)
     run = col_ops.number_offers(col_ops.run_offers(reqs, responses, own))
     write_partitions(run, out["run_offers"], ["run_date"])
     write_partitions(col_ops.failed_requests(reqs, responses), out["failed_responses"], ["run_date"])
-    run = spark.read.parquet(out["run_offers"]).join(run.select("run_date").distinct(), "run_date", "left_semi")
+    # Read back, so that nothing below collects again; a day without offers gives no rows.
+    run = spark.read.schema(run.schema).parquet(out["run_offers"]).where(F.col("run_date") == F.lit(run_date))
     write_csv_offers(run.select(*[c for c in run.columns]), f"{out_dir.rstrip('/')}/run_extract_csv")
 
-    # 2. stored offers: earlier runs plus this one (this run's date replaced)
-    stored = read_table(spark, tables_dir, "raw_offers")
-    stored = stored.join(run.select("run_date").distinct(), "run_date", "left_anti").unionByName(
-        run.select(*stored.columns)
-    )
-    write_partitions(stored, out["stored_offers"], ["run_date"])
-    stored = spark.read.parquet(out["stored_offers"]).select(*read_table(spark, tables_dir, "raw_offers").columns)
+    # 2. stored offers: the seed when the folder is new, then this run's date replaced
+    raw = read_table(spark, tables_dir, "raw_offers")
+    if not table_exists(spark, out["stored_offers"]):
+        write_partitions(raw.where(~F.col("run_date").eqNullSafe(F.lit(run_date))), out["stored_offers"], ["run_date"])
+    write_partitions(run.select(*raw.columns), out["stored_offers"], ["run_date"])
+    stored = spark.read.schema(raw.schema).parquet(out["stored_offers"]).select(*raw.columns)
 
     # 3. clean: typed offers and the quarantine of rows that fail
     write_table(normalize.normalize_offers(stored), out["typed_offers"], partition_by=["run_date"])
@@ -85,8 +83,7 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     # 5. alert each profile about its watched seller
     profiles = read_table(spark, tables_dir, "alert_profiles")
     changes = ranking.latest_rank_changes(ranking.watched_ranks(ranked, profiles), keys=("profile_id", "product"))
-    run_id = spark.read.parquet(out["run_offers"]).agg(F.max("run_date")).first()[0]
-    alerts.write_outbox(alerts.outbox_messages(changes, profiles), out["outbox"], str(run_id))
+    alerts.write_outbox(alerts.outbox_messages(changes, profiles), out["outbox"], str(run_date))
     return out
 
 

@@ -36,8 +36,8 @@ def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def _csv_reader(spark: SparkSession, schema: StructType):
-    # Header binding by name: Spark matches the declared fields against the
-    # header (enforceSchema=false), so a reordered file still reads correctly.
+    # The schema must follow the file's column order; enforceSchema=false makes a
+    # header that differs an error instead of a silent mix-up.
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -117,8 +117,9 @@ def write_csv_offers(df: DataFrame, path: str) -> None:
 
 def read_csv_offers(spark: SparkSession, path: str, schema: StructType = schemas.RAW_OFFERS) -> DataFrame:
     """Read a CSV extract back with a declared schema, binding columns by header name."""
+    header = spark.read.option("header", True).csv(path).columns
     df = (
-        _csv_reader(spark, schema)
+        _csv_reader(spark, StructType(_header_schema(header, schema)))
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

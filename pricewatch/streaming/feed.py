@@ -102,12 +102,13 @@ class FeedState:
         return f"{self.root}/outbox"
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed feed files as a stream with the declared feed schema."""
-    reader = spark.readStream.schema(schemas.PRICE_HISTORY)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+def read_feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landed feed files as a stream with the declared feed schema.
+
+    There is no limit of files per batch: a landing day cut in two could log a rank
+    change that held only halfway through it.
+    """
+    return spark.readStream.schema(schemas.PRICE_HISTORY).parquet(landing_dir)
 
 
 # --- per-group and per-product steps (pandas inside Spark tasks) ------------------
@@ -308,20 +309,18 @@ class FeedBatchHandler:
 
 
 def run_feed_stream(spark: SparkSession, landing_dir: str, state_dir: str, own: str = OWN_SELLER,
-                    outputs=("history", "position", "rank_changes"), max_files_per_trigger: int | None = None,
-                    timeout_s: float | None = None, processing_time: str | None = None) -> FeedState:
-    """Process every landed file not yet processed, then stop (``availableNow``).
+                    outputs=("history", "position", "rank_changes"), timeout_s: float | None = None) -> FeedState:
+    """Process every landed file not yet processed in one batch, then stop (``availableNow``).
 
-    Rerunning with the same ``state_dir`` resumes from its checkpoint. With
-    ``processing_time`` (for example ``"10 minutes"``) the query keeps running
-    and picks up new files at that interval until ``timeout_s`` or a stop.
+    Rerunning with the same ``state_dir`` resumes from its checkpoint. Run it after a
+    day's files have landed.
     """
     st = FeedState(state_dir)
     query = (
-        read_feed_stream(spark, landing_dir, max_files_per_trigger)
+        read_feed_stream(spark, landing_dir)
         .writeStream.foreachBatch(FeedBatchHandler(st, own, outputs))
         .option("checkpointLocation", st.checkpoint)
-        .trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True}))
+        .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination(timeout_s)

@@ -86,3 +86,14 @@ def test_landed_json_and_catalog_table(spark, scratch):
     assert spark.table("offers_under_test").count() == 7
     last = [r.offer_id for r in preview(offers, ("run_date",), 3, tail=True).collect()]
     assert last == [4, 5, 6]
+
+
+def test_csv_extract_binds_reordered_columns_by_name(spark, scratch):
+    from pricewatch import schemas
+
+    names = [f.name for f in schemas.RAW_OFFERS.fields]
+    df = spark.range(1).selectExpr(*[
+        f"cast({'date\'2026-01-02\'' if f.dataType.simpleString() == 'date' else i + 1} as {f.dataType.simpleString()}) {f.name}"
+        for i, f in enumerate(schemas.RAW_OFFERS.fields)])
+    write_csv_offers(df.select(*reversed(names)), f"{scratch}/reordered")
+    assert read_csv_offers(spark, f"{scratch}/reordered").collect() == df.select(*names).collect()

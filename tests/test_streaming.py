@@ -115,9 +115,9 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
 
 def test_one_landing_day_per_micro_batch(spark, scratch):
     landing, state_dir = f"{scratch}/landing", f"{scratch}/state"
-    land(spark, landing, {day(2), day(3), day(4), day(5), day(6)})
-    st = feed_stream.run_feed_stream(spark, landing, state_dir, outputs=("history", "rank_changes"),
-                                     max_files_per_trigger=1)
+    for landed in (day(2), day(3), day(4), day(5), day(6)):
+        land(spark, landing, {landed})
+        st = feed_stream.run_feed_stream(spark, landing, state_dir, outputs=("history", "rank_changes"))
     batches = {r.batch_id for r in spark.read.parquet(st.history).select("batch_id").distinct().collect()}
     assert len(batches) > 2
     log = sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect())
