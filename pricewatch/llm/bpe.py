@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
 from pricewatch.llm.piece_counts import frequent_pieces, piece_counts
-from pricewatch.llm.pretokens import PieceIds, read_tokenizer
+from pricewatch.llm.pretokens import PieceIds, byte_letters, read_tokenizer
 from pricewatch.llm.word_transducer import WordTransducer, compile_words
 from pricewatch.sources.workdir import new_work_dir
 
@@ -27,13 +27,6 @@ FREQUENT_WORDS = 1 << 18
 LONG_WORD = 200
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def token_bytes(tokenizer_json: str) -> dict[int, bytes]:
     """The bytes that each id stands for."""
     layout, letters = json.loads(tokenizer_json), byte_letters()

@@ -25,6 +25,13 @@ WITH_SPACE = re.compile(
 WITHOUT_SPACE = re.compile(f"'(?:[stmd]|re|ve|ll)|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
 
 
+def byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Pieces:
     """Callable text -> list of pieces; special tokens in a text are pieces of their own."""
 
@@ -36,6 +43,8 @@ class Pieces:
         self.tokenizer.no_padding()
         self.special = {t["content"]: t["id"] for t in layout["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = {b: letter for letter, b in byte_letters().items()}
         self.lower = layout["normalizer"] is not None
         self.find = (WITHOUT_SPACE if self.lower else WITH_SPACE).findall
 
@@ -52,8 +61,9 @@ class Pieces:
         return self.find(text.lower() if self.lower else text)
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
-        """The ids of each piece on its own."""
-        return [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        """The ids of each piece on its own; pieces need no second splitting, so only merges run."""
+        return [[self.special[p]] if p in self.special else
+                [t.id for t in self.merge(p.encode().decode("latin-1").translate(self.letters))] for p in pieces]
 
 
 class PieceIds(dict):
