@@ -8,30 +8,27 @@ One ``foreachBatch`` handler keeps, per micro-batch:
 * ``seller_days``: pre-aggregated cents per ``(product, obs_date, seller,
   landed_day)``, the compact state every later step reads instead of raw rows;
 * ``position``: the daily price position, recomputed for the days the batch
-  touched and replaced partition by partition;
-* ``our_ranks``: versions of our rank per ``(product, obs_date)``, one per
-  landing day that changed the group;
-* ``sweep``: per batch, each touched product's two latest dates and ranks
-  (the only state the next batch needs to continue the comparison);
-* ``rank_changes``: the change log, one row per distinct change with the
-  landing day after which it first appeared, plus an ``outbox`` message per
-  landing day with new changes.
-
-Rank changes follow the landing-day semantics exactly even when one
-micro-batch holds many landing days (for example a first run over a backlog):
-group rank versions are computed per landing day, and a per-product sweep
-replays them in landing order from the last two dates known before the batch.
+  touched and replaced partition by partition.
+
+Rank changes follow landing days, not micro-batches. :func:`log_rank_changes`
+replays every landing day that is complete and was not replayed before, so the log
+is the same however the files of a day were spread over micro-batches. It keeps:
+
+* ``rank_changes``: per replay, the new changes with the landing day after which
+  each first appeared, and every product's two latest dates and ranks, which is all
+  that the next replay needs;
+* ``outbox``: a message per landing day with new changes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from pricewatch import OWN_SELLER, schemas
 from pricewatch.functions import price_cents
@@ -40,16 +37,6 @@ from pricewatch.streaming import state
 
 FEED_COLUMNS = [f.name for f in schemas.PRICE_HISTORY.fields]
 
-VERSION_SCHEMA = StructType(
-    [
-        StructField("product", StringType()),
-        StructField("obs_date", DateType()),
-        StructField("landed_day", DateType()),
-        StructField("our_rank", IntegerType()),
-        StructField("n_sellers", LongType()),
-    ]
-)
-
 CHANGE_SCHEMA = StructType(
     [
         StructField("product", StringType()),
@@ -62,6 +49,9 @@ CHANGE_SCHEMA = StructType(
 )
 
 
+CHANGE_KEYS = ["product", "prev_date", "prev_rank", "curr_date", "curr_rank"]
+
+
 @dataclass(frozen=True)
 class FeedState:
     """Paths of the feed job's tables under one state folder."""
@@ -84,15 +74,6 @@ class FeedState:
     def position(self) -> str:
         return f"{self.root}/position"
 
-    @property
-    def our_ranks(self) -> str:
-        return f"{self.root}/our_ranks"
-
-    @property
-    def sweep(self) -> str:
-        """Per batch: new changes, and each touched product's two latest dates and ranks."""
-        return f"{self.root}/sweep"
-
     @property
     def rank_changes(self) -> str:
         return f"{self.root}/rank_changes"
@@ -102,81 +83,12 @@ class FeedState:
         return f"{self.root}/outbox"
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landed feed files as a stream with the declared feed schema.
-
-    There is no limit of files per batch: a landing day cut in two could log a rank
-    change that held only halfway through it.
-    """
-    return spark.readStream.schema(schemas.PRICE_HISTORY).parquet(landing_dir)
-
-
-# --- per-group and per-product steps (pandas inside Spark tasks) ------------------
-
-
-def _rank_versions(own: str):
-    """Per (product, obs_date): our rank after each landing day that touched the group.
-
-    Input rows are pre-aggregated ``(seller, landed_day, sum_cents, n)``; the
-    group is bounded by sellers x landing days. Means compare exactly by
-    cross-multiplying integer sums and counts.
-    """
-
-    def versions(key, pdf):
-        product, obs_date = key
-        pdf = pdf.sort_values("landed_day")
-        totals: dict[str, list[int]] = {}
-        out = []
-        wanted = set(pdf.loc[pdf["in_batch"], "landed_day"])
-        for day, rows in pdf.groupby("landed_day", sort=True):
-            for seller, s, n in zip(rows["seller"], rows["sum_cents"], rows["n"]):
-                t = totals.setdefault(seller, [0, 0])
-                t[0] += int(s)
-                t[1] += int(n)
-            if day in wanted and own in totals:
-                os_, on = totals[own]
-                below = sum(1 for s, n in totals.values() if s * on < os_ * n)
-                out.append((product, obs_date, day, below + 1, len(totals)))
-        return pd.DataFrame(out, columns=["product", "obs_date", "landed_day", "our_rank", "n_sellers"])
-
-    return versions
-
-
-SWEEP_SCHEMA = StructType(
-    [StructField("kind", StringType())] + list(CHANGE_SCHEMA.fields)
-)
-
-
-def _sweep_changes(key, pdf):
-    """Per product: replay rank versions in landing order and emit new changes.
-
-    Rows with ``landed_day`` null are the state before the batch (at most the
-    two latest dates). Dates are only ever added, so a date that drops out of
-    the two latest never returns; the dictionary holds at most a few dates.
-    Besides the changes (``kind = "change"``) the product's final two latest
-    dates and ranks are emitted (``kind = "state"``) for the next batch.
-    """
-    (product,) = key
-    current: dict = {}
-    seen = set()
-    out = []
-    init = pdf[pdf["landed_day"].isna()]
-    for d, r in zip(init["obs_date"], init["our_rank"]):
-        current[d] = int(r)
-    upd = pdf[pdf["landed_day"].notna()].sort_values(["landed_day", "obs_date"])
-    for day, rows in upd.groupby("landed_day", sort=True):
-        for d, r in zip(rows["obs_date"], rows["our_rank"]):
-            current[d] = int(r)
-        top = sorted(current, reverse=True)[:2]
-        current = {d: current[d] for d in top}
-        if len(top) == 2 and current[top[0]] != current[top[1]]:
-            change = (product, top[1], current[top[1]], top[0], current[top[0]])
-            if change not in seen:
-                seen.add(change)
-                out.append(("change",) + change + (day,))
-    for d in sorted(current, reverse=True)[:2]:
-        out.append(("state", product, None, None, d, current[d], None))
-    return pd.DataFrame(out, columns=[f.name for f in SWEEP_SCHEMA.fields])
+def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed feed files as a stream with the declared feed schema."""
+    reader = spark.readStream.schema(schemas.PRICE_HISTORY)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 # --- the batch handler -----------------------------------------------------------------
@@ -208,19 +120,21 @@ class FeedBatchHandler:
         self._append_seller_days(new, batch_id)
         if "position" in self.outputs:
             self._update_position(spark, dates, batch_id)
-        if "rank_changes" in self.outputs:
-            self._update_rank_changes(spark, dates, batch_id)
 
     # history: each observation once
     def _append_history(self, spark, rows, dates, batch_id) -> DataFrame:
         date_filter = F.col("obs_date").isin(dates)
         seen = state.earlier_batches(spark, self.st.history, batch_id, date_filter)
         new = rows if seen is None else rows.join(seen.select("obs_id", "obs_date"), ["obs_id", "obs_date"], "left_anti")
-        state.write_batch(new.repartition("obs_date"), self.st.history, batch_id, ["obs_date"])
+        state.write_batch(new.hint("rebalance", "obs_date"), self.st.history, batch_id, ["obs_date"])
         return state.this_batch(spark, self.st.history, batch_id).where(date_filter)
 
     # compact per (product, obs_date, seller, landed_day) cents
     def _append_seller_days(self, new: DataFrame, batch_id: int) -> None:
+        done = replayed_through(new.sparkSession, self.st)
+        if done:  # rows that land after their day was replayed count with the next one
+            late = F.col("landed_day") <= F.lit(done)
+            new = new.withColumn("landed_day", F.when(late, F.date_add(F.lit(done), 1)).otherwise(F.col("landed_day")))
         agg = (
             new.where(F.col("price").isNotNull())
             .withColumn("price_cents", price_cents("price"))
@@ -255,77 +169,139 @@ class FeedBatchHandler:
             .parquet(self.st.position)
         )
 
-    # rank versions, sweep, change log, outbox
-    def _update_rank_changes(self, spark, dates, batch_id) -> None:
-        sd = self._seller_days(spark, dates, batch_id).where(F.col("seller").isNotNull())
-        batch_days = sd.where(F.col(state.BATCH_COL) == batch_id).select("product", "obs_date", "landed_day").distinct()
-        groups = batch_days.select("product", "obs_date").distinct()
-        per_day = (
-            sd.join(groups, ["product", "obs_date"], "left_semi")
-            .groupBy("product", "obs_date", "seller", "landed_day")
-            .agg(F.sum("sum_cents").alias("sum_cents"), F.sum("n").alias("n"))
-            .join(batch_days.withColumn("in_batch", F.lit(True)), ["product", "obs_date", "landed_day"], "left")
-            .withColumn("in_batch", F.coalesce("in_batch", F.lit(False)))
-        )
-        versions = per_day.groupBy("product", "obs_date").applyInPandas(_rank_versions(self.own), VERSION_SCHEMA)
-        state.write_batch(versions, self.st.our_ranks, batch_id)
-        versions = state.this_batch(spark, self.st.our_ranks, batch_id, VERSION_SCHEMA).drop(state.BATCH_COL)
-
-        # State before the batch: each touched product's two latest dates and
-        # ranks, as the latest earlier batch that touched it left them.
-        touched = versions.select("product").distinct()
-        before = state.earlier_batches(spark, self.st.sweep, batch_id, F.col("kind") == "state")
-        if before is None:
-            init = spark.createDataFrame([], "product string, obs_date date, our_rank int")
-        else:
-            last = W.partitionBy("product")
-            init = (
-                before.select("product", F.col("curr_date").alias("obs_date"), F.col("curr_rank").alias("our_rank"),
-                              state.BATCH_COL)
-                .join(touched, "product", "left_semi")
-                .withColumn("_last", F.max(state.BATCH_COL).over(last))
-                .where(F.col(state.BATCH_COL) == F.col("_last"))
-                .select("product", "obs_date", "our_rank")
-            )
-        init = init.select("product", "obs_date", F.lit(None).cast("date").alias("landed_day"), "our_rank")
-        events = init.unionByName(versions.select("product", "obs_date", "landed_day", "our_rank"))
-        swept = events.groupBy("product").applyInPandas(_sweep_changes, SWEEP_SCHEMA)
-        state.write_batch(swept, self.st.sweep, batch_id)
-        swept = state.this_batch(spark, self.st.sweep, batch_id, SWEEP_SCHEMA)
-        found = swept.where(F.col("kind") == "change").select(*[f.name for f in CHANGE_SCHEMA.fields])
-
-        logged = state.earlier_batches(spark, self.st.rank_changes, batch_id)
-        keys = ["product", "prev_date", "prev_rank", "curr_date", "curr_rank"]
-        new_changes = found if logged is None else found.join(logged.select(*keys), keys, "left_anti")
-        state.write_batch(new_changes, self.st.rank_changes, batch_id)
-
-        written = state.this_batch(spark, self.st.rank_changes, batch_id, CHANGE_SCHEMA)
-        messages = (
-            written.groupBy("first_landed_day")
-            .agg(F.count(F.lit(1)).alias("n_changes"), alerts.sorted_change_lines().alias("_lines"))
-            .select("first_landed_day", "n_changes", alerts.message_body(F.col("_lines")).alias("body"))
-        )
-        state.write_batch(messages, self.st.outbox, batch_id)
+
+# --- rank changes by landing day --------------------------------------------------------
+
+
+def replayed_through(spark: SparkSession, st: FeedState) -> dt.date | None:
+    """The last landing day whose rank changes are logged."""
+    if not state.table_exists(spark, st.rank_changes):
+        return None
+    return dt.date.fromordinal(spark.read.parquet(st.rank_changes).agg(F.max(state.BATCH_COL)).first()[0])
+
+
+def rank_versions(seller_days: DataFrame, after: dt.date | None, through: dt.date,
+                  own: str = OWN_SELLER) -> DataFrame:
+    """``product, obs_date, landed_day, our_rank``: our rank after each landing day that brought rows for that date.
+
+    Landing days run from the one after ``after`` (None: the first) to ``through``. Means compare
+    exactly, by cross-multiplying sums and counts.
+    """
+    rows = seller_days.where(F.col("seller").isNotNull() & (F.col("landed_day") <= F.lit(through)))
+    new = rows if after is None else rows.where(F.col("landed_day") > F.lit(after))
+    days = new.select("product", "obs_date", F.col("landed_day").alias("as_of")).distinct()
+    rows = rows.where(F.col("obs_date").isin(state.distinct_values(days, "obs_date")))
+    group = ["product", "obs_date", "as_of"]
+    totals = (
+        rows.join(days, ["product", "obs_date"])
+        .where("landed_day <= as_of")
+        .groupBy(*group, "seller")
+        .agg(F.sum("sum_cents").cast("decimal(19,0)").alias("cents"), F.sum("n").cast("decimal(18,0)").alias("n"))
+    )
+    ours = F.max(F.when(F.col("seller") == own, F.struct("cents", "n"))).over(W.partitionBy(*group))
+    cheaper = F.col("cents") * F.col("ours.n") < F.col("ours.cents") * F.col("n")
+    return (
+        totals.withColumn("ours", ours)
+        .where("ours is not null")
+        .groupBy(*group)
+        .agg((F.count_if(cheaper) + 1).cast("int").alias("our_rank"))
+        .withColumnRenamed("as_of", "landed_day")
+    )
+
+
+def replay_landing_days(before: DataFrame, versions: DataFrame) -> DataFrame:
+    """Follow each product's two latest dates and ranks through the landing days.
+
+    ``before`` holds them as the last replay left them, in the columns of a change.
+    Returns rows of kind ``change``, each with its first landing day, and one row of
+    kind ``state`` per product.
+
+    Dates are only ever added. So the latest date is a running maximum, and the one
+    before it is the greatest date that was either passed by a later one or below the
+    latest when it came.
+    """
+    known = [before.select("product", F.col(f"{which}_date").alias("obs_date"), F.lit(None).cast("date").alias("landed_day"),
+                           F.col(f"{which}_rank").alias("our_rank")).where("obs_date is not null") for which in ("prev", "curr")]
+    events = versions.unionByName(known[0]).unionByName(known[1])
+    order = W.partitionBy("product").orderBy("landed_day", "obs_date")  # known dates have no landing day and come first
+    so_far, earlier = order.rowsBetween(W.unboundedPreceding, 0), order.rowsBetween(W.unboundedPreceding, -1)
+    date, rank, passes = F.col("obs_date"), F.col("our_rank"), F.col("obs_date") > F.col("passed_date")
+    events = events.withColumn("curr_date", F.max(date).over(so_far)).withColumn("passed_date", F.max(date).over(earlier))
+    of_latest = F.last(F.when(date == F.col("curr_date"), rank), ignorenulls=True)
+    second = F.when(passes, F.col("passed_date")).when(date < F.col("curr_date"), date)
+    events = (
+        events.withColumn("curr_rank", of_latest.over(so_far))
+        .withColumn("passed_rank", of_latest.over(earlier))
+        .withColumn("prev_date", F.max(second).over(so_far))
+    )
+    of_second = F.when(passes, F.col("passed_rank")).when(date == F.col("prev_date"), rank)
+    events = (
+        events.withColumn("prev_rank", F.last(of_second, ignorenulls=True).over(so_far))
+        .withColumn("is_last", F.lead(F.lit(True)).over(order).isNull())
+        .withColumn("next_day", F.lead("landed_day").over(order))
+    )
+    ends_day = F.col("landed_day").isNotNull() & (F.col("is_last") | (F.col("next_day") > F.col("landed_day")))
+    kinds = F.array_compact(F.array(
+        F.when(ends_day & (F.col("prev_rank") != F.col("curr_rank")), F.lit("change")), F.when(F.col("is_last"), F.lit("state"))))
+    return events.withColumn("kind", F.explode(kinds)).groupBy("kind", *CHANGE_KEYS).agg(F.min("landed_day").alias("first_landed_day"))
+
+
+def log_rank_changes(spark: SparkSession, st: FeedState, own: str = OWN_SELLER, last_day_complete: bool = False) -> None:
+    """Log the rank changes of every complete landing day that is not logged yet, and write their messages.
+
+    A landing day is complete when a later one has landed; ``last_day_complete`` says
+    that the latest is complete too. Each replay is one write, so a run that fails
+    leaves either all of it or nothing, and the next run continues from there.
+    """
+    if not state.table_exists(spark, st.seller_days):
+        return
+    seller_days = spark.read.parquet(st.seller_days)
+    latest, done = seller_days.agg(F.max("landed_day")).first()[0], replayed_through(spark, st)
+    through = latest if latest is None or last_day_complete else latest - dt.timedelta(days=1)
+    if through and (done is None or through > done):
+        before = change_log(spark, st, "state", after=done.toordinal() - 1 if done else 0)
+        found = replay_landing_days(before, rank_versions(seller_days, done, through, own))
+        logged = change_log(spark, st).select(F.lit("change").alias("kind"), *CHANGE_KEYS)
+        new = found.join(logged, ["kind", *CHANGE_KEYS], "left_anti")
+        state.write_batch(new.sortWithinPartitions("kind"), st.rank_changes, through.toordinal())
+    write_messages(spark, st)
+
+
+def write_messages(spark: SparkSession, st: FeedState) -> None:
+    """Add a message for each landing day whose changes were logged since the last messages."""
+    done = replayed_through(spark, st)
+    if done is None:
+        return
+    sent = spark.read.parquet(st.outbox).agg(F.max(state.BATCH_COL)).first()[0] if state.table_exists(spark, st.outbox) else 0
+    messages = (
+        change_log(spark, st, after=sent).groupBy("first_landed_day")
+        .agg(F.count(F.lit(1)).alias("n_changes"), alerts.sorted_change_lines().alias("_lines"))
+        .select("first_landed_day", "n_changes", alerts.message_body(F.col("_lines")).alias("body"))
+    )
+    state.write_batch(messages, st.outbox, done.toordinal())
 
 
 def run_feed_stream(spark: SparkSession, landing_dir: str, state_dir: str, own: str = OWN_SELLER,
-                    outputs=("history", "position", "rank_changes"), timeout_s: float | None = None) -> FeedState:
-    """Process every landed file not yet processed in one batch, then stop (``availableNow``).
+                    outputs=("history", "position", "rank_changes"), timeout_s: float | None = None,
+                    max_files_per_trigger: int | None = None, last_day_complete: bool = False) -> FeedState:
+    """Process every landed file not yet processed, then stop (``availableNow``).
 
-    Rerunning with the same ``state_dir`` resumes from its checkpoint. Run it after a
-    day's files have landed.
+    Rerunning with the same ``state_dir`` resumes from its checkpoint. Rank changes are
+    logged for complete landing days, see :func:`log_rank_changes`.
     """
     st = FeedState(state_dir)
     query = (
-        read_feed_stream(spark, landing_dir)
+        read_feed_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(FeedBatchHandler(st, own, outputs))
         .option("checkpointLocation", st.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
+    finished = query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
+    if "rank_changes" in outputs and finished is not False:
+        log_rank_changes(spark, st, own, last_day_complete)
     return st
 
 
@@ -346,8 +322,13 @@ def position_table(spark: SparkSession, st: FeedState) -> DataFrame:
     )
 
 
-def change_log(spark: SparkSession, st: FeedState) -> DataFrame:
-    """The rank-change log: each distinct change once, with its first landing day."""
+def change_log(spark: SparkSession, st: FeedState, kind: str = "change", after: int = 0) -> DataFrame:
+    """The rank-change log: each distinct change once, with its first landing day.
+
+    ``after`` leaves out replays up to that number (the ordinal of their last landing
+    day); kind ``state`` gives each product's two latest dates and ranks instead.
+    """
     if not state.table_exists(spark, st.rank_changes):
-        return spark.createDataFrame([], CHANGE_SCHEMA)
-    return spark.read.parquet(st.rank_changes).select(*[f.name for f in CHANGE_SCHEMA.fields])
+        return spark.createDataFrame([], StructType(CHANGE_SCHEMA.fields))
+    rows = spark.read.parquet(st.rank_changes).where((F.col(state.BATCH_COL) > after) & (F.col("kind") == kind))
+    return rows.select(*CHANGE_SCHEMA.fieldNames())

@@ -56,7 +56,6 @@ def land(spark, landing_dir, days):
     rows = [(*r, landed) for r, landed in feed_rows() if landed in days]
     schema = StructType(schemas.PRICE_HISTORY.fields + [StructField("delivery_day", DateType())])
     df = spark.createDataFrame(rows, schema)
-    # One file per landing day: a micro-batch then never holds part of a day.
     df.repartition("delivery_day").write.mode("append").partitionBy("delivery_day").parquet(landing_dir)
     for i, d in enumerate(sorted(glob.glob(os.path.join(landing_dir, "delivery_day=*")))):
         for f in glob.glob(os.path.join(d, "*.parquet")):
@@ -80,7 +79,7 @@ def test_feed_stream_matches_recomputation_and_resumes(spark, scratch):
     land(spark, landing, {day(2), day(3)})
     feed_stream.run_feed_stream(spark, landing, state_dir)
     land(spark, landing, {day(4), day(5), day(6)})
-    st = feed_stream.run_feed_stream(spark, landing, state_dir)
+    st = feed_stream.run_feed_stream(spark, landing, state_dir, last_day_complete=True)
 
     log = sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect())
     assert log == brute_force_log(spark)
@@ -105,20 +104,28 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
         batches.setdefault(landed, []).append(r)
     for i, d in enumerate(sorted(batches)):
         handler(spark.createDataFrame(batches[d], schemas.PRICE_HISTORY), i)
+        feed_stream.log_rank_changes(spark, st)
+    feed_stream.log_rank_changes(spark, st, last_day_complete=True)
     before = sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect())
     last = max(batches)
     handler(spark.createDataFrame(batches[last], schemas.PRICE_HISTORY), len(batches) - 1)
+    feed_stream.log_rank_changes(spark, st, last_day_complete=True)
     after = sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect())
     assert before == after == brute_force_log(spark)
     assert feed_stream.offer_history(spark, st).count() == len(ROWS)
 
 
-def test_one_landing_day_per_micro_batch(spark, scratch):
+def test_a_landing_day_split_over_micro_batches(spark, scratch):
+    """Files and micro-batches of three rows each, so landing days are halfway in at times."""
     landing, state_dir = f"{scratch}/landing", f"{scratch}/state"
-    for landed in (day(2), day(3), day(4), day(5), day(6)):
-        land(spark, landing, {landed})
-        st = feed_stream.run_feed_stream(spark, landing, state_dir, outputs=("history", "rank_changes"))
-    batches = {r.batch_id for r in spark.read.parquet(st.history).select("batch_id").distinct().collect()}
-    assert len(batches) > 2
-    log = sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect())
-    assert log == brute_force_log(spark)
+    rows = [row for row, _ in sorted(feed_rows(), key=lambda r: (r[1], -r[0][0]))]
+    for i in range(0, len(rows), 3):
+        spark.createDataFrame(rows[i:i + 3], schemas.PRICE_HISTORY).coalesce(1).write.parquet(f"{landing}/part={i:02}")
+        for f in glob.glob(f"{landing}/part={i:02}/*.parquet"):
+            os.utime(f, (1_000_000 + i * 60, 1_000_000 + i * 60))
+        if i == 6:  # a run that starts while a day is still landing
+            feed_stream.run_feed_stream(spark, landing, state_dir, outputs=("history", "rank_changes"), max_files_per_trigger=1)
+    st = feed_stream.run_feed_stream(spark, landing, state_dir, outputs=("history", "rank_changes"),
+                                     max_files_per_trigger=1, last_day_complete=True)
+    assert spark.read.parquet(st.history).select("batch_id").distinct().count() > 4
+    assert sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect()) == brute_force_log(spark)
