@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions import split_addresses
+from pricewatch.sources.tables import replace_runs
 
 HEADER = "Rank change detected:"
 FOOTER = "Automated notification (Task 4)."
@@ -73,14 +74,8 @@ def outbox_messages(changes: DataFrame, profiles: DataFrame, header: str = HEADE
 def write_outbox(messages: DataFrame, outbox_path: str, run_id: str) -> None:
     """Store a run's messages in the outbox, one per profile and run.
 
-    The outbox is partitioned by ``run_id`` and the run's partition is
-    replaced, so a rerun of the same run leaves exactly one message per
-    profile instead of adding a second.
+    A rerun replaces the run's messages: a profile never gets a second one, and a message
+    whose changes no longer hold is withdrawn. Read the outbox with ``read_runs``.
     """
-    (
-        messages.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(outbox_path)
-    )
+    run = messages.sparkSession.range(1).select(F.lit(run_id).alias("run_id"))
+    replace_runs(messages.withColumn("run_id", F.lit(run_id)), outbox_path, run, "run_id")

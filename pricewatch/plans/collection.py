@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER
 from pricewatch.operators import collection as col_ops
-from pricewatch.sources import read_catalog, read_table, write_csv_offers, write_partitions
+from pricewatch.sources import read_catalog, read_runs, read_table, replace_runs, write_csv_offers
 
 
 def _catalog(spark, tables_dir) -> DataFrame:
@@ -98,9 +99,10 @@ def store_collected_offers(spark: SparkSession, tables_dir: str, out_dir: str, o
     """
     reqs, responses = _inputs(spark, tables_dir)
     offers = col_ops.number_offers(col_ops.run_offers(reqs, responses, own))
-    write_partitions(offers, f"{out_dir}/offers", ["run_date"])
-    write_partitions(col_ops.failed_requests(reqs, responses), f"{out_dir}/failed_responses", ["run_date"])
-    write_csv_offers(spark.read.parquet(f"{out_dir}/offers"), f"{out_dir}/extract_csv")
+    runs = responses.select(F.col("fetch_date").alias("run_date"))
+    replace_runs(offers, f"{out_dir}/offers", runs)
+    replace_runs(col_ops.failed_requests(reqs, responses), f"{out_dir}/failed_responses", runs)
+    write_csv_offers(read_runs(spark, f"{out_dir}/offers"), f"{out_dir}/extract_csv")
 
 
 def collection_health(spark: SparkSession, tables_dir: str) -> DataFrame:

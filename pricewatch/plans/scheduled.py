@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricewatch import OWN_SELLER
 from pricewatch.operators import alerts, collection as col_ops, market, normalize, ranking
 from pricewatch.operators.feed import priced_offers
-from pricewatch.sources import read_catalog, read_table, write_csv_offers, write_partitions, write_table
+from pricewatch.sources import read_catalog, read_runs, read_table, replace_runs, write_csv_offers, write_table
 from pricewatch.sources.workdir import new_work_dir
 from pricewatch.streaming.state import table_exists
 
@@ -50,18 +50,19 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     # 1. collect the day's offers, quarantine failed responses, store the run
     reqs = col_ops.requests(catalog, urls)
     run = col_ops.number_offers(col_ops.run_offers(reqs, responses, own))
-    write_partitions(run, out["run_offers"], ["run_date"])
-    write_partitions(col_ops.failed_requests(reqs, responses), out["failed_responses"], ["run_date"])
+    this_run = spark.range(1).select(F.lit(run_date).alias("run_date"))
+    replace_runs(run, out["run_offers"], this_run)
+    replace_runs(col_ops.failed_requests(reqs, responses), out["failed_responses"], this_run)
     # Read back, so that nothing below collects again; a day without offers gives no rows.
-    run = spark.read.schema(run.schema).parquet(out["run_offers"]).where(F.col("run_date") == F.lit(run_date))
+    run = read_runs(spark, out["run_offers"]).where(F.col("run_date") == F.lit(run_date))
     write_csv_offers(run.select(*[c for c in run.columns]), f"{out_dir.rstrip('/')}/run_extract_csv")
 
     # 2. stored offers: the seed when the folder is new, then this run's date replaced
     raw = read_table(spark, tables_dir, "raw_offers")
     if not table_exists(spark, out["stored_offers"]):
-        write_partitions(raw.where(~F.col("run_date").eqNullSafe(F.lit(run_date))), out["stored_offers"], ["run_date"])
-    write_partitions(run.select(*raw.columns), out["stored_offers"], ["run_date"])
-    stored = spark.read.schema(raw.schema).parquet(out["stored_offers"]).select(*raw.columns)
+        replace_runs(raw.where(~F.col("run_date").eqNullSafe(F.lit(run_date))), out["stored_offers"], raw)
+    replace_runs(run.select(*raw.columns), out["stored_offers"], this_run)
+    stored = read_runs(spark, out["stored_offers"]).select(*raw.columns)
 
     # 3. clean: typed offers and the quarantine of rows that fail
     write_table(normalize.normalize_offers(stored), out["typed_offers"], partition_by=["run_date"])
@@ -87,11 +88,16 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     return out
 
 
+def _rows(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored.where("is_row") if "is_row" in stored.columns else stored
+
+
 def run_summary(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
     """Row counts of a run's output tables, as a DataFrame."""
     empty = spark.range(1).select(F.lit(0).cast("long").alias("n_rows"))
     parts = [
-        (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")) if table_exists(spark, path) else empty)
+        (_rows(spark, path).agg(F.count(F.lit(1)).alias("n_rows")) if table_exists(spark, path) else empty)
         .select(F.lit(name).alias("output"), "n_rows")
         for name, path in outputs.items()
     ]

@@ -4,11 +4,12 @@ from pricewatch.sources.tables import (
     read_catalog,
     read_csv_offers,
     read_landed,
+    read_runs,
     read_table,
     read_url_list,
     save_offers_table,
     write_csv_offers,
-    write_partitions,
+    replace_runs,
     write_table,
 )
 
@@ -16,10 +17,11 @@ __all__ = [
     "read_catalog",
     "read_csv_offers",
     "read_landed",
+    "read_runs",
     "read_table",
     "read_url_list",
     "save_offers_table",
     "write_csv_offers",
-    "write_partitions",
+    "replace_runs",
     "write_table",
 ]

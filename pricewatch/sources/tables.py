@@ -2,8 +2,8 @@
 
 Readers bind the declared schemas of :mod:`pricewatch.schemas` and select
 columns by name, so column order in a file never changes meaning. Writers
-overwrite or append whole tables, or replace only the partitions a job touched
-(dynamic partition overwrite), which keeps reruns idempotent.
+overwrite or append whole tables, or replace what the runs of a job stored, which
+keeps reruns idempotent.
 """
 
 from __future__ import annotations
@@ -147,15 +147,25 @@ def save_offers_table(df: DataFrame, name: str = "products", path: str | None =
     writer.saveAsTable(name)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay.
+def replace_runs(df: DataFrame, path: str, runs: DataFrame, key: str = "run_date") -> None:
+    """Replace everything that the runs named in ``runs`` stored under ``path`` with the rows of ``df``.
 
-    This is the rerun-safe sink: writing a run's rows again replaces that run's
-    rows instead of adding a second copy.
+    Other runs stay. Partitions without rows are never overwritten, so each run also gets
+    one row that only says that it was written. A run that no longer has rows thus loses
+    its old ones. :func:`read_runs` leaves those rows out.
     """
+    written = runs.select(key).distinct().withColumn("is_row", F.lit(False))
     (
-        df.write.mode("overwrite")
+        df.withColumn("is_row", F.lit(True))
+        .unionByName(written, allowMissingColumns=True)
+        .hint("rebalance", key)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(key)
         .parquet(path)
     )
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table written by :func:`replace_runs`."""
+    return spark.read.parquet(path).where("is_row").drop("is_row")

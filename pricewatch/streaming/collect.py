@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER, schemas
 from pricewatch.operators import collection as col_ops
-from pricewatch.sources import write_partitions
+from pricewatch.sources import read_runs, replace_runs
 from pricewatch.streaming import state
 
 RESPONSE_COLUMNS = [f.name for f in schemas.RESPONSES.fields]
@@ -64,14 +64,15 @@ class CollectBatchHandler:
         seen = state.earlier_batches(spark, self.st.responses, batch_id, run_filter)
         new = rows if seen is None else rows.join(seen.select("response_id", "fetch_date"),
                                                   ["response_id", "fetch_date"], "left_anti")
-        state.write_batch(new.repartition("fetch_date"), self.st.responses, batch_id, ["fetch_date"])
+        state.write_batch(new.hint("rebalance", "fetch_date"), self.st.responses, batch_id, ["fetch_date"])
 
         landed = spark.read.parquet(self.st.responses).where(run_filter & (F.col(state.BATCH_COL) <= batch_id))
         landed = landed.select(*[f.name for f in schemas.RESPONSES.fields])
         reqs = col_ops.requests(self.catalog, self.urls)
         offers = col_ops.number_offers(col_ops.run_offers(reqs, landed, self.own))
-        write_partitions(offers.repartition("run_date"), self.st.offers, ["run_date"])
-        write_partitions(col_ops.failed_requests(reqs, landed).repartition("run_date"), self.st.failed, ["run_date"])
+        touched = landed.select(F.col("fetch_date").alias("run_date"))
+        replace_runs(offers, self.st.offers, touched)
+        replace_runs(col_ops.failed_requests(reqs, landed), self.st.failed, touched)
 
 
 def read_response_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -109,6 +110,6 @@ def collected_offers(spark: SparkSession, st: CollectState) -> DataFrame:
     if not state.table_exists(spark, st.offers):
         return spark.createDataFrame([], schemas.RAW_OFFERS).select("run_date", "offer_id", *[
             c for c in cols if c not in ("run_date", "offer_id")])
-    return spark.read.parquet(st.offers).select(
+    return read_runs(spark, st.offers).select(
         "run_date", "offer_id", "product", "date_text", "seller", "price_text", "source_order", "input_seq", "row_order"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewatch import schemas
 from pricewatch.operators import alerts, market, ranking, scenarios
 from pricewatch.operators.feed import priced_offers
+from pricewatch.sources import read_runs
 
 D1, D2, D3, D4 = (dt.date(2026, 1, d) for d in (1, 2, 3, 4))
 
@@ -111,10 +112,13 @@ def test_outbox_rerun_adds_no_second_message(spark, scratch):
     path = f"{scratch}/outbox"
     alerts.write_outbox(messages, path, "2026-01-03")
     alerts.write_outbox(messages, path, "2026-01-03")
-    stored = spark.read.parquet(path).collect()
+    stored = read_runs(spark, path).collect()
     assert len(stored) == 1
     assert stored[0].recipients == ["a@example.com", "b@example.com"]
     assert stored[0].subject == "Rank Change Alert"
+    alerts.write_outbox(messages, path, "2026-01-04")
+    alerts.write_outbox(messages.limit(0), path, "2026-01-03")  # the changes no longer hold
+    assert [str(r.run_id) for r in read_runs(spark, path).collect()] == ["2026-01-04"]
 
 
 def test_what_if_chain(spark):

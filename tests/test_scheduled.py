@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pricewatch.plans.scheduled import run_scheduled
+from pricewatch.sources import read_runs
 
 
 def test_runs_out_of_order_keep_their_own_dates(spark, tables_dir, scratch):
@@ -12,17 +13,17 @@ def test_runs_out_of_order_keep_their_own_dates(spark, tables_dir, scratch):
     days = [r[0] for r in responses.select("fetch_date").distinct().orderBy(F.desc("fetch_date")).limit(2).collect()]
     for day in days:  # the later day first
         out = run_scheduled(spark, tables_dir, scratch, day)
-    collected = spark.read.parquet(out["run_offers"])
-    stored = spark.read.parquet(out["stored_offers"])
+    collected = read_runs(spark, out["run_offers"])
+    stored = read_runs(spark, out["stored_offers"])
     for day in days:
         of_run = collected.where(F.col("run_date") == F.lit(day)).count()
         assert of_run > 0 and stored.where(F.col("run_date") == F.lit(day)).count() == of_run
     seed = spark.read.parquet(f"{tables_dir}/raw_offers.parquet").where(~F.col("run_date").isin(days))
     assert stored.where(~F.col("run_date").isin(days)).count() == seed.count()
-    assert {str(r.run_id) for r in spark.read.parquet(out["outbox"]).select("run_id").distinct().collect()} <= set(map(str, days))
+    assert {str(r.run_id) for r in read_runs(spark, out["outbox"]).select("run_id").distinct().collect()} <= set(map(str, days))
 
 
 def test_a_day_without_responses_stores_no_offers(spark, tables_dir, scratch):
     day = dt.date(2031, 1, 1)
     out = run_scheduled(spark, tables_dir, scratch, day)
-    assert spark.read.parquet(out["stored_offers"]).where(F.col("run_date") == F.lit(day)).count() == 0
+    assert read_runs(spark, out["stored_offers"]).where(F.col("run_date") == F.lit(day)).count() == 0

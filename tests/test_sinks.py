@@ -5,6 +5,7 @@ import os
 import pytest
 
 from pricewatch.plans import collection, feed, stored
+from pricewatch.sources import read_runs
 
 
 @pytest.fixture(scope="module")
@@ -16,10 +17,10 @@ def test_collection_outputs_replace_runs_on_rerun(spark, small_dir, scratch):
     out = f"{scratch}/collected"
     collection.store_collected_offers(spark, small_dir, out)
     collection.store_collected_offers(spark, small_dir, out)
-    offers = spark.read.parquet(f"{out}/offers")
+    offers = read_runs(spark, f"{out}/offers")
     want = collection.collect_offers(spark, small_dir)
     assert sorted(map(tuple, offers.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
-    failed = spark.read.parquet(f"{out}/failed_responses")
+    failed = read_runs(spark, f"{out}/failed_responses")
     assert failed.count() == collection.failed_responses(spark, small_dir).count()
     extract = spark.read.option("header", True).csv(f"{out}/extract_csv")
     assert extract.count() == want.count()
