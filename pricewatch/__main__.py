@@ -1,14 +1,16 @@
 """Run a named job over a tables folder and store its result.
 
     python -m pricewatch JOB TABLES_DIR OUT_PATH [--format parquet|csv] [--master local[8]]
-    python -m pricewatch feed_stream LANDING_DIR STATE_DIR
+    python -m pricewatch feed_stream LANDING_DIR STATE_DIR [--last-day-complete]
     python -m pricewatch collect_stream LANDING_DIR STATE_DIR --tables TABLES_DIR
     python -m pricewatch --list
 
 The result is written to ``OUT_PATH`` (overwritten). Jobs are the public
 ``(spark, tables_dir)`` functions of :mod:`pricewatch.plans`. The two stream
 commands process every file landed since their last run and stop; for
-``collect_stream``, ``--processing-time "10 minutes"`` keeps it running.
+``collect_stream``, ``--processing-time "10 minutes"`` keeps it running. ``feed_stream``
+logs rank changes up to the day before the latest, or up to that one with
+``--last-day-complete``.
 """
 
 from __future__ import annotations
@@ -48,6 +50,7 @@ def main(argv=None) -> int:
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--tables", default=None, help="tables folder (collect_stream)")
     parser.add_argument("--processing-time", default=None)
+    parser.add_argument("--last-day-complete", action="store_true", help="no more files of the latest day (feed_stream)")
     args = parser.parse_args(argv)
     if args.job in ("feed_stream", "collect_stream") and args.tables_dir and args.out_path:
         return run_stream(args)
@@ -76,7 +79,7 @@ def run_stream(args) -> int:
     spark = get_session(f"pricewatch-{args.job}", master=args.master, shuffle_partitions=args.shuffle_partitions)
     landing, state_dir = args.tables_dir, args.out_path
     if args.job == "feed_stream":
-        feed_stream.run_feed_stream(spark, landing, state_dir)
+        feed_stream.run_feed_stream(spark, landing, state_dir, last_day_complete=args.last_day_complete)
         return 0
     if not args.tables:
         print("collect_stream needs --tables TABLES_DIR (catalog and listing URLs)", file=sys.stderr)
