@@ -5,6 +5,7 @@ from pricewatch.functions.prices import (
     clean_price,
     exact_mean,
     half_even_cents,
+    mean_order,
     parse_price_de,
     price_cents,
     repr_double,
@@ -16,6 +17,7 @@ __all__ = [
     "clean_price",
     "exact_mean",
     "half_even_cents",
+    "mean_order",
     "parse_iso_date",
     "parse_price_de",
     "price_cents",

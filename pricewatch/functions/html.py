@@ -20,7 +20,6 @@ from html.parser import HTMLParser
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-RAW_TEXT_TAGS = frozenset({"script", "style"})
 
 
 @dataclass(frozen=True)
@@ -56,11 +55,10 @@ class FieldRule:
 class _Capture:
     """Text collection for one matched element."""
 
-    __slots__ = ("tag", "depth", "pieces")
+    __slots__ = ("at", "pieces")
 
-    def __init__(self, tag: str):
-        self.tag = tag
-        self.depth = 1
+    def __init__(self, at: int):
+        self.at = at  # place among the open elements
         self.pieces: list[str] = []
 
 
@@ -72,10 +70,10 @@ class _PageReader(HTMLParser):
         self.rules = rules
         self.values: list[str | None] = [None] * len(rules)
         self.captures: list[_Capture | None] = [None] * len(rules)
-        # Per rule with an ancestor condition: the open elements named like the
-        # ancestor, each flagged with whether it satisfies the ancestor rule.
-        # An end tag closes the most recent open element of that name.
-        self.open_scopes: list[list[bool]] = [[] for _ in rules]
+        # An end tag closes the most recent open element of its name and all opened since.
+        self.open: list[str] = []
+        # Per rule with an ancestor condition: places of the open elements that satisfy it.
+        self.open_scopes: list[list[int]] = [[] for _ in rules]
         self.in_text = False
 
     def handle_startendtag(self, tag, attrs):
@@ -97,36 +95,29 @@ class _PageReader(HTMLParser):
 
     def _start(self, tag, attrs, opens):
         for i, rule in enumerate(self.rules):
-            cap = self.captures[i]
-            if cap is not None:
-                if opens and tag == cap.tag:
-                    cap.depth += 1
-                continue
-            if self.values[i] is not None:
+            if self.captures[i] is not None or self.values[i] is not None:
                 continue
-            scope = self.open_scopes[i]
-            inside_ok = rule.inside is None or any(scope)
-            if inside_ok and rule.matches(tag, attrs):
+            if (rule.inside is None or self.open_scopes[i]) and rule.matches(tag, attrs):
                 if opens:
-                    self.captures[i] = _Capture(tag)
+                    self.captures[i] = _Capture(len(self.open))
                 else:
                     self._finish(i, [])
-                continue
-            if rule.inside is not None and opens and tag == rule.inside.tag:
-                scope.append(rule.inside.matches(tag, attrs))
+            elif rule.inside is not None and opens and rule.inside.matches(tag, attrs):
+                self.open_scopes[i].append(len(self.open))
+        if opens:
+            self.open.append(tag)
 
     def handle_endtag(self, tag):
         self.in_text = False
-        for i, rule in enumerate(self.rules):
-            cap = self.captures[i]
-            if cap is not None:
-                if tag == cap.tag:
-                    cap.depth -= 1
-                    if cap.depth == 0:
-                        self.captures[i] = None
-                        self._finish(i, cap.pieces)
-                continue
-            if rule.inside is not None and tag == rule.inside.tag and self.open_scopes[i]:
+        if tag not in self.open:
+            return
+        at = len(self.open) - 1 - self.open[::-1].index(tag)
+        del self.open[at:]
+        for i, cap in enumerate(self.captures):
+            if cap is not None and cap.at >= at:
+                self.captures[i] = None
+                self._finish(i, cap.pieces)
+            while self.open_scopes[i] and self.open_scopes[i][-1] >= at:
                 self.open_scopes[i].pop()
 
     def handle_data(self, data):

@@ -87,6 +87,18 @@ def exact_mean(sum_cents, n) -> Column:
     return _col(sum_cents).cast("double") / (_col(n).cast("double") * F.lit(100.0))
 
 
+def mean_order(sum_cents, n) -> Column:
+    """A value that orders exact means: whole cents, then the rest divided by the count.
+
+    Different means can share the nearest double of :func:`exact_mean` when groups are very
+    large; these pairs differ as long as no group has more than 2**26 prices.
+    """
+    s, cnt = _col(sum_cents).cast("long"), _col(n).cast("long")
+    rest = F.pmod(s, cnt)
+    whole = F.call_function("div", s - rest, cnt)
+    return F.struct(whole.alias("cents"), (rest.cast("double") / cnt.cast("double")).alias("rest"))
+
+
 def half_even_cents(sum_cents, n) -> Column:
     """Exact mean ``sum_cents / n`` rounded to whole cents, halves to even, in euros.
 

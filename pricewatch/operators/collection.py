@@ -25,6 +25,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -205,10 +206,11 @@ def _page_reader(rules, keys):
     product_rule, seller_rule, price_rule = rules
     fixed_seller = seller_rule if isinstance(seller_rule, str) else None
     parse_rules = [product_rule, price_rule] + ([] if fixed_seller is not None else [seller_rule])
+    nothing = [None] * len(parse_rules)
 
     def read_pages(batches):
         for pdf in batches:
-            fields = [page_html.extract_fields(b, parse_rules) for b in pdf["body"]]
+            fields = [nothing if b is None else page_html.extract_fields(b, parse_rules) for b in pdf["body"]]
             out = {k: pdf[k] for k in keys}
             out["product"] = [f[0] for f in fields]
             out["seller"] = [fixed_seller] * len(fields) if fixed_seller is not None else [f[2] for f in fields]
@@ -222,7 +224,7 @@ def page_offers(pages: DataFrame, rules, keys=("run_date", "input_seq")) -> Data
     """Title, seller and price text per page, read by the HTML page reader.
 
     Only the ``keys`` columns and ``body`` cross into Python (Arrow batches);
-    the body is dropped right after.
+    the body is dropped right after. A null body gives null title and price.
     """
     keys = list(keys)
     schema = StructType(
@@ -297,12 +299,8 @@ def searched_catalog(reqs: DataFrame, responses: DataFrame, domain: str = SEARCH
     attempt is then chosen among narrow rows, and only its price joins the
     catalog requests.
     """
-    attempts = _attempts(responses, SEARCH_SITE)
-    priced = first_search_price(attempts.where(F.col("reason").isNull()), domain).select(*ATTEMPT_COLS, "reason",
-                                                                                          "price")
-    failed = attempts.where(F.col("reason").isNotNull()).select(*ATTEMPT_COLS, "reason",
-                                                                F.lit(None).cast("double").alias("price"))
-    latest = latest_attempt(priced.unionByName(failed)).where(F.col("reason").isNull())
+    priced = first_search_price(_attempts(responses, SEARCH_SITE), domain).select(*ATTEMPT_COLS, "reason", "price")
+    latest = latest_attempt(priced).where(F.col("reason").isNull())
     return (
         reqs.where(F.col("site") == SEARCH_SITE)
         .select("site", "input_seq", "request_key", "product", "own_price")
@@ -311,20 +309,20 @@ def searched_catalog(reqs: DataFrame, responses: DataFrame, domain: str = SEARCH
     )
 
 
-def shop_offers(reqs: DataFrame, responses: DataFrame, site: str, bold_seller: bool = False) -> DataFrame:
-    """Per run and listing URL of ``site`` with a usable page: title, seller, price text.
+def shown_pages(responses: DataFrame, site: str, bold_seller: bool = False) -> DataFrame:
+    """Per page of ``site`` and fetch date whose counting attempt is usable: title, seller, price text.
 
-    Pages are read by the page reader right after the scan, once per landed
-    page however many listing rows share its URL; only the extracted fields
-    are shuffled and joined to the requests.
+    Pages are read by the page reader right after the scan, once per landed page; only
+    the extracted fields are shuffled. Failed attempts pass through without a body.
     """
-    attempts = _attempts(responses, site)
-    fields = page_offers(attempts.where(F.col("reason").isNull()), shop_rules(site, bold_seller),
-                         keys=ATTEMPT_COLS + ["reason"])
-    failed = attempts.where(F.col("reason").isNotNull()).select(
-        *ATTEMPT_COLS, "reason", *[F.lit(None).cast("string").alias(c) for c in ("product", "seller", "price_text")]
-    )
-    latest = latest_attempt(fields.unionByName(failed)).where(F.col("reason").isNull())
+    attempts = _attempts(responses, site).withColumn("body", F.when(F.col("reason").isNull(), F.col("body")))
+    fields = page_offers(attempts, shop_rules(site, bold_seller), keys=ATTEMPT_COLS + ["reason"])
+    return latest_attempt(fields).where(F.col("reason").isNull())
+
+
+def shop_offers(reqs: DataFrame, responses: DataFrame, site: str, bold_seller: bool = False) -> DataFrame:
+    """Per run and listing URL of ``site`` with a usable page: title, seller, price text."""
+    latest = shown_pages(responses, site, bold_seller)
     return (
         reqs.where(F.col("site") == site)
         .select("site", "input_seq", "request_key")
@@ -386,6 +384,35 @@ def collect_offers(catalog: DataFrame, urls: DataFrame, responses: DataFrame, ow
     return number_offers(run_offers(requests(catalog, urls), responses, own))
 
 
+def stale_listings(urls: DataFrame, visits: DataFrame, least_runs: int = 3) -> DataFrame:
+    """Listing URLs whose latest ``least_runs`` or more pages all yield no price.
+
+    ``visits`` has the columns of responses, with ``visit_id`` as the row id. A page yields
+    no price without a title or when its price is missing, empty or sold out. Runs whose
+    counting visit shows no page neither count nor end a streak. Gives the streak's length
+    and first date, and the latest date with a price (null if there never was one).
+    """
+    responses = visits.withColumnRenamed("visit_id", "response_id")
+    pages = shown_pages(responses, SHOP_SITES[0]).unionByName(shown_pages(responses, SHOP_SITES[1]))
+    yields = (F.col("product") != "N/A") & ~F.col("price_text").isin("Sold Out", "")
+    last_price = F.max(F.when(yields, F.col("fetch_date"))).over(W.partitionBy(*RESPONSE_KEY))
+    streaks = (
+        pages.withColumn("last_price_date", last_price)
+        .where(F.col("last_price_date").isNull() | (F.col("fetch_date") > F.col("last_price_date")))
+        .groupBy(*RESPONSE_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("n_runs"),
+            F.min("fetch_date").alias("stale_since"),
+            F.max("last_price_date").alias("last_price_date"),
+        )
+        .where(F.col("n_runs") >= least_runs)
+        .withColumnRenamed("request_key", "url")
+    )
+    return streaks.join(listing_url_list(urls), ["site", "url"], "left_semi").select(
+        "site", "url", "n_runs", "stale_since", "last_price_date"
+    )
+
+
 def collection_health(responses: DataFrame) -> DataFrame:
     """Per run date and site: attempts, keys, usable, transport and HTTP failures, retries.
 

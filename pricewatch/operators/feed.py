@@ -66,9 +66,14 @@ def distinct_sellers(feed: DataFrame, own: str = OWN_SELLER) -> DataFrame:
 
 
 def distinct_dates(feed: DataFrame) -> DataFrame:
-    """Per observation date: stored rows, distinct products and distinct sellers."""
-    return feed.groupBy("obs_date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    """Per observation date: stored rows, distinct products and distinct sellers.
+
+    Rows are first counted per date, product and seller: counting two distinct values
+    copies its input for each of them.
+    """
+    counted = feed.groupBy("obs_date", "product", "seller").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("obs_date").agg(
+        F.sum("n").alias("n_rows"),
         F.count_distinct("product").alias("n_products"),
         F.count_distinct("seller").alias("n_sellers"),
     )
@@ -98,20 +103,6 @@ def profile_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def with_day_index(df: DataFrame, date_col: str = "obs_date", out: str = "day_index") -> DataFrame:
-    """Days since the earliest ``date_col`` of the whole table.
-
-    The minimum is a one-row aggregate broadcast to every task, so no window
-    over the whole table runs in a single partition.
-    """
-    first = df.agg(F.min(date_col).alias("_first_date"))
-    return (
-        df.crossJoin(F.broadcast(first))
-        .withColumn(out, F.datediff(F.col(date_col), F.col("_first_date")))
-        .drop("_first_date")
-    )
-
-
 def offer_day_index(feed: DataFrame) -> DataFrame:
     """Per observation, the days since the feed's first observation date."""
     first = feed.agg(F.min("obs_date").alias("_first_date"))

@@ -13,7 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER
-from pricewatch.functions import exact_mean, half_even_cents
+from pricewatch.functions import half_even_cents, mean_order
 from pricewatch.operators.feed import is_own
 
 
@@ -106,7 +106,7 @@ def position_from_totals(per_seller: DataFrame, own: str = OWN_SELLER) -> DataFr
     strictly below ours.
     """
     mine = is_own(own)
-    totals = per_seller.withColumn("mean", exact_mean("s", "n")).withColumn("mine", mine)
+    totals = per_seller.withColumn("mean", mean_order("s", "n")).withColumn("mine", mine)
     day = W.partitionBy("obs_date")
     with_own = totals.withColumn("own_mean", F.max(F.when(F.col("mine"), F.col("mean"))).over(day))
     below = F.col("seller").isNotNull() & (F.col("mean") < F.col("own_mean"))

@@ -59,12 +59,17 @@ def number_run_offers(raw: DataFrame) -> DataFrame:
 
     Order: ``source_order``, ``input_seq``, ``row_order``, then ``offer_id``.
     """
-    d = raw.select("offer_id", "run_date", "source_order", "input_seq", "row_order").distinct()
+    # One shuffle by run and bucket serves removing copies, numbering and counting.
+    d = (
+        raw.select("offer_id", "run_date", "source_order", "input_seq", "row_order", seq_bucket().alias("cut"))
+        .repartition("run_date", "cut")
+        .distinct()
+    )
     numbered = number_rows(
         d,
         ["run_date"],
         ["source_order", "input_seq", "row_order", "offer_id"],
-        seq_bucket(),
+        F.col("cut"),
         "run_seq",
     )
     return numbered.select("run_date", "offer_id", "run_seq")

@@ -2,8 +2,9 @@
 
 Ranks are competition ranks: 1 plus the number of sellers in the group with a
 strictly lower exact mean, so ties share the lowest rank and leave a gap. Means
-come from exact cent sums (see :func:`pricewatch.functions.exact_mean`), so a
-rank never depends on how rows were split across partitions.
+come from exact cent sums and are ordered exactly (see
+:func:`pricewatch.functions.mean_order`), so a rank never depends on how rows were
+split across partitions.
 
 Plan shape: a partial aggregate per ``(keys, seller)``; the rank window
 partitions on the group keys (one row per seller, so a hot product spreads over
@@ -17,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER
-from pricewatch.functions import exact_mean
+from pricewatch.functions import exact_mean, mean_order
 
 PRODUCT_DAY = ("product", "obs_date")
 DAY = ("obs_date",)
@@ -35,20 +36,19 @@ def seller_means(offers: DataFrame, keys=PRODUCT_DAY) -> DataFrame:
 def rank_sellers(means: DataFrame, keys=PRODUCT_DAY) -> DataFrame:
     """Add ``price_rank`` (cheapest first) and ``n_sellers`` within each group."""
     group = W.partitionBy(*keys)
-    return means.withColumn("price_rank", F.rank().over(group.orderBy("mean_price")).cast("int")).withColumn(
+    return means.withColumn("price_rank", F.rank().over(group.orderBy(mean_order("sum_cents", "n_offers"))).cast("int")).withColumn(
         "n_sellers", F.count(F.lit(1)).over(group)
     )
 
 
 def product_ranks(offers: DataFrame) -> DataFrame:
-    """Seller ranks per product and day, laid out for per-product steps.
+    """Seller ranks per product and day.
 
-    The means (already reduced by a map-side partial aggregate) are
-    hash-partitioned by product once; the rank window per (product, day) and
-    any later per-product window or aggregate reuse that layout instead of
-    shuffling again. A product's rows here are bounded by its days x sellers.
+    The rank window spreads a product over its days, so a product with a large part of
+    all offers does not end in one task. Later per-product steps move only the rows of
+    the seller they watch.
     """
-    return rank_sellers(seller_means(offers).repartition("product"))
+    return rank_sellers(seller_means(offers))
 
 
 def own_ranks(ranked: DataFrame, own: str = OWN_SELLER) -> DataFrame:
@@ -164,8 +164,7 @@ def undercut_rate(means: DataFrame, own: str = OWN_SELLER) -> DataFrame:
 
     Compares exact means by cross-multiplying cent sums and counts, within
     each (product, day) where both the competitor and we have offers. Our sums
-    reach the competitor rows through a window over (product, day), which the
-    product clustering of :func:`product_ranks` already satisfies, so no join
+    reach the competitor rows through a window over (product, day), so no join
     is needed; the monthly counts are a partial aggregate.
     """
     group = W.partitionBy("product", "obs_date")

@@ -62,7 +62,6 @@ def apply_markdown(offers: DataFrame, own: str = OWN_SELLER, factor: float = 0.8
     ).drop("_last")
 
 
-def latest_run(raw: DataFrame, typed: DataFrame) -> DataFrame:
-    """Rows of ``typed`` from the latest ``run_date`` of ``raw``."""
-    last = raw.agg(F.max("run_date").alias("_last_run"))
-    return typed.crossJoin(F.broadcast(last)).where(F.col("run_date") == F.col("_last_run")).drop("_last_run")
+def latest_run(raw: DataFrame) -> DataFrame:
+    """Rows of the latest ``run_date``; the date is a subquery, so the scan can filter by it."""
+    return raw.where(F.col("run_date") == raw.agg(F.max("run_date")).scalar())

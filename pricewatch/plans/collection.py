@@ -110,3 +110,6 @@ def collection_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return col_ops.collection_health(_responses(spark, tables_dir))
 
 
+def stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing URLs whose pages stopped yielding a price for three or more runs, to be replaced."""
+    return col_ops.stale_listings(_urls(spark, tables_dir), read_table(spark, tables_dir, "page_visits"))

@@ -58,9 +58,15 @@ def price_position(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER)
 
 
 def preview_recent_position(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
-    """The price position of the five latest days."""
-    # One row per day, so the five latest days are a top-5 by date.
-    return reports.preview(price_position(spark, tables_dir, own), ("obs_date",), 5, tail=True)
+    """The price position of the five latest days we offer.
+
+    Those days are found first, so that only their offers are compared.
+    """
+    feed = _feed(spark, tables_dir)
+    our_days = feed.where(F.col("price").isNotNull() & feed_ops.is_own(own)).select("obs_date").distinct()
+    start = our_days.orderBy(F.desc("obs_date")).limit(5).agg(F.min("obs_date")).scalar()
+    recent = feed_ops.priced_offers(feed.where(F.col("obs_date") >= start))
+    return reports.preview(market.price_position(recent, own), ("obs_date",), 5, tail=True)
 
 
 def report_series(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
@@ -161,7 +167,7 @@ def price_gap_to_cheapest(spark: SparkSession, tables_dir: str, own: str = OWN_S
 def competitor_undercut_rate(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
     """Per competitor and month: on how many product-days it was cheaper, equal or dearer than us."""
     offers = _offers(spark, tables_dir, require_seller=True)
-    return ranking.undercut_rate(ranking.seller_means(offers).repartition("product"), own)
+    return ranking.undercut_rate(ranking.seller_means(offers), own)
 
 
 # --- feed profiles -----------------------------------------------------------

@@ -65,16 +65,20 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     stored = read_runs(spark, out["stored_offers"]).select(*raw.columns)
 
     # 3. clean: typed offers and the quarantine of rows that fail
-    write_table(normalize.normalize_offers(stored), out["typed_offers"], partition_by=["run_date"])
+    typed = normalize.normalize_offers(stored)
+    typed_schema = typed.schema
+    write_table(typed, out["typed_offers"], partition_by=["run_date"])
     write_table(normalize.rejected_offers(stored), out["rejected_offers"], partition_by=["run_date"])
 
-    # 4. compare with the market and rank, over the daily price feed
+    # 4. compare with the market and rank, over the daily price feed and the collected offers
     feed = read_table(spark, tables_dir, "price_history")
-    position = market.price_position(priced_offers(feed), own)
+    typed = spark.read.schema(typed_schema).parquet(out["typed_offers"])
+    position = market.price_position(priced_offers(feed).unionByName(normalize.offers_in_cents(typed)), own)
     write_table(position, out["price_position"])
     write_table(market.report_series(spark.read.parquet(out["price_position"])), out["report_series"],
                 partition_by=["chart"])
-    ranked = ranking.product_ranks(priced_offers(feed, require_seller=True))
+    ranked = ranking.product_ranks(
+        priced_offers(feed, require_seller=True).unionByName(normalize.offers_in_cents(typed, require_keys=True)))
     write_table(ranking.own_ranks(ranked, own).select(
         "product", "obs_date", F.col("price_rank").alias("our_rank"), "n_sellers"), out["our_ranks"],
         partition_by=["obs_date"])

@@ -103,8 +103,7 @@ def apply_markdown(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER,
 
 def markdown_scenario(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
     """Rank changes after spreading the latest run over 21 days, drifting and marking down."""
-    raw = _raw(spark, tables_dir)
-    snapshot = scenarios.latest_run(raw, normalize.normalize_offers(raw))
+    snapshot = normalize.normalize_offers(scenarios.latest_run(_raw(spark, tables_dir)))
     expanded = scenarios.expand_calendar(snapshot.select("offer_id", "product", "seller", "price"))
     drifted = scenarios.price_drift(expanded, 0.002, first_date=scenarios.CAL_START)
     cut = scenarios.apply_markdown(drifted, own, 0.85, last_date=scenarios.CAL_END)

@@ -48,6 +48,17 @@ RESPONSES = _struct(
     ("error", StringType()),
 )
 
+PAGE_VISITS = _struct(
+    ("visit_id", LongType()),
+    ("site", StringType()),
+    ("request_key", StringType()),
+    ("fetch_date", DateType()),
+    ("fetched_at", TimestampNTZType()),
+    ("status", IntegerType()),
+    ("body", StringType()),
+    ("error", StringType()),
+)
+
 RAW_OFFERS = _struct(
     ("offer_id", LongType()),
     ("run_date", DateType()),
@@ -80,6 +91,7 @@ TABLES = {
     "catalog": CATALOG,
     "listing_urls": LISTING_URLS,
     "responses": RESPONSES,
+    "page_visits": PAGE_VISITS,
     "raw_offers": RAW_OFFERS,
     "price_history": PRICE_HISTORY,
     "alert_profiles": ALERT_PROFILES,
@@ -89,6 +101,7 @@ __all__ = [
     "ALERT_PROFILES",
     "CATALOG",
     "LISTING_URLS",
+    "PAGE_VISITS",
     "PRICE_DECIMAL",
     "PRICE_HISTORY",
     "RAW_OFFERS",

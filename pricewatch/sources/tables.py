@@ -36,8 +36,8 @@ def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def _csv_reader(spark: SparkSession, schema: StructType):
-    # The schema must follow the file's column order; enforceSchema=false makes a
-    # header that differs an error instead of a silent mix-up.
+    # The schema must follow the file's column order: callers build it from the header.
+    # enforceSchema=false makes another file with a differing header an error.
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -53,7 +53,8 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """Load the product catalog from CSV or Parquet, selecting columns by name.
 
     Extra columns in the file are ignored; the result carries
-    ``input_seq, product, listing_url, own_price, brand``.
+    ``input_seq, product, listing_url, own_price, brand``. Rows of a CSV file without
+    ``input_seq`` are numbered in file order.
     """
     cols = [f.name for f in schemas.CATALOG.fields]
     if fmt == "parquet":
@@ -61,6 +62,7 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
         df = _csv_reader(spark, StructType(_header_schema(header, schemas.CATALOG))).csv(path)
+        df = _with_row_id(df)
         return df.select(*[_col_or_null(df, f) for f in schemas.CATALOG.fields])
     raise ValueError(f"unsupported catalog format: {fmt}")
 
@@ -71,6 +73,17 @@ def _header_schema(header: list[str], declared: StructType) -> list[StructField]
     return [by_name.get(h, StructField(h, StringType(), True)) for h in header]
 
 
+def _with_row_id(df: DataFrame) -> DataFrame:
+    """Give rows of a hand-kept list an ``input_seq`` from 1 in file order, unless they have one.
+
+    Such lists are read with ``multiLine``, which never splits a file, so the same file
+    always gets the same numbers. Over several files they are unique, with gaps.
+    """
+    if "input_seq" in df.columns:
+        return df
+    return df.withColumn("input_seq", F.monotonically_increasing_id() + 1)
+
+
 def _col_or_null(df: DataFrame, field: StructField):
     if field.name in df.columns:
         return F.col(field.name).cast(field.dataType).alias(field.name)
@@ -81,8 +94,7 @@ def read_url_list(spark: SparkSession, path: str, url_col: str, site: str) -> Da
     """Load one shop's listing URLs from a headed CSV.
 
     The URL column is chosen by header name; every row is kept, repeated URLs
-    included. ``input_seq`` is taken from an ``input_seq`` column when the file
-    has one, so rows keep a stable identity.
+    included. ``input_seq`` is the file's own, or else the row's place in the file.
     """
     header = spark.read.option("header", True).csv(path).columns
     if url_col not in header:
@@ -92,8 +104,7 @@ def read_url_list(spark: SparkSession, path: str, url_col: str, site: str) -> Da
         for h in header
     ]
     df = _csv_reader(spark, StructType(fields)).csv(path)
-    seq = F.col("input_seq") if "input_seq" in header else F.lit(None).cast("bigint")
-    return df.select(seq.alias("input_seq"), F.lit(site).alias("site"), F.col(url_col).alias("url"))
+    return _with_row_id(df).select("input_seq", F.lit(site).alias("site"), F.col(url_col).alias("url"))
 
 
 def write_csv_offers(df: DataFrame, path: str) -> None:

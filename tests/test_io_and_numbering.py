@@ -97,3 +97,17 @@ def test_csv_extract_binds_reordered_columns_by_name(spark, scratch):
         for i, f in enumerate(schemas.RAW_OFFERS.fields)])
     write_csv_offers(df.select(*reversed(names)), f"{scratch}/reordered")
     assert read_csv_offers(spark, f"{scratch}/reordered").collect() == df.select(*names).collect()
+
+
+def test_lists_without_row_ids_are_numbered_in_file_order(spark, scratch):
+    from pricewatch.sources import read_catalog, read_url_list
+
+    with open(f"{scratch}/urls.csv", "w") as f:
+        f.write("link\nhttps://a.example/1\nhttps://a.example/2\nhttps://a.example/1\n")
+    urls = read_url_list(spark, f"{scratch}/urls.csv", "link", "shop_a")
+    assert [tuple(r) for r in urls.collect()] == [
+        (1, "shop_a", "https://a.example/1"), (2, "shop_a", "https://a.example/2"), (3, "shop_a", "https://a.example/1")]
+    with open(f"{scratch}/catalog.csv", "w") as f:
+        f.write("own_price,product\n12.5,Kettle\n,Toaster\n")
+    rows = read_catalog(spark, f"{scratch}/catalog.csv", "csv").collect()
+    assert [(r.input_seq, r.product, r.own_price) for r in rows] == [(1, "Kettle", 12.5), (2, "Toaster", None)]

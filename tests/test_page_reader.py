@@ -67,3 +67,9 @@ def test_a_text_run_is_one_piece_even_when_split_by_the_parser():
     rule = [FieldRule("span", elem_id="t")]
     assert extract_fields('<span id="t"> a < b </span>', rule) == ["a < b"]
     assert extract_fields('<span id="t"> a <!-- c --> b <i> c </i></span>', rule) == ["abc"]
+
+
+def test_an_end_tag_closes_what_was_opened_inside_its_element():
+    rule = [FieldRule("span", elem_id="t")]
+    assert extract_fields('<div><span id="t">Title</div><p>other</p>', rule) == ["Title"]
+    assert extract_fields('<span id="t">a</b><i>b</span>c', rule) == ["ab"]

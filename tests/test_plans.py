@@ -78,3 +78,28 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, name, pushed, abse
     filters = " ".join(re.search(r"PushedFilters: \[(.*)\]", s).group(1) for s in scans if "PushedFilters" in s)
     for f in pushed:
         assert f in filters, f"{name}: {f} not pushed"
+
+
+def test_collection_scans_responses_once_a_site(spark, small_dir):
+    # Only a static plan shows which shuffles are used twice.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = formatted_plan(job("collect_offers")(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Scan parquet") and "responses.parquet" in b]
+    assert 0 < len(scans) <= 3
+
+
+@pytest.mark.parametrize("name", ["rank_product_sellers", "product_daily_position", "competitor_undercut_rate"])
+def test_sellers_are_spread_by_product_and_day(spark, small_dir, name):
+    plan = formatted_plan(job(name)(spark, small_dir))
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and not [k for k in keys if re.fullmatch(r"product#\d+", k)]
+
+
+def test_scenario_reads_the_latest_run_only(spark, small_dir):
+    plan = formatted_plan(job("markdown_scenario")(spark, small_dir))
+    parsing = next(b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Filter") and "price_text" in b)
+    assert re.search(r"run_date#\d+ = Subquery", parsing)
+    assert parsing.index("Subquery") < parsing.index("price_text", parsing.index("Condition"))

@@ -139,3 +139,14 @@ def test_what_if_chain(spark):
     assert [tuple(r) for r in ranking.latest_rank_changes(ranks).collect()] == [
         ("X", dt.date(2026, 1, 25), 2, dt.date(2026, 1, 26), 1)
     ]
+
+
+def test_means_that_share_a_double_rank_apart(spark):
+    means = spark.createDataFrame(
+        [("p", 1, "a", 42721660525, 9472652), ("p", 1, "b", 42721665035, 9472653), ("p", 1, "c", 2 * 42721660525, 2 * 9472652)],
+        "product string, obs_date int, seller string, sum_cents long, n_offers long",
+    )
+    ranks = {r.seller: r.price_rank for r in ranking.rank_sellers(means).collect()}
+    # b's mean is larger or smaller by less than a double can show; a and c are equal.
+    b_first = 42721665035 * 9472652 < 42721660525 * 9472653
+    assert ranks == ({"b": 1, "a": 2, "c": 2} if b_first else {"a": 1, "c": 1, "b": 3})
