@@ -4,7 +4,9 @@ Of all word positions only minimisers are kept: the one in each window whose nex
 twelve words have the least hash. Equal passages keep equal positions, about one in
 twenty words. Positions whose twelve words occur once are dropped. The suffixes at the
 others are sorted across the cluster, neighbours are compared, and each match is
-extended to the right and to the left.
+extended to the right and to the left. Where the twelve words stand in more contexts
+than neighbours cover, as in a licence line, partners may sort far apart. There the
+fifty-word windows around the position are compared by hash, all with all.
 
 The sort key ends with the document's id, so suffixes that are equal in a third of all
 documents spread over many partitions. The outermost suffixes of each partition are
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
-from pricewatch.llm.word_hashes import WordHashes, window_hashes
+from pricewatch.llm.word_hashes import BASE, WordHashes, window_hashes
 from pricewatch.sources.workdir import new_work_dir
 
 PASSAGE = 50
@@ -28,6 +30,7 @@ SEED = 12
 WINDOW = PASSAGE - SEED + 1  # seeds in a passage of the least length, so it holds a minimiser
 BEFORE = WINDOW - 1
 NEIGHBOURS = 4
+POWERS = np.cumprod(np.full(PASSAGE, BASE))
 
 
 def minimisers(seeds: np.ndarray) -> np.ndarray:
@@ -56,11 +59,32 @@ def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
-def neighbour_matches(doc: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_keys(after: np.ndarray, before: np.ndarray, left: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the fifty words that begin ``left`` words before each position, and whether all lie in the text."""
+    words = np.concatenate([before[:, :left], after[:, :PASSAGE - left]], axis=1)
+    return words.astype(np.uint64) @ POWERS, (words != 0).all(axis=1)
+
+
+def window_matches(low: np.ndarray, high: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words to the left and right of each run that lie in windows which another document holds, too."""
+    left, right = np.zeros(len(low), int), np.zeros(len(low), int)
+    for words in range(WINDOW):
+        keys, whole = window_keys(after, before, words)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        shared = np.minimum.reduceat(low[order], first) < np.maximum.reduceat(high[order], first)
+        found = np.empty(len(low), bool)
+        found[order] = np.repeat(shared, np.diff(np.append(first, len(low))))
+        found &= whole
+        left[found], right[found] = words, np.maximum(right[found], PASSAGE - words)
+    return left, right
+
+
+def run_matches(doc: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For sorted suffixes, the words matched to the left and right, and the number of each row's run.
 
     A run holds equal contexts. Its rows match in full if it has two documents; otherwise
-    they get the longest match with a neighbouring run that holds another document.
+    they get all that passages shared with runs of other documents cover.
     """
     both = np.concatenate([after, before], axis=1)
     run = np.concatenate([[0], np.cumsum((both[1:] != both[:-1]).any(axis=1))])
@@ -72,10 +96,16 @@ def neighbour_matches(doc: np.ndarray, after: np.ndarray, before: np.ndarray) ->
     left[~alone], right[~alone] = common(before, before)[~alone], common(after, after)[~alone]
     for step in range(1, min(NEIGHBOURS, len(first) - 1) + 1):
         other = ~(alone[step:] & alone[:-step] & (low[step:] == low[:-step]))
-        to_left, to_right = common(before[step:], before[:-step]) * other, common(after[step:], after[:-step]) * other
+        to_left, to_right = common(before[step:], before[:-step]), common(after[step:], after[:-step])
+        passage = other & (to_left + to_right >= PASSAGE)
         for part in (slice(step, None), slice(None, -step)):
-            better = (to_left + to_right > left[part] + right[part]) & alone[part]
-            left[part], right[part] = np.where(better, to_left, left[part]), np.where(better, to_right, right[part])
+            left[part] = np.maximum(left[part], to_left * passage)
+            right[part] = np.maximum(right[part], to_right * passage)
+    seed = np.concatenate([[0], np.cumsum((after[1:, :SEED] != after[:-1, :SEED]).any(axis=1))])
+    crowded = np.flatnonzero(np.bincount(seed)[seed] > NEIGHBOURS + 1)
+    if len(crowded):
+        to_left, to_right = window_matches(low[crowded], high[crowded], after[crowded], before[crowded])
+        left[crowded], right[crowded] = np.maximum(left[crowded], to_left), np.maximum(right[crowded], to_right)
     return left[run], right[run], run
 
 
@@ -87,7 +117,7 @@ def matched_rows(rows: Iterator[tuple], outermost: bool) -> Iterator[tuple]:
     doc, at = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     after = np.frombuffer(b"".join(r[2] for r in rows), ">u4").reshape(len(rows), PASSAGE)
     before = np.frombuffer(b"".join(r[3] for r in rows), ">u4").reshape(len(rows), BEFORE)
-    left, right, run = neighbour_matches(doc, after, before)
+    left, right, run = run_matches(doc, after, before)
     for i in np.flatnonzero(left + right >= PASSAGE).tolist():
         yield int(doc[i]), int(at[i] - left[i]), int(at[i] + right[i]), None, None, None
     if outermost:

@@ -78,19 +78,43 @@ def test_contamination(spark, odd_docs, no_docs):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark, odd_docs, odd_texts, no_docs):
-    shared = [prose(70 + i, 50 + 12 * i) for i in range(4)]
-    rows = odd_texts + [(100 + i, f"{prose(200 + i, 40 + i)} {shared[i % 4]} {prose(300 + i, 90)}") for i in range(20)]
+def repeated_words(rows):
+    """The document and place of every word in a run of fifty that another document holds, too."""
     seen = {}
     for i, text in rows:
         w = words(text)
         for at in range(len(w) - 49):
             seen.setdefault(tuple(w[at:at + 50]), set()).add(i)
-    want = set()
+    found = set()
     for i, text in rows:
         w = words(text)
-        want |= {(i, at + k) for at in range(len(w) - 49) if len(seen[tuple(w[at:at + 50])]) > 1 for k in range(50)}
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {(r.doc_id, at) for r in repeated_passages(docs).collect() for at in range(r.start_word, r.end_word)} == want
+        found |= {(i, at + k) for at in range(len(w) - 49) if len(seen[tuple(w[at:at + 50])]) > 1 for k in range(50)}
+    return found
+
+
+def found_words(spark, rows):
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return {(r.doc_id, at) for r in found for at in range(r.start_word, r.end_word)}
+
+
+def test_repeated_passages_equal_brute_force(spark, odd_docs, odd_texts, no_docs):
+    shared = [prose(70 + i, 50 + 12 * i) for i in range(4)]
+    rows = odd_texts + [(100 + i, f"{prose(200 + i, 40 + i)} {shared[i % 4]} {prose(300 + i, 90)}") for i in range(20)]
+    assert found_words(spark, rows) == repeated_words(rows)
     assert sorted(r.doc_id for r in repeated_passages(odd_docs).collect()) == [1, 2, 3, 9]
     assert repeated_passages(no_docs).count() == 0
+
+
+def test_passages_around_a_line_that_all_documents_hold(spark):
+    draw = random.Random(4)
+
+    def text(n):
+        return " ".join(f"v{draw.randrange(10 ** 6)}" for _ in range(n))
+
+    line, rows = text(30), []
+    for pair in range(150):  # each pair shares 25 words before the line or after it, or some on both sides
+        before, after = text((25, 0, 12)[pair % 3]), text((0, 25, 13)[pair % 3])
+        rows += [(2 * pair + k, f"{text(60)} {before} {line} {after} {text(60)}") for k in range(2)]
+    passage = text(55)
+    rows += [(1000, " ".join(f"{passage} {text(9)}" for _ in range(40))), (1001, f"{text(60)} {passage} {text(60)}")]
+    assert found_words(spark, rows) == repeated_words(rows)
