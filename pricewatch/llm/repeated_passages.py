@@ -9,8 +9,10 @@ than neighbours cover, as in a licence line, partners may sort far apart. There
 fifty-word windows around the position are compared by hash, all with all.
 
 The sort key ends with the document's id, so suffixes that are equal in a third of all
-documents spread over many partitions. The outermost suffixes of each partition are
-compared with those of the next in a small last step.
+documents spread over many partitions. For the first and last twelve words of each
+partition, which others may hold too, windows that could still extend a match are
+grouped by hash across the cluster. Windows that need no more partners are handed over
+once per partition, with the least and greatest id of their documents.
 """
 
 from __future__ import annotations
@@ -109,24 +111,38 @@ def run_matches(doc: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple
     return left[run], right[run], run
 
 
-def matched_rows(rows: Iterator[tuple], outermost: bool) -> Iterator[tuple]:
-    """``doc_id, start, stop`` of each match; with ``outermost``, also the first and last suffixes themselves."""
+def matched_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """``doc_id, start, stop`` of each match, then the windows that other partitions may hold too.
+
+    Those have ``window, left, high`` and, if a partner would extend the match at a
+    position, that position ``at``. Without it, ``doc_id`` and ``high`` are the least and
+    greatest id of the documents here that hold the window.
+    """
     rows = list(rows)
     if not rows:
         return
     doc, at = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     after = np.frombuffer(b"".join(r[2] for r in rows), ">u4").reshape(len(rows), PASSAGE)
     before = np.frombuffer(b"".join(r[3] for r in rows), ">u4").reshape(len(rows), BEFORE)
+    del rows
     left, right, run = run_matches(doc, after, before)
     for i in np.flatnonzero(left + right >= PASSAGE).tolist():
-        yield int(doc[i]), int(at[i] - left[i]), int(at[i] + right[i]), None, None, None
-    if outermost:
-        edge = np.flatnonzero((run < NEIGHBOURS) | (run > run[-1] - NEIGHBOURS))
-        # Rows matched in full need no more partners, but two of them may be partners for others.
-        full = left[edge] + right[edge] == BEFORE + PASSAGE
-        keep = ~full | np.isin(np.arange(len(edge)), np.unique(run[edge], return_index=True)[1])
-        for i in edge[keep].tolist():
-            yield rows[i][0], None, None, rows[i][1], rows[i][2], rows[i][3]
+        yield int(doc[i]), int(at[i] - left[i]), int(at[i] + right[i]), None, None, None, None
+    outer = (after[:, :SEED] == after[0, :SEED]).all(axis=1) | (after[:, :SEED] == after[-1, :SEED]).all(axis=1)
+    doc, at, after, before, left, right = (x[outer] for x in (doc, at, after, before, left, right))
+    for words in range(WINDOW):
+        keys, whole = window_keys(after, before, words)
+        keys = keys.view(np.int64)
+        wanting = whole & ((words > left) | (PASSAGE - words > right))
+        for i in np.flatnonzero(wanting).tolist():
+            yield int(doc[i]), None, None, int(at[i]), words, int(keys[i]), int(doc[i])
+        held = np.flatnonzero(whole & ~wanting)
+        if len(held):
+            held = held[np.argsort(keys[held])]
+            first = np.flatnonzero(np.concatenate([[True], np.diff(keys[held]) != 0]))
+            low, high = np.minimum.reduceat(doc[held], first), np.maximum.reduceat(doc[held], first)
+            for a, key, b in zip(low.tolist(), keys[held[first]].tolist(), high.tolist()):
+                yield a, None, None, None, words, key, b
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,12 +184,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .write.parquet(f"{folder}/suffixes")
     order = ["after", "before", "doc_id", "at"]
     ranged = spark.read.parquet(f"{folder}/suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
-    found = "doc_id long, start int, stop int, at int, after binary, before binary"
-    map_rows(ranged, lambda rows: matched_rows(rows, True), found).write.parquet(f"{folder}/matches")
+    found = "doc_id long, start int, stop int, at int, left int, window long, high long"
+    map_rows(ranged, matched_rows, found).write.parquet(f"{folder}/matches")
     matches = spark.read.parquet(f"{folder}/matches")
-    edges = matches.where("at is not null").select("doc_id", "at", "after", "before")  # a few rows per partition
-    late = map_rows(edges.coalesce(1).sortWithinPartitions(*order), lambda rows: matched_rows(rows, False), found)
-    spans = matches.where("start is not null").union(late).groupBy("doc_id").agg(
+    windows = matches.where("window is not null").select("doc_id", "at", "left", "window", "high")
+    windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("high").alias("high")).where("low < high") \
+        .select("window").write.parquet(f"{folder}/shared-windows")
+    late = windows.where("at is not null").join(spark.read.parquet(f"{folder}/shared-windows"), "window").select(
+        "doc_id", (F.col("at") - F.col("left")).alias("start"), (F.col("at") - F.col("left") + PASSAGE).alias("stop"))
+    spans = matches.where("start is not null").select("doc_id", "start", "stop").union(late).groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     joined = F.aggregate(
         "spans", F.expr("cast(array() as array<struct<start: int, stop: int>>)"),

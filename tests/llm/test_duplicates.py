@@ -2,11 +2,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+
 from pricewatch.llm import near_duplicates
 from pricewatch.llm.components import connected_components
 from pricewatch.llm.decontamination import contaminated_documents, greedy_tiles
 from pricewatch.llm.near_duplicates import near_duplicate_classes
-from pricewatch.llm.repeated_passages import repeated_passages
+from pricewatch.llm.repeated_passages import contexts, matched_rows, repeated_passages
+from pricewatch.llm.word_hashes import WordHashes
 from tests.llm.conftest import prose
 
 
@@ -118,3 +121,15 @@ def test_passages_around_a_line_that_all_documents_hold(spark):
     passage = text(55)
     rows += [(1000, " ".join(f"{passage} {text(9)}" for _ in range(40))), (1001, f"{text(60)} {passage} {text(60)}")]
     assert found_words(spark, rows) == repeated_words(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # partners lie in several partitions
+    try:
+        assert found_words(spark, rows) == repeated_words(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_copies_hand_over_few_rows():
+    after, before = contexts(WordHashes()(prose(5, 80)), np.array([3]))  # near the start of the text
+    found = list(matched_rows((i, 3, bytes(after[0]), bytes(before[0])) for i in range(2000)))
+    assert sum(r[1] is not None for r in found) == 2000
+    assert sum(r[1] is None for r in found) < 50
