@@ -5,7 +5,7 @@ texts are neighbours, and still a text that fills a third of the corpus can be c
 anywhere. Splitters are found by counting the exact bytes below candidate keys:
 each round divides the intervals that hold an unsettled splitter into 256 bins and
 adds up their bytes, until the boundary next to each target is close enough. Only
-those sums reach the driver. Then the rows are exchanged once.
+those sums reach the driver. Then the whole rows are exchanged once, sorted and written.
 """
 
 from __future__ import annotations
@@ -82,38 +82,51 @@ def part_of(key: Column, splitters: list[int]) -> Column:
     return within(0, len(splitters))
 
 
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, parts: int = PARTS, tolerance: float = TOLERANCE,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Write the rows of ``docs`` to a folder ``shard=N`` for each shard under ``path``, and return them as written.
+
+    Columns: ``document``, the whole row; ``part``, of which a shard has ``parts``, each a
+    file in key order; ``place``, the row's number in its part; and ``shard``.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    size, key = (F.octet_length(text) + 8).cast("long"), sort_key(text, F.col(id_col))
+    keys = new_work_dir(docs.sparkSession, "shard-keys")
+    docs.select(size.alias("size"), key.alias("key")).write.parquet(keys)
+    splitters = find_splitters(docs.sparkSession.read.parquet(keys), shards * parts, tolerance)
+    rows = (
+        docs.select(F.struct("*").alias("document"), key.alias("key"), F.col(id_col).alias("id"))
+        .withColumn("part", part_of(F.col("key"), splitters))
+        .withColumn("shard", F.floor(F.col("part") / parts).cast("int"))
+        .repartitionById(shards * parts, "part")
+        .sortWithinPartitions("shard", "key", "id")
+        # The lower 33 bits count the rows of a partition, which holds one part.
+        .select("document", "part", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("place"), "shard")
+    )
+    rows.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, parts: int = PARTS, tolerance: float = TOLERANCE,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, size, text_crc32, law, shard, slot, grown_shard``.
+    """Write shards and return one row per written row: ``doc_id, size, text_crc32, law, shard, slot, grown_shard``.
 
     ``size`` is the text's UTF-8 bytes (null: none) plus 8 for the id. Shards hold nearly
     equal bytes. ``slot`` numbers a shard's rows from 0 without gaps, in key order. Each
     shard is sorted in ``parts`` parts, so raise ``parts`` with the data. ``grown_shard``
     is null, since places depend on the other rows. Null ids and repeated rows have
-    places of their own; other columns are ignored; an empty table gives an empty result.
+    places of their own; other columns are stored with the row; an empty table gives an
+    empty result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(
-        F.col(id_col).alias("doc_id"),
-        (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        sort_key(text, F.col(id_col)).alias("key"),
-    )
-    path = new_work_dir(docs.sparkSession, "shard-keys")
-    keyed.write.parquet(path)
-    rows = docs.sparkSession.read.parquet(path)
-    rows = rows.withColumn("part", part_of(F.col("key"), find_splitters(rows, shards * parts, tolerance)))
-    rows = rows.withColumn("shard", F.floor(F.col("part") / parts).cast("int"))
+    rows = write_shards(docs, new_work_dir(docs.sparkSession, "shards"), shards, parts, tolerance, id_col, text_col)
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("shard", "part").count().select(
         "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("part").orderBy("key", "doc_id"))
-    return (
-        rows.withColumn("place", place)
-        .join(F.broadcast(starts), "part")  # one row per part
-        .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                (F.col("start") + F.col("place") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
-    )
+    text = F.coalesce(F.col("document")[text_col], F.lit(""))
+    return rows.join(F.broadcast(starts), "part").select(  # one row per part
+        F.col("document")[id_col].alias("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+        (F.col("start") + F.col("place")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

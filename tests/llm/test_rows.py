@@ -1,12 +1,15 @@
 import re
 import zlib
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from pricewatch.llm.personal_data import Selector, fixed_formats, find_personal_data, redact
 from pricewatch.llm.personal_data_examples import examples
 from pricewatch.llm.personal_data import KINDS
 from pricewatch.llm.quality import judge_quality, repeated_words
-from pricewatch.llm.sharding import assign_shards
+from pricewatch.llm.sharding import assign_shards, write_shards
 from pricewatch.llm.url_filter import judge_urls
 
 
@@ -42,6 +45,16 @@ def test_shards_are_even_and_gapless(spark, odd_docs, odd_texts, no_docs):
     assert assign_shards(no_docs).count() == 0
 
 
+def test_shards_hold_the_whole_rows(spark, odd_docs, scratch):
+    write_shards(odd_docs, f"{scratch}/shards", shards=3, parts=2)
+    files = sorted(Path(scratch).glob("shards/shard=*/*.parquet"))
+    tables = [pq.ParquetFile(f).read().to_pylist() for f in files]
+    assert len({f.parent for f in files}) > 1
+    assert all([r["place"] for r in t] == list(range(len(t))) and len({r["part"] for r in t}) == 1 for t in tables)
+    stored = [tuple(r["document"].values()) for t in tables for r in t]
+    assert sorted(stored, key=repr) == sorted(map(tuple, odd_docs.collect()), key=repr)
+
+
 def test_quality(odd_docs, no_docs):
     got = {r.doc_id: r for r in judge_quality(odd_docs).collect()}
     assert [i for i in sorted(got) if got[i].kept] == [1, 2, 3, 4, 9, 12]
