@@ -21,8 +21,10 @@ CHUNK = 4096
 LEVEL = 3
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
-# Up to this many bytes: least and greatest compressed share of a piece of text.
-BANDS = ((512, 0.20, 1.10), (2048, 0.15, 0.95), (CHUNK, 0.12, 0.85), (1 << 62, 0.10, 0.80))
+# Up to this many bytes: least and greatest compressed share of a piece of text. The greatest
+# lies between prose and base64 of that length, nearer to base64, whose share hardly varies.
+BANDS = ((128, 0.20, 1.05), (256, 0.20, 0.93), (512, 0.20, 0.82), (1024, 0.15, 0.77), (2048, 0.15, 0.74),
+         (CHUNK, 0.12, 0.72), (1 << 62, 0.10, 0.70))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -55,16 +57,16 @@ def in_band(size: int, compressed: int) -> bool:
 
 
 def judge_compression(data: bytes, compress) -> tuple[float, float, bool]:
-    """Compressed share of the text, share of its chunks outside their band, and the verdict.
+    """Compressed share of the text, share of it in chunks outside their band, and the verdict.
 
-    A text passes if it lies in the band of its length and at most half of its full
-    chunks lie outside theirs.
+    A text passes if it lies in the band of its length and at most half of its bytes lie
+    in chunks outside theirs. The last chunk may be short.
     """
     if not data:
         return 0.0, 0.0, True
     whole = len(compress(data))
-    chunks = [data[i:i + CHUNK] for i in range(0, len(data) - CHUNK + 1, CHUNK)] if len(data) >= 2 * CHUNK else []
-    odd = sum(not in_band(len(c), len(compress(c))) for c in chunks) / max(1, len(chunks))
+    chunks = [data[i:i + CHUNK] for i in range(0, len(data), CHUNK)] if len(data) >= CHUNK else []
+    odd = sum(len(c) for c in chunks if not in_band(len(c), len(compress(c)))) / len(data)
     return whole / len(data), odd, in_band(len(data), whole) and odd <= 0.5
 
 

@@ -1,3 +1,5 @@
+import base64
+import random
 import re
 import zlib
 from pathlib import Path
@@ -11,6 +13,7 @@ from pricewatch.llm.personal_data import KINDS
 from pricewatch.llm.quality import judge_quality, repeated_words
 from pricewatch.llm.sharding import assign_shards, write_shards
 from pricewatch.llm.url_filter import judge_urls
+from tests.llm.conftest import prose
 
 
 def test_urls(spark):
@@ -62,6 +65,20 @@ def test_quality(odd_docs, no_docs):
     assert judge_quality(no_docs).count() == 0
 
 
+def test_quality_rejects_incompressible_text(spark):
+    # Made-up noise: base64 in lines, and random printable characters, in lines.
+    draw, rows = random.Random(8), []
+    for size in (1600, 3000, 5000, 8000, 20_000, 100_000):
+        coded = base64.b64encode(draw.randbytes(size)).decode()[:size]
+        letters = "".join(chr(draw.randrange(33, 127)) for _ in range(size))
+        rows += [(size, "\n".join(noise[i:i + 60] for i in range(0, size, 60))) for noise in (coded, letters)]
+    letters = "".join(chr(draw.randrange(33, 127)) for _ in range(4000))
+    half = prose(13, 700)[:3500] + " " + " ".join(letters[i:i + 50] for i in range(0, 4000, 50))
+    rows.append((0, half + letters[::-1]))  # most of it is noise, the end of it in a short last chunk
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 13 and not any(r.base_failed or r.kept for r in got)
+
+
 def test_repeated_words_equal_brute_force():
     for text in ("a b c d e f g h " * 2, "a " * 9, "a b c", "x a b c d e f g h y a b c d e f g h z a b c d e f g"):
         w = text.encode().split()
