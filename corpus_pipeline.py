@@ -19,22 +19,35 @@ from pricewatch.llm.pretokens import read_tokenizer
 from pricewatch.llm.quality import passes_quality
 from pricewatch.sources.workdir import new_work_dir
 
+ROW_KEY = "pipeline_row_key"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     return docs.where(passes_quality("text"))
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own each, as ids may be missing or repeated; stored, so that keys stay the same."""
+    path = new_work_dir(spark, "keyed-documents")
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near duplicates, keep the document with the least id."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Of near duplicates, keep one row: that with the least id, or any if none has an id."""
+    keyed = with_row_keys(spark, docs)
+    classes = near_duplicate_classes(keyed, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY)
+    first = keyed.select(ROW_KEY, "doc_id").join(classes, ROW_KEY).groupBy("class_id").agg(F.min_by(ROW_KEY, order).alias(ROW_KEY))
+    return keyed.join(first, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark texts."""
-    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(contaminated_documents(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    benchmark, keyed = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"), with_row_keys(spark, docs)
+    found = contaminated_documents(keyed, benchmark, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return keyed.join(found, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -121,4 +121,16 @@ def test_pipeline(spark, odd_docs, odd_texts, scratch):
             assert found.columns == docs.columns
         docs = found
         ids = sorted(r.doc_id for r in docs.select("doc_id").collect())
-        assert ids == [[1, 2, 3, 4, 4, 9, 12], [1, 4, 4, 9, 12], [1, 9, 12], [1, 9, 12], [1, 9, 12]][number]
+        assert ids == [[1, 2, 3, 4, 4, 9, 12], [1, 4, 9, 12], [1, 9, 12], [1, 9, 12], [1, 9, 12]][number]
+
+
+def test_pipeline_keeps_rows_with_missing_or_shared_ids(spark, scratch):
+    spark.createDataFrame([(1, prose(24, 60))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, prose(20, 90)), (None, prose(20, 90)), (None, prose(21, 90)), (7, prose(21, 90)), (5, prose(22, 90)),
+            (7, prose(22, 90)), (7, prose(23, 90)), (None, prose(24, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, scratch)
+    want = [(None, prose(20, 90)), (7, prose(21, 90)), (5, prose(22, 90)), (7, prose(23, 90)), (None, prose(24, 60))]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
+    clean = corpus_pipeline.drop_benchmark_texts(spark, kept, scratch)
+    assert sorted(map(tuple, clean.collect()), key=repr) == sorted(want[:-1], key=repr)
