@@ -17,6 +17,7 @@ Large groups are cut into blocks, and each pair of blocks is a piece of work of
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import groupby
 from math import comb
 
@@ -78,6 +79,7 @@ def bands_and_sketch(values: np.ndarray, numbers: tuple[np.ndarray, ...]) -> tup
     return keys.view(np.int64).tolist(), np.packbits((hits & 1).astype(np.uint8)).view(np.int64).tolist()
 
 
+@cache
 def most_odd_bits(threshold: int = THRESHOLD, tolerance: float = TOLERANCE) -> int:
     """More ones than this in the XOR of two sketches has a chance below ``tolerance`` at the threshold."""
     odd, total, places, apart = np.eye(1, BITS + 1)[0], np.zeros(BITS + 1), np.arange(BITS + 1), 1 - threshold / 100
