@@ -111,7 +111,7 @@ def in_blocks(rows: DataFrame) -> DataFrame:
 
 
 def links(rows: Iterator[tuple], alike: Callable[[list], Callable[[int], np.ndarray]]) -> Iterator[tuple]:
-    """Links between different roots in each pair of blocks; for each node, one to each other root.
+    """In each pair of blocks, links between nodes of different roots, as few as join all roots that belong together.
 
     ``alike`` prepares the last values of some rows for the question which of them fit one value.
     """
@@ -119,12 +119,22 @@ def links(rows: Iterator[tuple], alike: Callable[[list], Callable[[int], np.ndar
         held = list(held)
         asking = [r for r in held if r[3] == high]
         asked = asking if low == high else [r for r in held if r[3] == low]
-        if asked:
-            fits, roots = alike([r[6] for r in asked]), np.array([r[5] for r in asked])
-            for r in asking:
-                found = np.flatnonzero(fits(r[6]) & (roots != r[5]))
-                for i in np.unique(roots[found], return_index=True)[1].tolist():
-                    yield r[4], asked[found[i]][4], r[5], asked[found[i]][5]
+        if not asked:
+            continue
+        fits, joined = alike([r[6] for r in asked]), {}
+        roots = np.array([r[5] for r in asked])
+        for r in asking:
+            root = joined.get(r[5], r[5])
+            if (roots == root).all():
+                continue
+            found = np.flatnonzero(fits(r[6]) & (roots != root))
+            for i in np.unique(roots[found], return_index=True)[1].tolist():
+                other = asked[found[i]]
+                yield r[4], other[4], r[5], other[5]
+            others = set(roots[found].tolist())
+            if others:
+                roots[np.isin(roots, list(others))] = root
+                joined = {k: root if v in others else v for k, v in joined.items()} | dict.fromkeys(others, root)
 
 
 def similar_sketches(sketches: list[list[int]]) -> Callable[[list[int]], np.ndarray]:
