@@ -210,7 +210,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     buckets = nodes.select("node", F.explode("bands").alias("group"))
     leaders = stored(buckets.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1"), "leaders")
     buckets = stored(buckets.join(leaders, "group").select("group", "node", "leader"), "buckets")
-    first = confirmed(docs, stored(_with_leaders(buckets, nodes), "led"))
+    near = stored(_near_leaders(buckets, nodes), "near")
+    first = confirmed(docs, stored(_with_leaders(near), "led"))
     joined = stored(connected_components(stored(first, "first")), "joined")
 
     rooted = buckets.join(joined, "node", "left").select("group", "node", F.coalesce("root", "node").alias("root"))
@@ -229,13 +230,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _with_leaders(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Blocks in which each node meets the leaders of its buckets, if their sketches are similar."""
+def _near_leaders(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``group, node``: each node with those leaders of its buckets whose sketches are similar."""
     sketch = nodes.select("node", "sketch")
     pairs = buckets.where("node != leader").select("node", "leader").distinct().join(sketch, "node") \
         .join(sketch.select(F.col("node").alias("leader"), F.col("sketch").alias("other")), "leader")
     ones = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other")[i])) for i in range(BITS // 64))
-    near = pairs.where(ones <= most_odd_bits()).select(F.col("leader").alias("group"), "node")
+    return pairs.where(ones <= most_odd_bits()).select(F.col("leader").alias("group"), "node")
+
+
+def _with_leaders(near: DataFrame) -> DataFrame:
+    """Blocks in which each node meets its leaders."""
     sizes = near.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("high"))
     low = F.pmod(F.xxhash64("node"), "high").cast("int")
     followers = near.join(sizes, "group").select("group", low.alias("low"), "high", low.alias("block"), "node", F.col("node").alias("root"))
