@@ -6,18 +6,21 @@ from pricewatch.functions.prices import (
     exact_mean,
     half_even_cents,
     mean_order,
+    parse_amount,
     parse_price_de,
     price_cents,
     repr_double,
     round_price,
 )
-from pricewatch.functions.text import split_addresses, strip_space
+from pricewatch.functions.text import clean_text, split_addresses, strip_space
 
 __all__ = [
     "clean_price",
+    "clean_text",
     "exact_mean",
     "half_even_cents",
     "mean_order",
+    "parse_amount",
     "parse_iso_date",
     "parse_price_de",
     "price_cents",

@@ -19,6 +19,9 @@ GERMAN_AMOUNT = r"([0-9]{1,3}(?:\.[0-9]{3})*,[0-9]{2})"
 # fraction or a point with digits, optional exponent, optional white space.
 PLAIN_NUMBER = r"^[ \t\n\r\f\x0B]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\x0B]*$"
 
+# An amount with two decimals after a point or comma, as a whole run of digits and signs.
+TWO_DECIMALS = r"(?<![0-9.,])([0-9.,]*[0-9][.,][0-9]{2})(?![0-9.,])"
+
 # Characters the generic cleaner deletes before parsing.
 CLEANED_CHARS = "€$,"
 
@@ -44,6 +47,18 @@ def parse_price_de(text) -> Column:
     return F.when(t.isNotNull() & (amount != ""), plain.cast("double"))
 
 
+def parse_amount(text) -> Column:
+    """First amount with two decimals in ``text``, in English or German format, as ``DECIMAL(18,2)``.
+
+    Amounts are runs of ASCII digits, points and commas. The last sign is the decimal point
+    and earlier ones are dropped: ``"€1,299.00"`` and ``"1.299,00 €"`` both read 1299.00.
+    Null without such an amount, in dollars, or if it does not fit.
+    """
+    t = _col(text)
+    digits = F.regexp_replace(F.regexp_extract(t, TWO_DECIMALS, 1), "[.,]", "")
+    return F.when(~t.contains("$") & (digits != ""), (digits.try_cast("decimal(38,0)") / 100).try_cast("decimal(18,2)"))
+
+
 def clean_price(text) -> Column:
     """The generic cleaner: delete ``€``, ``$`` and ``,``, then read a plain number.
 

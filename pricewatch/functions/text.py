@@ -22,6 +22,12 @@ def strip_space(text) -> Column:
     return F.regexp_replace(t, f"^{SPACE_CLASS}+|{SPACE_CLASS}+$", "")
 
 
+def clean_text(text) -> Column:
+    """One space for each run of white space, and none at the ends."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.btrim(F.regexp_replace(t, f"{SPACE_CLASS}+", " "))
+
+
 def split_addresses(text) -> Column:
     """Split a comma-separated address text into clean addresses.
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch import OWN_SELLER
-from pricewatch.operators import market, normalize, numbering, ranking, scenarios
-from pricewatch.sources import read_csv_offers, read_table, write_csv_offers, write_table
+from pricewatch.functions import price_cents
+from pricewatch.operators import market, matching, normalize, numbering, ranking, scenarios
+from pricewatch.sources import read_csv_offers, read_table, save_offers_table, write_csv_offers, write_table
 from pricewatch.sources.workdir import new_work_dir
 
 
@@ -79,6 +80,43 @@ def stored_offer_rank_changes(spark: SparkSession, tables_dir: str, own: str = O
     return ranking.latest_rank_changes(ranks)
 
 
+# --- offers by catalog product ---------------------------------------------
+
+
+def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = matching.catalog_names(read_table(spark, tables_dir, "catalog"))
+    return matching.match_titles(matching.page_titles(_raw(spark, tables_dir)), names)
+
+
+def match_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shop page title with the catalog product it belongs to, its offers and last run."""
+    return _matched(spark, tables_dir).select("title", "product", "n_offers", "last_run_date")
+
+
+def misread_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offers whose price was read 100 or 1,000 times too high or too low."""
+    return matching.misread_prices(_raw(spark, tables_dir), _matched(spark, tables_dir))
+
+
+def compare_matched_prices(spark: SparkSession, tables_dir: str, path: str, table: str = "matched_offers",
+                           own: str = OWN_SELLER) -> DataFrame:
+    """Store the comparable offers as ``table`` at ``path``, replacing earlier ones, and compare prices from it.
+
+    The table is bucketed by product and day, so neither the means nor the ranks read from
+    it need a shuffle, now or in later jobs.
+    """
+    offers = matching.comparable_offers(_raw(spark, tables_dir), _matched(spark, tables_dir))
+    save_offers_table(offers, table, path, bucket_by=ranking.PRODUCT_DAY)
+    stored = spark.read.table(table).select("product", "obs_date", "seller", price_cents("price").alias("price_cents"))
+    return ranking.product_daily_position(ranking.product_ranks(stored), own).where("our_rank is not null")
+
+
+def matched_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Our price per product and day against all stored offers for it, shop pages included."""
+    path = new_work_dir(spark, "matched-offers")
+    return compare_matched_prices(spark, tables_dir, path, path.rsplit("/", 1)[1].replace("-", "_"))
+
+
 # --- what-if scenarios -----------------------------------------------------
 
 

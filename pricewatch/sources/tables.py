@@ -139,20 +139,31 @@ def read_csv_offers(spark: SparkSession, path: str, schema: StructType = schemas
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, whole (``overwrite``/``append``)."""
-    writer = df.write.mode(mode)
+    """Write a Parquet table, whole (``overwrite``/``append``).
+
+    Overwriting also removes partitions that no longer have rows, whatever the session's
+    overwrite mode. To replace single runs use :func:`replace_runs`.
+    """
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def save_offers_table(df: DataFrame, name: str = "products", path: str | None = None) -> None:
-    """Replace catalog table ``name`` with ``df`` (the numbered raw offers).
+def save_offers_table(df: DataFrame, name: str = "products", path: str | None = None,
+                      bucket_by: tuple[str, ...] | None = None, buckets: int | None = None) -> None:
+    """Replace catalog table ``name`` with ``df``.
 
     With ``path`` the table is external at that location; otherwise it lives
-    in the session's warehouse.
+    in the session's warehouse. With ``bucket_by`` its rows are stored in buckets of these
+    columns, as many as the session has shuffle partitions unless ``buckets`` is given, and
+    jobs that group or join by them read it without a shuffle.
     """
     writer = df.write.mode("overwrite").format("parquet")
+    if bucket_by:
+        buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(buckets, *bucket_by).write.mode("overwrite").format("parquet")
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(name)

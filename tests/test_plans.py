@@ -47,14 +47,14 @@ def test_plan_shape(spark, small_dir, name):
             assert "first(" not in block, f"{name}: sort-based deduplication"
 
 
-@pytest.mark.parametrize("name", sorted(PAGE_JOBS | {"failed_responses", "first_search_price", "catalog_offers"}))
+@pytest.mark.parametrize("name", sorted(PAGE_JOBS | {"attach_responses", "failed_responses", "first_search_price", "catalog_offers"}))
 def test_collection_shuffles_carry_no_bodies(spark, small_dir, name):
     plan = formatted_plan(job(name)(spark, small_dir))
     blocks = re.split(r"\n\(\d+\) ", plan)
     for block in blocks:
-        if block.startswith("Exchange") or block.startswith("BroadcastExchange"):
+        if re.match("Exchange|BroadcastExchange|Sort", block):
             inputs = re.search(r"Input \[\d+\]: \[(.*?)\]", block)
-            assert inputs is None or not re.search(r"\bbody#", inputs.group(1)), f"{name}: body shuffled"
+            assert inputs is None or not re.search(r"\bbody#", inputs.group(1)), f"{name}: body shuffled or sorted"
 
 
 @pytest.mark.parametrize(
@@ -103,3 +103,8 @@ def test_scenario_reads_the_latest_run_only(spark, small_dir):
     parsing = next(b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Filter") and "price_text" in b)
     assert re.search(r"run_date#\d+ = Subquery", parsing)
     assert parsing.index("Subquery") < parsing.index("price_text", parsing.index("Condition"))
+
+
+def test_offers_stored_in_buckets_are_ranked_without_a_shuffle(spark, small_dir):
+    plan = formatted_plan(job("matched_price_comparison")(spark, small_dir))
+    assert "Bucketed: true" in plan and "Exchange" not in plan
