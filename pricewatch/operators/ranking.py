@@ -159,6 +159,28 @@ def price_gap_to_cheapest(position: DataFrame) -> DataFrame:
     )
 
 
+def price_for_rank(means: DataFrame, own: str = OWN_SELLER) -> DataFrame:
+    """Per product and day with our offers: the highest price that gives us each rank, and our present one.
+
+    At a price in whole cents our rank is 1 plus the competitors with a strictly lower mean.
+    So each competitor mean, rounded down, is the highest price for the rank which the first
+    competitor at that cent has among competitors. No price reaches the other ranks, and
+    the last has no upper limit.
+    """
+    mine, mean = F.col("seller") == F.lit(own), mean_order("sum_cents", "n_offers")
+    group = W.partitionBy(*PRODUCT_DAY)
+    ranked = (
+        means.select(*PRODUCT_DAY, mine.alias("mine"), mean.alias("mean"))
+        .withColumn("ours", F.max(F.when(F.col("mine"), F.col("mean"))).over(group))
+        .withColumn("our_rank", (F.count(F.when(F.col("mean") < F.col("ours"), 1)).over(group) + 1).cast("int"))
+        .withColumn("target_rank", F.rank().over(W.partitionBy(*PRODUCT_DAY, "mine").orderBy("mean")))
+        .where("ours is not null and not mine")
+    )
+    return ranked.groupBy(*PRODUCT_DAY, F.col("mean.cents").alias("cents")).agg(
+        F.min("target_rank").alias("target_rank"), F.min("our_rank").alias("our_rank")
+    ).select(*PRODUCT_DAY, "target_rank", (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("max_price"), "our_rank")
+
+
 def undercut_rate(means: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     """Per competitor and month: product-days it was cheaper than, equal to or dearer than us.
 

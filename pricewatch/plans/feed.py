@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pricewatch import OWN_SELLER
 from pricewatch.operators import feed as feed_ops
-from pricewatch.operators import market, ranking, reports
-from pricewatch.sources import read_table
+from pricewatch.operators import market, periods, ranking, reports
+from pricewatch.sources import read_table, write_table
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def report_series(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -
 
 def write_report_series(spark: SparkSession, tables_dir: str, out_path: str, own: str = OWN_SELLER) -> None:
     """Store the report series as a Parquet table partitioned by chart."""
-    report_series(spark, tables_dir, own).write.mode("overwrite").partitionBy("chart").parquet(out_path)
+    write_table(report_series(spark, tables_dir, own), out_path, partition_by=["chart"])
 
 
 # --- seller means and ranks ------------------------------------------------
@@ -131,7 +131,7 @@ def our_product_ranks(spark: SparkSession, tables_dir: str, own: str = OWN_SELLE
 
 def write_our_product_ranks(spark: SparkSession, tables_dir: str, out_path: str, own: str = OWN_SELLER) -> None:
     """Store our rank history partitioned by day, for later incremental runs."""
-    our_product_ranks(spark, tables_dir, own).write.mode("overwrite").partitionBy("obs_date").parquet(out_path)
+    write_table(our_product_ranks(spark, tables_dir, own), out_path, partition_by=["obs_date"])
 
 
 def current_product_ranks(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
@@ -146,7 +146,7 @@ def rank_change_alerts(spark: SparkSession, tables_dir: str, own: str = OWN_SELL
 
 def write_rank_changes(spark: SparkSession, tables_dir: str, out_path: str, own: str = OWN_SELLER) -> None:
     """Store the rank changes as the ``rank_changes`` table."""
-    rank_change_alerts(spark, tables_dir, own).write.mode("overwrite").parquet(out_path)
+    write_table(rank_change_alerts(spark, tables_dir, own), out_path)
 
 
 def rank_change_history(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
@@ -170,6 +170,26 @@ def competitor_undercut_rate(spark: SparkSession, tables_dir: str, own: str = OW
     return ranking.undercut_rate(ranking.seller_means(offers), own)
 
 
+def price_for_rank(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
+    """Per product and day we offer, the highest price at which we would hold each rank."""
+    return ranking.price_for_rank(ranking.seller_means(_offers(spark, tables_dir, require_seller=True)), own)
+
+
+# --- prices over time ----------------------------------------------------------
+
+
+def seller_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each seller held each price for a product, and the price before."""
+    return periods.price_periods(_feed(spark, tables_dir)).select(
+        "product", "seller", "from_date", "to_date", "n_days", "price", "prev_price")
+
+
+def market_price_index(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
+    """Week by week, how competitor prices move for the same products and sellers."""
+    market_rows = _feed(spark, tables_dir).where((F.col("price") > 0) & F.col("seller").isNotNull() & ~feed_ops.is_own(own))
+    return periods.market_index(feed_ops.priced_offers(market_rows))
+
+
 # --- feed profiles -----------------------------------------------------------
 
 
