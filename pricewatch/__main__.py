@@ -19,10 +19,10 @@ import argparse
 import inspect
 import sys
 
-from pricewatch.plans import alerting, collection, feed, scheduled, stored
+from pricewatch.plans import alerting, collection, feed, run_report, scheduled, stored
 from pricewatch.session import get_session
 
-MODULES = (feed, stored, collection, alerting, scheduled)
+MODULES = (feed, stored, collection, alerting, run_report, scheduled)
 
 
 def jobs() -> dict:
