@@ -46,6 +46,10 @@ SEARCH_SELLER = "Preisportal marketplace"
 SHOP_B_SELLER = "Market B"
 SOURCE_ORDER = {"shop_a": 0, "shop_b": 1, "catalog": 2}
 
+RESPONSE_KEY = ["site", "request_key"]
+LANDED_KEY = ["site", "request_key", "fetch_date"]
+MOST_BROADCAST = 1_000_000  # ids
+
 # Page fields per shop: (product rule, seller rule or fixed label, price rule).
 SHOP_A_RULES = (
     FieldRule("span", elem_id="productTitle", join="pieces", default="N/A"),
@@ -110,15 +114,20 @@ def requests(catalog: DataFrame, urls: DataFrame, domain: str = SEARCH_DOMAIN) -
 # --- responses -----------------------------------------------------------------
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """Per ``(site, request_key, fetch_date)`` the latest attempt (ties: highest id)."""
-    order = F.struct("fetched_at", "response_id")
-    payload = F.struct("response_id", "status", "body", "error")
-    return (
-        responses.groupBy("site", "request_key", "fetch_date")
-        .agg(F.max_by(payload, order).alias("r"))
-        .select("site", "request_key", "fetch_date", "r.*")
-    )
+def latest_responses(responses: DataFrame, most_broadcast: int = MOST_BROADCAST) -> DataFrame:
+    """Per ``(site, request_key, fetch_date)`` the latest attempt (ties: highest id), body included.
+
+    The few attempts that a later one replaces are found among narrow rows and taken out of
+    the scan. Up to ``most_broadcast`` of their ids are broadcast, so bodies are neither
+    sorted nor shuffled; only beyond that does the join shuffle.
+    """
+    later_first = W.partitionBy(*LANDED_KEY).orderBy(F.desc("fetched_at"), F.desc("response_id"))
+    replaced = responses.select(*LANDED_KEY, "fetched_at", "response_id").withColumn("n", F.row_number().over(later_first))
+    replaced = replaced.where("n > 1").select("response_id")
+    if replaced.limit(most_broadcast + 1).count() <= most_broadcast:
+        replaced = F.broadcast(replaced)
+    return responses.join(replaced, "response_id", "left_anti").select(
+        *LANDED_KEY, "response_id", "status", "body", "error")
 
 
 def attach_responses(reqs: DataFrame, latest: DataFrame) -> DataFrame:
@@ -127,10 +136,17 @@ def attach_responses(reqs: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def is_json_object(body) -> Column:
-    """True when ``body`` is valid JSON whose top level is an object."""
+    """True when ``body`` is valid JSON whose top level is an object.
+
+    The parser stops after a complete value, so the body is read as the first of two array
+    elements: text after the object then breaks the array or adds to it. Objects that
+    repeat a key are valid where ``spark.sql.variant.allowDuplicateKeys`` is set, as it is
+    by :func:`pricewatch.session.get_session`.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    kind = F.schema_of_variant(F.try_parse_json(b))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit(",0]"))), "$", "array<variant>")
+    kind = F.schema_of_variant(F.get(pair, 0))
+    return F.coalesce((F.size(pair) == 2) & kind.startswith("OBJECT"), F.lit(False))
 
 
 def failure_reason() -> Column:
@@ -246,8 +262,6 @@ def shop_rules(site: str, bold_seller: bool = False):
 # --- a whole run ------------------------------------------------------------------
 
 
-RESPONSE_KEY = ["site", "request_key"]
-LANDED_KEY = ["site", "request_key", "fetch_date"]
 ATTEMPT_COLS = LANDED_KEY + ["fetched_at", "response_id", "status"]
 
 

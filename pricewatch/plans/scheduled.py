@@ -64,11 +64,12 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     replace_runs(run.select(*raw.columns), out["stored_offers"], this_run)
     stored = read_runs(spark, out["stored_offers"]).select(*raw.columns)
 
-    # 3. clean: typed offers and the quarantine of rows that fail
-    typed = normalize.normalize_offers(stored)
+    # 3. clean: typed offers and the quarantine of rows that fail. Page prices are German
+    # amounts; the generic cleaner would take 12,99 € for 1299 next to the feed's prices.
+    typed = normalize.normalize_offers(stored, locale="de")
     typed_schema = typed.schema
     write_table(typed, out["typed_offers"], partition_by=["run_date"])
-    write_table(normalize.rejected_offers(stored), out["rejected_offers"], partition_by=["run_date"])
+    write_table(normalize.rejected_offers(stored, locale="de"), out["rejected_offers"], partition_by=["run_date"])
 
     # 4. compare with the market and rank, over the daily price feed and the collected offers
     feed = read_table(spark, tables_dir, "price_history")

@@ -6,6 +6,9 @@ All catalog entries, URLs and response bodies are made up for the test.
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from pricewatch import schemas
 from pricewatch.operators import collection as col_ops
 
@@ -103,3 +106,11 @@ def test_collection_health_counts(spark):
     assert (s.n_attempts, s.n_keys, s.n_retried) == (10, 9, 1)
     assert s.n_usable == 7 and s.n_http_error == 1 and s.n_transport == 0
     assert health["shop_b"].n_http_error == 1 and health["shop_b"].n_usable == 1
+
+
+@pytest.mark.parametrize("body,ok", [
+    ('{"a":1}', True), (' {"a":[1,{"b":2}]} \n', True), ('{"a":1,"a":2}', True), ('{}', True), ('{"a":1} x', False),
+    ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False), ("[1]", False), ('{"a":1', False), ("", False), (None, False),
+])
+def test_only_one_whole_json_object_counts(spark, body, ok):
+    assert spark.range(1).select(col_ops.is_json_object(F.lit(body).cast("string"))).first()[0] is ok

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from pricewatch.plans import collection, feed, stored
-from pricewatch.sources import read_runs
+from pricewatch.sources import read_runs, write_table
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +43,10 @@ def test_rank_tables_and_report(spark, small_dir, scratch):
     feed.write_report_series(spark, small_dir, f"{scratch}/report")
     charts = {r.chart for r in spark.read.parquet(f"{scratch}/report").select("chart").distinct().collect()}
     assert charts == {"min_price", "avg_price", "rank"}
+
+
+def test_a_partition_without_rows_disappears_on_rerun(spark, scratch):
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+    write_table(spark.range(4).selectExpr("id", "id % 2 AS part"), scratch + "/t", partition_by=["part"])
+    write_table(spark.range(4).selectExpr("id", "0 AS part"), scratch + "/t", partition_by=["part"])
+    assert sorted(map(tuple, spark.read.parquet(scratch + "/t").collect())) == [(i, 0) for i in range(4)]
