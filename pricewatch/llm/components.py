@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while state != before:
         before, turn = state, turn + 1
         both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
+        # Stored, so that the join can be split where one node has a large part of all edges.
+        both.groupBy("node").agg(F.least(F.min("root"), "node").alias("least")).write.parquet(f"{folder}/least-{turn}")
+        least = spark.read.parquet(f"{folder}/least-{turn}")
         larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), "least").distinct()
         down = larger.groupBy("node").agg(F.min("least").alias("least"))
         small = larger.withColumnRenamed("least", "other").join(down, "node")

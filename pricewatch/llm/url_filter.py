@@ -1,8 +1,8 @@
 """Judge page URLs by host and path rules, and by a list of blocked URLs.
 
 The listed URLs, made canonical, are folded into a blocked Bloom filter: each URL
-sets eight bits within one 256-bit block. The filter has a fixed number of blocks,
-so it can be broadcast whatever the list's length, and only URLs that it may hold
+sets eight bits within one 256-bit block. The number of blocks follows the list's length
+up to a fixed bound, so the filter can always be broadcast, and only URLs that it may hold
 reach the shuffle of the exact join with the list, which removes false positives.
 """
 
@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS = 1 << 17
+from pricewatch.sources.workdir import new_work_dir
+
+MOST_BLOCKS = 1 << 20  # 40 MB with their numbers
+URLS_A_BLOCK = 16
 WORDS = 4  # 64-bit words in a block, two bits of each set by one URL
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-TRACKING = "^(utm_[a-z]+|ref|fbclid|gclid)="
+TRACKING = "^(utm_[a-z]+|fbclid|gclid)="
+UNRESERVED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-._~"
 
 
 def host_of(url: Column) -> Column:
@@ -28,12 +32,27 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def without_needless_escapes(url: Column) -> Column:
+    """``%61`` is the letter ``a``, while ``%2F`` is no slash that divides a path; escapes that stay are in capitals."""
+    letters = F.create_map(*[F.lit(x) for c in UNRESERVED for x in (f"{ord(c):02X}", c)])
+    pieces = F.split(url, "%")
+
+    def read(piece: Column) -> Column:
+        code = F.upper(F.substring(piece, 1, 2))
+        return F.concat(F.coalesce(F.try_element_at(letters, code), F.concat(F.lit("%"), code)), piece.substr(F.lit(3), F.length(piece)))
+
+    rest = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), read)
+    return F.when(url.contains("%"), F.concat(pieces[0], F.array_join(rest, ""))).otherwise(url)
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for URLs that lead to the same page.
 
-    Scheme, leading ``www.``, closing slash, fragment and tracking parameters are
-    dropped, and the other parameters are sorted. Null if there is no host.
+    Scheme and its usual port, leading ``www.``, closing slash, fragment, needless escapes
+    and tracking parameters are dropped, and the other parameters are sorted. Null if there
+    is no host.
     """
+    url = F.regexp_replace(without_needless_escapes(url), r"(?i)^(http://[^/?#]*):80(?=[/?#]|$)|^(https://[^/?#]*):443(?=[/?#]|$)", "$1$2")
     query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
     kept = F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING)))
     page = F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/+$", ""))
@@ -64,7 +83,7 @@ def _masks(url: Column) -> list[Column]:
     return [bit(2 * w).bitwiseOR(bit(2 * w + 1)) for w in range(WORDS)]
 
 
-def bloom_filter(listed: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
     """The non-empty blocks of the filter over column ``canonical``: ``block, w0..w3``."""
     words = [m.alias(f"m{i}") for i, m in enumerate(_masks(F.col("canonical")))]
     return (
@@ -75,7 +94,7 @@ def bloom_filter(listed: DataFrame, blocks: int = BLOCKS) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str] = RULES, id_col: str = "page_id",
-               url_col: str = "url", blocks: int = BLOCKS) -> DataFrame:
+               url_col: str = "url", blocks: int | None = None) -> DataFrame:
     """One row per row of ``pages``: ``page_id, host, path, rule, verdict, listed``.
 
     ``listed`` has the blocked URLs in its column ``url``. A rule's verdict comes
@@ -87,7 +106,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str] = RULE
     url = F.col(url_col)
     pages = pages.select(F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"),
                          canonical_url(url).alias("canonical"))
-    listed = listed.select(canonical_url(F.col("url")).alias("canonical")).where("canonical is not null").distinct()
+    # Stored, so that the exact join can be split where many pages have one listed URL.
+    path = new_work_dir(pages.sparkSession, "listed-urls")
+    listed.select(canonical_url(F.col("url")).alias("canonical")).where("canonical is not null").distinct().write.parquet(path)
+    listed = pages.sparkSession.read.schema("canonical string").parquet(path)
+    blocks = blocks or min(MOST_BLOCKS, listed.count() // URLS_A_BLOCK + 1)
     held = [F.col(f"w{i}").bitwiseAND(m) == m for i, m in enumerate(_masks(F.col("canonical")))]
     tested = (
         pages.withColumn("block", _block(F.col("canonical"), blocks))

@@ -3,12 +3,14 @@ import re
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pricewatch.llm import near_duplicates
 from pricewatch.llm.components import connected_components
 from pricewatch.llm.decontamination import contaminated_documents, greedy_tiles
 from pricewatch.llm.near_duplicates import near_duplicate_classes
 from pricewatch.llm.repeated_passages import contexts, matched_rows, repeated_passages
+from pricewatch.llm.url_filter import judge_urls
 from pricewatch.llm.word_hashes import WordHashes
 from tests.llm.conftest import prose
 
@@ -59,6 +61,31 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == {i: 1 for i in range(1, 21)} | {i: 100 for i in range(100, 120)}
 
 
+def most_rows_in_a_task(spark, df):
+    """The largest share of a frame's rows that one task makes, with nothing broadcast and small partitions kept apart."""
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_node_with_half_of_all_edges(spark):
+    edges = [(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(5000, 8000)]
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        got = connected_components(spark.createDataFrame(edges, "node long, root long"))
+        assert {(r.root, r["count"]) for r in got.groupBy("root").count().collect()} == {(0, 3000), (5000, 3001)}
+        listed = spark.createDataFrame([("http://a.biz/x",)] + [(f"http://b.biz/{i}",) for i in range(900)], "url string")
+        pages = spark.range(40_000).selectExpr("id page_id", "if(id % 2 = 0, 'http://a.biz/x', concat('http://b.biz/', id % 900)) url")
+        judged = judge_urls(pages.repartition(8), listed).where("listed")
+        assert judged.count() == 40_000 and most_rows_in_a_task(spark, judged) < 0.4
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_tiles_take_the_longest_match_first():
     item = list(range(20))
     doc = item[10:] + [99] + item[:12]  # reordered, with two words of overlap
@@ -81,6 +108,48 @@ def test_contamination(spark, odd_docs, no_docs):
     assert contaminated_documents(docs, benchmark.limit(0)).count() == 0
 
 
+def plain_tiles(doc, item):
+    """Greedy string tiling word by word: the number of words of ``item`` that tiles cover."""
+    marked, item_marked, covered = set(), set(), 0
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(doc)):
+            for b in range(len(item)):
+                n = 0
+                while (a + n < len(doc) and b + n < len(item) and doc[a + n] == item[b + n]
+                       and a + n not in marked and b + n not in item_marked):
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < 5:
+            return covered
+        marked.update(range(a, a + n))
+        item_marked.update(range(b, b + n))
+        covered += n
+
+
+def test_contamination_equals_plain_tiling(spark):
+    # Made-up texts of few words, so that phrases repeat within and across them.
+    draw = random.Random(11)
+    common = "what is the name of the".split()
+
+    def text(n):
+        return [draw.choice("abcdefgh") for _ in range(n)]
+
+    items = [text(draw.randint(5, 40)) for _ in range(12)] + [common + text(4), common + text(30)]
+    docs = []
+    for _ in range(60):
+        item = draw.choice(items)
+        cut, end = draw.randrange(len(item)), draw.randint(1, len(item))
+        docs.append(text(10) + item[cut:end] + text(3) + item[:cut] + common * draw.randrange(2))
+    want = {(i, k) for i, doc in enumerate(docs) for k, item in enumerate(items)
+            for n in [plain_tiles(doc, item)] if n >= len(item) / 2 and n >= min(12, len(item))}
+    got = contaminated_documents(spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+                                 spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"))
+    found = {(r.doc_id, k) for r in got.collect() for k in r.item_ids}
+    assert found == want and 20 < len(want) < 200
+
+
 def repeated_words(rows):
     """The document and place of every word in a run of fifty that another document holds, too."""
     seen = {}

@@ -1,6 +1,7 @@
 import base64
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -34,6 +35,26 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), listed).count() == 0
 
 
+def test_only_other_spellings_of_a_listed_url_are_blocked(spark):
+    # Made-up URLs; the first of each pair is listed.
+    pairs = [("http://g.io/x?ref=main", "http://g.io/x?ref=dev", False), ("http://g.io/a?x=1", "https://www.G.io:443/%61/?x=1&utm_id=3#t", True),
+             ("http://g.io:80/b", "http://g.io/b", True), ("http://g.io:8080/c", "http://g.io/c", False),
+             ("http://g.io/d%2fe", "http://g.io/d%2Fe", True), ("http://g.io/f%2Fg", "http://g.io/f/g", False),
+             ("http://g.io/100%", "http://g.io/100%", True), ("http://g.io/?q=a&q=b", "http://g.io?q=b&q=a", True)]
+    pages = spark.createDataFrame([(i, p) for i, (_, p, _) in enumerate(pairs)], "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame([(u,) for u, *_ in pairs], "url string")).collect()
+    assert {r.page_id: r.listed for r in got} == {i: same for i, (*_, same) in enumerate(pairs)}
+
+
+def test_many_numbers_in_one_text_take_little_time():
+    # Made-up phone numbers.
+    text, select = " ".join(f"tel. 0{i % 90 + 10} {1000000 + i}" for i in range(100_000)), Selector()
+    start = time.monotonic()
+    spans = sorted(select(text, fixed_formats(text)))
+    assert time.monotonic() - start < 60
+    assert len(spans) > 50_000 and all(a[2] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_shards_are_even_and_gapless(spark, odd_docs, odd_texts, no_docs):
     rows = [(i, "copy" * 20 if i % 3 == 0 else f"text {i}" * (i % 40)) for i in range(3000)]
     got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=6, parts=3).collect()
