@@ -6,6 +6,10 @@ diagonals, and neighbouring seeds form matches. The longest match that no earlie
 tile overlaps is marked again and again, so a passage is found even if its sentences
 were put in another order. A document is contaminated if tiles cover enough of a
 benchmark text.
+
+Common phrases would pair most documents with many benchmark texts. A match needs several
+windows, so each benchmark text first looks for documents without its most common ones:
+one fewer than a match needs at least.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections import defaultdict
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
@@ -23,6 +27,7 @@ from pricewatch.sources.workdir import new_work_dir
 
 SEED = 5
 COVERAGE = 0.5
+LEAST_WORDS = 12  # so many words must match, or the whole text if it is shorter
 FILTER_BITS = 23
 
 
@@ -78,8 +83,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
     """``doc_id, item_ids, coverage, tiles`` for every document and benchmark text it holds.
 
     ``item_ids`` are the benchmark rows with that text, ``coverage`` the share of its words
-    that tiles cover, at least ``coverage``. ``tiles`` are their places in words:
-    ``start, item_start, length``. Words are lower-cased runs of letters, digits and
+    that tiles cover, at least ``coverage`` and twelve words, or all words of a shorter text.
+    ``tiles`` are their places in words: ``start, item_start, length``. Words are lower-cased runs of letters, digits and
     underscores. Null texts, and benchmark texts under five words, match nothing. Rows of
     ``docs`` without an id are left out, and repeated rows give one result; benchmark rows
     without an id count with an empty ``item_ids``; other columns are ignored; an empty
@@ -110,16 +115,18 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
                 yield doc_id, start, seed
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).where("doc_id is not null")
-    seeds = map_rows(texts, doc_seeds, "doc_id long, at int, seed long").join(items, "seed")
-    pairs = seeds.groupBy("doc_id", "item").agg(
+    map_rows(texts, doc_seeds, "doc_id long, at int, seed long").write.parquet(f"{path}-found")
+    found = spark.read.parquet(f"{path}-found")
+    pairs = _candidates(found, items, coverage).join(items, "item").join(found, ["doc_id", "seed"]).groupBy("doc_id", "item").agg(
         F.first("item_ids").alias("item_ids"), F.first("item_words").alias("item_words"),
         F.collect_set(F.struct("at", "item_at")).alias("seeds"))
 
     def tiled(pairs):
         for doc_id, item_ids, item_words, seeds in pairs:
             tiles = greedy_tiles([(s["at"], s["item_at"]) for s in seeds])
-            share = sum(length for *_, length in tiles) / item_words
-            if share >= coverage:
+            matched = sum(length for *_, length in tiles)
+            share = matched / item_words
+            if share >= coverage and matched >= min(LEAST_WORDS, item_words):
                 yield doc_id, item_ids, share, [dict(zip(("start", "item_start", "length"), t)) for t in sorted(tiles)]
 
     return map_rows(pairs.select("doc_id", "item_ids", "item_words", "seeds"), tiled,
@@ -127,6 +134,20 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, coverage: floa
                     "tiles array<struct<start: int, item_start: int, length: int>>")
 
 
+def _candidates(found: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    """``doc_id, item``: documents that hold one of a benchmark text's less common windows.
+
+    Tiles begin at least one window for every ``SEED`` words that they cover, so a match has
+    at least k windows, and one of them lies outside the k - 1 most common.
+    """
+    common = found.groupBy("seed").agg(F.count("*").alias("n"))
+    most_first = Window.partitionBy("item").orderBy(F.desc("n"), "item_at")  # a row per word of a benchmark text
+    needed = F.ceil(F.greatest(coverage * F.col("item_words"), F.least(F.lit(LEAST_WORDS), "item_words")) / SEED)
+    ranked = items.select("item", "item_at", "item_words", "seed").join(common, "seed").withColumn("rank", F.row_number().over(most_first))
+    rare = ranked.where(F.col("rank") >= needed).select("item", "seed").distinct()
+    return found.select("doc_id", "seed").distinct().join(rare, "seed").select("doc_id", "item").distinct()
+
+
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored documents that hold benchmark texts, which must not be trained on."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
