@@ -51,9 +51,9 @@ def share_transducer(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     spark = docs.sparkSession
     folder = new_work_dir(spark, "transducer")
     piece_counts(docs, tokenizer_json, text_col).write.parquet(f"{folder}/counts")
-    top = frequent_pieces(spark.read.parquet(f"{folder}/counts"), frequent).select("piece").collect()
+    top = frequent_pieces(spark.read.parquet(f"{folder}/counts"), frequent).where(F.length("piece") <= LONG_WORD).select("piece").collect()
     encode = PieceIds(tokenizer_json)
-    words = {r.piece.encode(): encode(r.piece) for r in top if len(r.piece) <= LONG_WORD}
+    words = {r.piece.encode(): encode(r.piece) for r in top}
     name = f"words-{uuid.uuid4().hex}.bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)

@@ -105,7 +105,9 @@ def _running(lengths: np.ndarray) -> np.ndarray:
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
-    """Code each block of at most ``BLOCK`` ids below 65,536 by itself."""
+    """Code each block of at most ``BLOCK`` ids by itself; ids of 65,536 or more are refused."""
+    if any(len(b) and b.max() >> ID_BITS for b in blocks):
+        raise ValueError("token ids must be below 65,536")
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     lengths = np.array([len(blocks[i]) for i in order])
     running = _running(lengths)

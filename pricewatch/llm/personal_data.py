@@ -10,6 +10,7 @@ The trees are trained on the made-up examples of :mod:`personal_data_examples`.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -130,11 +131,19 @@ class Selector:
         spans = candidates(text)
         if not spans:
             return []
-        chance = self.trees.chance(np.array([features(text, *s) for s in spans], float))
-        chosen: list[tuple[int, int, int]] = []
+        chance = np.concatenate([self.trees.chance(np.array([features(text, *s) for s in spans[i:i + 1000]], float))
+                                 for i in range(0, len(spans), 1000)])
+        chosen, held = [], []  # ``held`` has the taken parts of the text in order; none overlaps another
+        for start, _, end in sorted(taken):
+            if held and start < held[-1][1]:
+                held[-1] = (held[-1][0], max(end, held[-1][1]))
+            else:
+                held.append((start, end))
         for i in np.argsort(-chance, kind="stable").tolist():
             start, kind, end = spans[i]
-            if chance[i] >= self.threshold[kind] and all(end <= a or b <= start for a, _, b in taken + chosen):
+            at = bisect_left(held, (end,))
+            if chance[i] >= self.threshold[kind] and not (at and start < held[at - 1][1]):
+                held.insert(at, (start, end))
                 chosen.append(spans[i])
         return chosen
 

@@ -22,6 +22,7 @@ from pricewatch.llm.pretokens import Pieces, read_tokenizer
 from pricewatch.sources.workdir import new_work_dir
 
 FREQUENT_PIECES = 1 << 19
+LONG_PIECE = 64  # longer ones are always joined, so that the collected table has a bounded size
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
@@ -44,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     path = new_work_dir(spark, "piece-sizes")
     map_rows(piece_counts(docs, tokenizer_json, text_col), sizes, "piece string, n long, size int").write.parquet(path)
     lexicon = spark.read.parquet(path)
-    top = frequent_pieces(lexicon, frequent).select("piece", "size").collect()
+    top = frequent_pieces(lexicon, frequent).where(F.length("piece") <= LONG_PIECE).select("piece", "size").collect()
     known = spark.sparkContext.broadcast(dict(map(tuple, top)))
 
     def frequencies(texts):

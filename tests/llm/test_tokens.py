@@ -64,6 +64,11 @@ def test_coder_round_trip():
     assert coded[3] == encode_blocks([blocks[3]])[0]  # a block does not depend on its neighbours
 
 
+def test_ids_that_the_coder_cannot_hold_are_refused():
+    with pytest.raises(ValueError, match="below 65,536"):
+        encode_blocks([np.array([5, 70_000], np.uint32)])
+
+
 def test_token_files_round_trip(spark, odd_docs, odd_texts, no_docs, scratch):
     tokenizer = read_tokenizer("word_bpe_49k.json")
     write_token_files(odd_docs, f"{scratch}/ids", tokenizer)
