@@ -18,6 +18,9 @@ is the same however the files of a day were spread over micro-batches. It keeps:
   each first appeared, and every product's two latest dates and ranks, which is all
   that the next replay needs;
 * ``outbox``: a message per landing day with new changes.
+
+Once many batches have been stored, :func:`merge_batches` puts all but the last together,
+so the number of files follows the observation dates and not the batches.
 """
 
 from __future__ import annotations
@@ -49,14 +52,19 @@ CHANGE_SCHEMA = StructType(
 )
 
 
+MERGE_AFTER = 30  # batches
 CHANGE_KEYS = ["product", "prev_date", "prev_rank", "curr_date", "curr_rank"]
 
 
 @dataclass(frozen=True)
 class FeedState:
-    """Paths of the feed job's tables under one state folder."""
+    """Paths of the feed job's tables under one state folder.
+
+    ``merged`` is the folder of the tables that grow with each batch, if they were merged.
+    """
 
     root: str
+    merged: str | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -64,11 +72,11 @@ class FeedState:
 
     @property
     def history(self) -> str:
-        return f"{self.root}/history"
+        return f"{self.merged or self.root}/history"
 
     @property
     def seller_days(self) -> str:
-        return f"{self.root}/seller_days"
+        return f"{self.merged or self.root}/seller_days"
 
     @property
     def position(self) -> str:
@@ -76,11 +84,11 @@ class FeedState:
 
     @property
     def rank_changes(self) -> str:
-        return f"{self.root}/rank_changes"
+        return f"{self.merged or self.root}/rank_changes"
 
     @property
     def outbox(self) -> str:
-        return f"{self.root}/outbox"
+        return f"{self.merged or self.root}/outbox"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -267,29 +275,80 @@ def log_rank_changes(spark: SparkSession, st: FeedState, own: str = OWN_SELLER,
     write_messages(spark, st)
 
 
+def last_message(spark: SparkSession, st: FeedState) -> int:
+    """The ordinal of the last landing day whose replay has messages, or 0."""
+    return (spark.read.parquet(st.outbox).agg(F.max(state.BATCH_COL)).first()[0] or 0) if state.table_exists(spark, st.outbox) else 0
+
+
 def write_messages(spark: SparkSession, st: FeedState) -> None:
     """Add a message for each landing day whose changes were logged since the last messages."""
     done = replayed_through(spark, st)
     if done is None:
         return
-    sent = spark.read.parquet(st.outbox).agg(F.max(state.BATCH_COL)).first()[0] if state.table_exists(spark, st.outbox) else 0
     messages = (
-        change_log(spark, st, after=sent).groupBy("first_landed_day")
+        change_log(spark, st, after=last_message(spark, st)).groupBy("first_landed_day")
         .agg(F.count(F.lit(1)).alias("n_changes"), alerts.sorted_change_lines().alias("_lines"))
         .select("first_landed_day", "n_changes", alerts.message_body(F.col("_lines")).alias("body"))
     )
     state.write_batch(messages, st.outbox, done.toordinal())
 
 
+def current_state(spark: SparkSession, state_dir: str) -> FeedState:
+    """The feed job's tables under ``state_dir`` as they are now."""
+    return FeedState(state_dir, state.merged_folder(spark, state_dir))
+
+
+def merge_batches(spark: SparkSession, st: FeedState) -> FeedState:
+    """Put the rows of all batches but the last together, and return where they are now.
+
+    The last batch stays apart, as a stopped stream may replay it. Sums of landing days that
+    were replayed become one, and of each product's two latest dates only the newest stay.
+    """
+    new = FeedState(st.root, state.new_merged_folder(spark, st.root))
+    batch, done = F.col(state.BATCH_COL), replayed_through(spark, st)
+
+    def merged(path: str, into: int) -> DataFrame | None:
+        if not state.table_exists(spark, path):
+            return None
+        rows = spark.read.parquet(path)
+        last = rows.agg(F.max(batch)).first()[0]
+        return rows.withColumn(state.BATCH_COL, F.when(batch < last, F.lit(into)).otherwise(batch).cast("long"))
+
+    def write(rows: DataFrame | None, path: str, *partitions: str) -> None:
+        if rows is not None:
+            rows.write.partitionBy(*partitions, state.BATCH_COL).parquet(path)
+
+    history = merged(st.history, -1)
+    write(history and history.hint("rebalance", "obs_date"), new.history, "obs_date")
+    days = merged(st.seller_days, -1)
+    if days is not None:
+        landed = F.greatest("landed_day", F.lit(done).cast("date")).alias("landed_day")
+        days = days.groupBy("obs_date", "product", "seller", landed, state.BATCH_COL).agg(
+            F.sum("sum_cents").alias("sum_cents"), F.sum("n").alias("n"), F.min("min_cents").alias("min_cents"))
+        write(days.repartitionByRange("obs_date", "product").sortWithinPartitions(state.BATCH_COL, "obs_date", "product"), new.seller_days)
+    if done:
+        sent, last = last_message(spark, st), done.toordinal()
+        changes = spark.read.parquet(st.rank_changes).where((F.col("kind") == "change") | (batch == last))
+        told = (F.col("kind") == "change") & (batch <= min(sent, last - 1))
+        changes = changes.withColumn(state.BATCH_COL, F.when(told, F.lit(1)).otherwise(batch).cast("long"))
+        write(changes.hint("rebalance", state.BATCH_COL), new.rank_changes)
+    outbox = merged(st.outbox, 1)
+    write(outbox and outbox.hint("rebalance", state.BATCH_COL), new.outbox)
+    state.complete_folder(spark, new.merged)
+    return new
+
+
 def run_feed_stream(spark: SparkSession, landing_dir: str, state_dir: str, own: str = OWN_SELLER,
                     outputs=("history", "position", "rank_changes"), timeout_s: float | None = None,
-                    max_files_per_trigger: int | None = None, last_day_complete: bool = False) -> FeedState:
+                    max_files_per_trigger: int | None = None, last_day_complete: bool = False,
+                    merge_after: int = MERGE_AFTER) -> FeedState:
     """Process every landed file not yet processed, then stop (``availableNow``).
 
     Rerunning with the same ``state_dir`` resumes from its checkpoint. Rank changes are
-    logged for complete landing days, see :func:`log_rank_changes`.
+    logged for complete landing days, see :func:`log_rank_changes`. When more than
+    ``merge_after`` batches are stored apart, they are merged.
     """
-    st = FeedState(state_dir)
+    st = current_state(spark, state_dir)
     query = (
         read_feed_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(FeedBatchHandler(st, own, outputs))
@@ -302,6 +361,9 @@ def run_feed_stream(spark: SparkSession, landing_dir: str, state_dir: str, own:
         query.stop()
     if "rank_changes" in outputs and finished is not False:
         log_rank_changes(spark, st, own, last_day_complete)
+    if finished is not False and state.table_exists(spark, st.history):
+        if spark.read.parquet(st.history).select(state.BATCH_COL).distinct().count() > merge_after:
+            st = merge_batches(spark, st)
     return st
 
 

@@ -1,20 +1,52 @@
-"""Batch-keyed state tables shared by the streaming jobs."""
+"""Batch-keyed state tables shared by the streaming jobs.
+
+Batches leave small files, so old ones are merged now and then. The merged tables go to a
+new folder, which counts from the moment its last file, a marker, exists. A merge that
+fails on the way changes nothing, and the folders it replaces are left for their owner.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COL = "batch_id"
+MERGED, COMPLETE = "merged-", "_COMPLETE"
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def merged_folder(spark: SparkSession, root: str) -> str | None:
+    """The newest complete folder of merged tables under ``root``, if there is one."""
+    fs, hpath = _located(spark, root)
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    complete = [n for n in names if n.startswith(MERGED) and fs.exists(_located(spark, f"{root}/{n}/{COMPLETE}")[1])]
+    return f"{root}/{max(complete)}" if complete else None
+
+
+def new_merged_folder(spark: SparkSession, root: str) -> str:
+    """A folder name that sorts after all complete ones."""
+    last = merged_folder(spark, root)
+    number = int(last.rsplit(MERGED, 1)[1][:8]) + 1 if last else 1
+    return f"{root}/{MERGED}{number:08}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_folder(spark: SparkSession, folder: str) -> None:
+    """From now on ``folder`` is the newest."""
+    fs, marker = _located(spark, f"{folder}/{COMPLETE}")
+    fs.create(marker, False).close()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds readable Parquet data."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     if not fs.exists(hpath):
         return False
     try:

@@ -11,6 +11,7 @@ import glob
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -129,3 +130,33 @@ def test_a_landing_day_split_over_micro_batches(spark, scratch):
                                      max_files_per_trigger=1, last_day_complete=True)
     assert spark.read.parquet(st.history).select("batch_id").distinct().count() > 4
     assert sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect()) == brute_force_log(spark)
+
+
+def test_merged_batches_leave_few_files_and_the_same_results(spark, scratch, monkeypatch):
+    landing, state_dir = f"{scratch}/landing", f"{scratch}/state"
+
+    def run(n, **options):
+        land(spark, landing, {day(n)})
+        return feed_stream.run_feed_stream(spark, landing, state_dir, merge_after=1, **options)
+
+    run(2)
+    run(3)
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:  # a merge that fails before its last step changes nothing
+        broken.setattr(feed_stream.state, "complete_folder", fail)
+        with pytest.raises(OSError):
+            run(4)
+    for n in (5, 6):
+        st = run(n, last_day_complete=n == 6)
+    assert sorted(tuple(r) for r in feed_stream.change_log(spark, st).collect()) == brute_force_log(spark)
+    assert feed_stream.offer_history(spark, st).count() == len(ROWS)
+    assert sum(m.n_changes for m in spark.read.parquet(st.outbox).collect()) == len(brute_force_log(spark))
+    feed = spark.createDataFrame([r for r, _ in feed_rows()], schemas.PRICE_HISTORY)
+    want = sorted(tuple(r) for r in market.price_position(priced_offers(feed), OWN).collect())
+    assert sorted(tuple(r) for r in feed_stream.position_table(spark, st).collect()) == want
+    for table in (st.history, st.seller_days, st.rank_changes, st.outbox):
+        assert spark.read.parquet(table).select("batch_id").distinct().count() <= 3, table
+    assert feed_stream.current_state(spark, state_dir) == st
