@@ -37,13 +37,13 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CUES = {
-    "secret": re.compile(r"token|key|secret|passw|bearer|credential|auth", re.I),
-    "local_phone": re.compile(r"tel|phone|call|fax|mobil|ring|dial", re.I),
-    "account": re.compile(r"iban|account|konto|bank|transfer", re.I),
-    "identity": re.compile(r"ssn|social|passport|identity|tax id|insurance", re.I),
-    "spelled_email": re.compile(r"mail|write|contact|reach", re.I),
+    "secret": re.compile(r"token|key|secret|passw|bearer|credential|auth|schlüssel|kennwort|mot de passe|clé|contraseña|clave|jeton", re.I),
+    "local_phone": re.compile(r"tel|phone|call|fax|mobil|ring|dial|ruf|handy|tél|appel|portable|llam", re.I),
+    "account": re.compile(r"iban|account|konto|bank|transfer|überweis|compte|virement|cuenta", re.I),
+    "identity": re.compile(r"ssn|social|passport|identity|tax id|insurance|steuer|ausweis|sécurité|pasaporte", re.I),
+    "spelled_email": re.compile(r"mail|write|contact|reach|schreib|écri|correo|courriel", re.I),
 }
-OTHER_CUE = re.compile(r"commit|sha|isbn|order|sku|version|date|ref|page|file|image|https?:|hash|no\.|article", re.I)
+OTHER_CUE = re.compile(r"commit|sha|isbn|order|sku|version|dat|ref|réf|page|seite|file|image|https?:|hash|digest|checksum|no\.|arti[ck]|bestell|pedido|jahr", re.I)
 PRECISION = 0.98
 
 
@@ -110,22 +110,27 @@ class Selector:
     """Scores candidates, with one threshold per kind."""
 
     def __init__(self, seed: int = 7, size: int = 6000):
-        """Train on ``size`` made-up examples; every fourth is held out to set the thresholds."""
-        rows = [(features(text, *span), label) for text, wanted in examples(seed, size)
-                for span in candidates(text) for label in [(KINDS[span[1]], span[0], span[2]) in wanted]]
-        x, y = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows], float)
-        held = np.arange(len(y)) % 4 == 0
-        self.trees = BoostedTrees().fit(x[~held], y[~held])
-        chance = self.trees.chance(x[held])
+        """Train on ``size`` made-up examples, and set the thresholds on a third as many of other patterns."""
+        x, y = self.labelled(seed, size, "train")
+        held, right = self.labelled(seed + 1, size // 3, "tune")
+        self.trees = BoostedTrees().fit(x, y)
+        chance = self.trees.chance(held)
         self.threshold = np.ones(len(KINDS))
         for k in range(len(FORMATS), len(KINDS)):
-            of_kind = x[held, k - len(FORMATS)] == 1
+            of_kind = held[:, k - len(FORMATS)] == 1
             for least in np.arange(0.95, 0.45, -0.05):  # the least threshold down to which precision holds
                 taken = of_kind & (chance >= least)
-                if taken.any() and y[held][taken].mean() < PRECISION:
+                if taken.any() and right[taken].mean() < PRECISION:
                     break
                 self.threshold[k] = least
 
+    @staticmethod
+    def labelled(seed: int, size: int, part: str) -> tuple[np.ndarray, np.ndarray]:
+        """Features of every candidate in the examples of a part, and 1 where it is personal data."""
+        rows = [(features(text, *span), (KINDS[span[1]], span[0], span[2]) in wanted)
+                for text, wanted in examples(seed, size, part) for span in candidates(text)]
+        return np.array([r[0] for r in rows], float), np.array([r[1] for r in rows], float)
+
     def __call__(self, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """The selected candidates, best first, that overlap neither ``taken`` nor a better one."""
         spans = candidates(text)

@@ -1,7 +1,7 @@
 """Made-up examples of personal data and of look-alikes, to train a classifier.
 
 Nothing here belongs to anybody: numbers and names are drawn at random. Each example is
-a short text with one span in braces; the kind says what it is, or None for a look-alike.
+a short text with one span; its kind says what it is, and look-alikes have none.
 """
 
 from __future__ import annotations
@@ -12,25 +12,38 @@ from collections.abc import Iterator
 HEX, MIXED = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-"
 FILLER = "the a report was sent on monday and we will see how it goes with more of this und der nicht les pour que los una".split()
 
-# Kind, then text: # is a digit, ~h40 forty hexadecimal digits, ~m32 as many mixed characters,
-# ~n a name, ~i an account number with valid check digits.
-TEMPLATES = (
-    ("secret", 'token = "{~h40}"'), ("secret", 'TOKEN = "{~H40}"'), ("secret", "api_key: {~m32}"),
-    ("secret", "secret={~m24}"), ("secret", 'password = "{~m20}"'), ("secret", "Bearer {~m40}"), ("secret", "auth key {~h32}"),
-    ("local_phone", "tel. {0## #######}"), ("local_phone", "phone {(###) ###-####}"), ("local_phone", "call {###-###-####}"),
-    ("local_phone", "fax: {0###/######}"), ("local_phone", "mobile {0#### ######}"), ("local_phone", "dial {###.###.####}"),
-    ("account", "IBAN {~i}"), ("account", "transfer to {~i}"), ("account", "{~i}"),
-    ("identity", "SSN {###-##-####}"), ("identity", "social security {###-##-####}"), ("identity", "tax id {## ### ###}"),
-    ("spelled_email", "mail {~n at ~n dot com}"), ("spelled_email", "write to {~n [at] ~n [dot] org}"),
-    ("spelled_email", "{~n (at) ~n.net}"),
-    (None, "commit {~h40}"), (None, "sha256 {~h64}"), (None, "file {IMG_########_######.jpg}"), (None, "https://x.example/{~m24}"),
-    (None, "hash: {~h32}"), (None, "{~n-~n-~n-####}"), (None, "https://{~n.example.com/~n/####}"), (None, "{~n/~n/~n.v#}"),
-    (None, "ISBN {978-#-##-######-#}"), (None, "order {########}"), (None, "order no. {####-####-##}"), (None, "{################}"),
-    (None, "{20##-0#-1#}"), (None, "{1#.0#.20##}"), (None, "{#### ####}"), (None, "{########}"), (None, "{###.###.##}"),
-    (None, "from {19## - 20##}"), (None, "version {##.##.##}"), (None, "article {###-##-####}"), (None, "ref {(##) ####}"),
-    (None, "{AB## #### #### ####}"), (None, "SKU {XK##~N~N~N}"), (None, "score {##-##-##}"), (None, "page {### ### ###}"),
-    (None, "look {~n at ~n. so}"), (None, "we met {~n at ~n. and}"), (None, "{~n at ~n dot by}"),
-)
+# Shapes of spans: # is a digit, ~h40 forty hexadecimal digits (~H40 in capitals), ~m32 as many
+# mixed characters, ~n a name, ~N one in capitals, ~i an account number with valid check digits.
+SHAPES = {
+    "secret": ["~h40", "~m32", "~H40", "~m24", "~h32", "~m20", "~h64", "~m40"],
+    "local_phone": ["0## #######", "(###) ###-####", "0###/######", "###-###-####", "0#### ######", "###.###.####", "0# ## ## ## ##", "9## ### ###"],
+    "account": ["~i"],
+    "identity": ["###-##-####", "## ### ###", "### ## ####", "###-###-###"],
+    "spelled_email": ["~n at ~n dot com", "~n [at] ~n [dot] org", "~n (at) ~n.net", "~n at ~n dot de"],
+}
+# What stands before them, in English, German, French and Spanish.
+CONTEXTS = {
+    "secret": ['token = "', "api_key: ", "secret=", 'password = "', "Bearer ", "Passwort: ", "mot de passe : ", "contraseña: ",
+               "auth key ", "Zugangsschlüssel ", "clé secrète : ", "clave: ", "credentials ", "access_token=", "Kennwort lautet ", "jeton "],
+    "local_phone": ["tel. ", "phone ", "call ", "fax: ", "mobile ", "Telefon: ", "Rufnummer ", "téléphone : ", "teléfono ", "dial ",
+                    "Handy ", "appelez le ", "llame al ", "ring me on ", "Mobil: ", "portable : "],
+    "account": ["IBAN ", "transfer to ", "Konto ", "compte ", "cuenta ", "bank account: ", "Überweisung an ", "virement : "],
+    "identity": ["SSN ", "social security ", "tax id ", "passport no ", "Steuernummer ", "sécurité sociale ", "pasaporte ", "Ausweis "],
+    "spelled_email": ["mail ", "write to ", "contact ", "E-Mail: ", "schreib an ", "écrivez à ", "correo: ", "reach us: "],
+}
+# Look-alikes: what stands before, and shapes that mean nothing there.
+OTHERS = [
+    ("commit ", "~h40"), ("sha256 ", "~h64"), ("file ", "IMG_########_######.jpg"), ("https://x.example/", "~m24"), ("hash: ", "~h32"),
+    ("", "~n-~n-~n-####"), ("https://", "~n.example.com/~n/####"), ("", "~n/~n/~n.v#"), ("ISBN ", "978-#-##-######-#"),
+    ("order ", "########"), ("order no. ", "####-####-##"), ("", "################"), ("", "20##-0#-1#"), ("", "1#.0#.20##"),
+    ("", "#### ####"), ("", "########"), ("", "###.###.##"), ("from ", "19## - 20##"), ("version ", "##.##.##"),
+    ("article ", "###-##-####"), ("ref ", "(##) ####"), ("", "AB## #### #### ####"), ("SKU ", "XK##~N~N~N"), ("score ", "##-##-##"),
+    ("page ", "### ### ###"), ("look ", "~n at ~n. so"), ("we met ", "~n at ~n. and"), ("", "~n at ~n dot by"), ("revision ", "~h40"),
+    ("Bestellung ", "####-####-##"), ("checksum ", "~h32"), ("Seite ", "### ### ###"), ("image ", "~n_########_####.png"),
+    ("référence ", "##-###-####"), ("Artikel ", "###-##-####"), ("pedido ", "########"), ("im Jahr ", "19## - 20##"), ("Datum ", "1#.0#.20##"),
+    ("", "~n.~n.~n.####"), ("digest ", "~h64"),
+]
+PARTS = {"train": (0, 1), "tune": (2,), "test": (3,)}
 
 
 def account_number(draw: random.Random) -> str:
@@ -59,14 +72,28 @@ def filled(template: str, draw: random.Random) -> str:
     return "".join(out)
 
 
-def examples(seed: int, size: int) -> Iterator[tuple[str, set[tuple[str, int, int]]]]:
-    """``size`` texts, each with the set of its spans ``(kind, start, end)``; look-alikes have none."""
-    draw = random.Random(seed)
+def patterns(part: str) -> list[tuple[str | None, str, str]]:
+    """``kind, before, shape`` of a part: ``train``, ``tune`` or ``test``.
+
+    Every context and every look-alike belongs to one part only. So do the shapes of kinds
+    that have more than four, so those tested were never trained on.
+    """
+    def of_part(found: list) -> list:
+        return [x for i, x in enumerate(found) if i % 4 in PARTS[part]]
+
+    known = [(kind, before, shape) for kind, contexts in CONTEXTS.items() for before in of_part(contexts)
+             for shape in (of_part(SHAPES[kind]) if len(SHAPES[kind]) > 4 else SHAPES[kind])]
+    others = [(None, *other) for other in of_part(OTHERS)]
+    return known + others * (len(known) // len(others) + 1)
+
+
+def examples(seed: int, size: int, part: str = "train") -> Iterator[tuple[str, set[tuple[str, int, int]]]]:
+    """``size`` texts of a part, each with the set of its spans ``(kind, start, end)``; look-alikes have none."""
+    draw, found = random.Random(seed), patterns(part)
     for n in range(size):
-        kind, template = TEMPLATES[n % len(TEMPLATES)]
-        before, rest = template.split("{")
-        span, after = rest.split("}")
-        before = " ".join(draw.choices(FILLER, k=draw.randint(0, 5))) + " " + filled(before, draw)
-        span = filled(span, draw)
+        kind, before, shape = found[n % len(found)]
+        after = '"' if before.endswith('"') else ""
+        before = " ".join(draw.choices(FILLER, k=draw.randint(0, 5))) + " " + before
+        span = filled(shape, draw)
         text = before + span + after + " " + " ".join(draw.choices(FILLER, k=3))
         yield text, {(kind, len(before), len(before) + len(span))} if kind else set()

@@ -3,14 +3,14 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from pricewatch.llm.personal_data import Selector, fixed_formats, find_personal_data, redact
-from pricewatch.llm.personal_data_examples import examples
-from pricewatch.llm.personal_data import KINDS
+from pricewatch.llm.personal_data import KINDS, PROPOSED, Selector, find_personal_data, fixed_formats, redact
+from pricewatch.llm.personal_data_examples import examples, patterns
 from pricewatch.llm.quality import judge_quality, repeated_words
 from pricewatch.llm.sharding import assign_shards, write_shards
 from pricewatch.llm.url_filter import judge_urls
@@ -117,12 +117,17 @@ def test_fixed_formats_equal_their_patterns():
     assert fixed_formats("a" * 200_000 + "1" * 200_000 + "@") == []
 
 
-def test_selected_candidates_on_unseen_examples():
-    select, right, false, missed = Selector(), 0, 0, 0
-    for text, wanted in examples(seed=99, size=1500):
+def test_precision_and_recall_on_patterns_never_trained_on():
+    trained = {(kind, before) for part in ("train", "tune") for kind, before, _ in patterns(part) if before}
+    assert not trained & {(kind, before) for kind, before, _ in patterns("test")}
+    select, right, false, missed = Selector(), Counter(), Counter(), Counter()
+    for text, wanted in examples(seed=99, size=3000, part="test"):
         got = {(KINDS[k], a, b) for a, k, b in select(text, fixed_formats(text))}
-        right, false, missed = right + len(got & wanted), false + len(got - wanted), missed + len(wanted - got)
-    assert right / (right + false) >= 0.97 and right / (right + missed) >= 0.85
+        for counts, spans in ((right, got & wanted), (false, got - wanted), (missed, wanted - got)):
+            counts.update(kind for kind, *_ in spans)
+    assert set(right) == set(PROPOSED)
+    for kind, n in right.items():
+        assert n / (n + false[kind]) >= 0.97 and n / (n + missed[kind]) >= 0.9, kind
 
 
 def test_personal_data_and_redaction(odd_docs, no_docs, odd_texts):
