@@ -160,3 +160,11 @@ def test_pipeline_keeps_rows_with_missing_or_shared_ids(spark, scratch):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
     clean = corpus_pipeline.drop_benchmark_texts(spark, kept, scratch)
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted(want[:-1], key=repr)
+
+
+def test_pipeline_stages_on_an_empty_table(spark, no_docs, scratch):
+    spark.createDataFrame([(1, prose(24, 60))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = no_docs.selectExpr("doc_id", "text", "lang", "cast(size as long) n_chars")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        found = stage(spark, docs, scratch)
+        assert found.count() == 0 and (number == 4 or found.columns == docs.columns)
