@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which is written
 as Parquet and read back as the next stage's ``docs``. All but the last keep the columns
-of documents. :func:`run` applies the stages to the stored documents.
+of documents. :func:`run` applies the stages to the stored documents. Every stage works row
+by row on repeated rows unless it says otherwise, and gives an empty result for an empty table.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ ROW_KEY = "pipeline_row_key"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; texts that are null or empty fail them."""
     return docs.where(passes_quality("text"))
 
 
@@ -35,7 +36,10 @@ def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near duplicates, keep one row: that with the least id, or any if none has an id."""
+    """Of near duplicates, keep one row: that with the least id, or any if none has an id.
+
+    Texts without words, null ones included, are no duplicates of each other.
+    """
     keyed = with_row_keys(spark, docs)
     classes = near_duplicate_classes(keyed, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "class_id")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY)
@@ -44,20 +48,20 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark texts."""
+    """Drop documents that hold benchmark texts; null or empty texts hold none and stay."""
     benchmark, keyed = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"), with_row_keys(spark, docs)
     found = contaminated_documents(keyed, benchmark, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY)).distinct()
     return keyed.join(found, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    """Replace personal data by its kind; ``n_chars`` follows the new text. A null text stays null."""
     text = redacted(docs.sparkSession)(F.col("text"))
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's token ids, and the text decoded from them."""
+    """Each document's token ids, and the text decoded from them; a null or empty text has no ids."""
     return encode_documents(docs, read_tokenizer("byte_bpe_50k.json"))
 
 

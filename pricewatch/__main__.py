@@ -21,6 +21,7 @@ import sys
 
 from pricewatch.plans import alerting, collection, feed, run_report, scheduled, stored
 from pricewatch.session import get_session
+from pricewatch.sources.workdir import remove_work_dirs
 
 MODULES = (feed, stored, collection, alerting, run_report, scheduled)
 
@@ -68,6 +69,7 @@ def main(argv=None) -> int:
         writer.option("header", True).option("escape", '"').csv(args.out_path)
     else:
         writer.parquet(args.out_path)
+    remove_work_dirs(spark)
     return 0
 
 
