@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pricewatch import OWN_SELLER
+
 PAIR = ("product", "seller")
 
 
@@ -30,6 +32,29 @@ def price_periods(feed: DataFrame) -> DataFrame:
     ).drop("period")
 
 
+def price_reactions(periods: DataFrame, own: str = OWN_SELLER, within: int = 7) -> DataFrame:
+    """Per competitor: how many of our price changes it faced, followed or opposed, and how soon it followed.
+
+    A competitor faces a change if it offers the product before and after that day. Its
+    first change in the next ``within`` days is its answer. Our changes and its own are put
+    in one order per product and competitor, so each answer is found by looking ahead.
+    """
+    day, rises = F.datediff("from_date", F.lit("1970-01-01")), F.col("price") > F.col("prev_price")
+    changes = periods.where("prev_price is not null").select(*PAIR, day.alias("day"), rises.alias("rises"))
+    rivals = periods.where(F.col("seller") != F.lit(own)).groupBy(*PAIR).agg(
+        F.min(day).alias("first"), F.max(F.datediff("to_date", F.lit("1970-01-01"))).alias("last"))
+    ours = changes.where(F.col("seller") == F.lit(own)).drop("seller")
+    faced = rivals.join(ours, "product").where("first <= day and last > day").select(*PAIR, "day", "rises", F.lit(True).alias("ours"))
+    theirs = changes.where(F.col("seller") != F.lit(own)).withColumn("ours", F.lit(False))
+    soon = W.partitionBy(*PAIR).orderBy("day").rangeBetween(1, within)
+    answer = F.first(F.when(~F.col("ours"), F.struct("day", "rises")), ignorenulls=True).over(soon)
+    answered = faced.union(theirs).withColumn("answer", answer).where("ours")
+    follows = F.col("answer.rises") == F.col("rises")
+    return answered.groupBy("seller").agg(
+        F.count("*").alias("n_faced"), F.count_if(follows).alias("n_followed"), F.count_if(~follows).alias("n_opposed"),
+        F.avg(F.when(follows, F.col("answer.day") - F.col("day"))).alias("mean_days"))
+
+
 def market_index(offers: DataFrame) -> DataFrame:
     """``week_start, n_pairs, price_index``: a chained index of competitor prices, 100 in the first week.
 

@@ -108,6 +108,36 @@ def rank_change_history(ranks: DataFrame, keys=("product",)) -> DataFrame:
     )
 
 
+def rank_change_causes(ranked: DataFrame, own: str = OWN_SELLER) -> DataFrame:
+    """For every change of our rank, the competitors that became cheaper than us or stopped being so.
+
+    ``effect`` is 1 or -1, and a change's effects add up to the difference of its ranks.
+    ``cause`` says whether the competitor appeared, left or moved its mean, or we moved ours.
+    Only sellers on the two dates of a change are joined, by product and day.
+    """
+    ours = F.struct("obs_date", "price_rank", "sum_cents", "n_offers")
+    steps = own_ranks(ranked, own).select("product", ours.alias("curr"), F.lag(ours).over(
+        W.partitionBy("product").orderBy("obs_date")).alias("prev")).where("prev.price_rank != curr.price_rank")
+    dates = steps.withColumn("obs_date", F.explode(F.array("prev.obs_date", "curr.obs_date")))
+    rivals = ranked.where(F.col("seller") != F.lit(own)).select(*PRODUCT_DAY, "seller", F.struct("sum_cents", "n_offers").alias("mean"))
+    both = dates.join(rivals, list(PRODUCT_DAY)).groupBy("product", "prev", "curr", "seller").agg(*[
+        F.max(F.when(F.col("obs_date") == F.col(f"{side}.obs_date"), F.col("mean"))).alias(f"their_{side}") for side in ("prev", "curr")])
+
+    def order(c: str):
+        return F.when(F.col(c).isNotNull(), mean_order(f"{c}.sum_cents", f"{c}.n_offers"))
+
+    def below(side: str):
+        return F.coalesce(order(f"their_{side}") < order(side), F.lit(False)).cast("int")
+
+    they_moved, we_moved = order("their_prev") != order("their_curr"), order("prev") != order("curr")
+    cause = (F.when(F.col("their_prev").isNull(), "appeared").when(F.col("their_curr").isNull(), "left")
+             .when(they_moved & we_moved, "both").when(they_moved, "competitor").otherwise("own"))
+    return both.withColumn("effect", below("curr") - below("prev")).where("effect != 0").select(
+        "product", F.col("prev.obs_date").alias("prev_date"), F.col("curr.obs_date").alias("curr_date"), "seller", "effect",
+        cause.alias("cause"), *[exact_mean(f"{c}.sum_cents", f"{c}.n_offers").alias(name) for c, name in (
+            ("their_prev", "prev_price"), ("their_curr", "curr_price"), ("prev", "our_prev_price"), ("curr", "our_curr_price"))])
+
+
 def current_ranks(ranks: DataFrame) -> DataFrame:
     """Per product: latest date with our rank, that rank and seller count, and the date count."""
     latest = F.struct("obs_date", "price_rank", "n_sellers")

@@ -154,6 +154,11 @@ def rank_change_history(spark: SparkSession, tables_dir: str, own: str = OWN_SEL
     return ranking.rank_change_history(our_ranks(spark, tables_dir, own))
 
 
+def rank_change_causes(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
+    """For every change of our rank, which competitors caused it and how."""
+    return ranking.rank_change_causes(_product_ranks(spark, tables_dir), own)
+
+
 def product_daily_position(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
     """Per product and day: seller count, cheapest competitor mean, our mean and rank."""
     return ranking.product_daily_position(_product_ranks(spark, tables_dir), own)
@@ -184,6 +189,11 @@ def seller_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
         "product", "seller", "from_date", "to_date", "n_days", "price", "prev_price")
 
 
+def competitor_price_reactions(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
+    """Which competitors follow our price changes within a week, and how soon."""
+    return periods.price_reactions(periods.price_periods(_feed(spark, tables_dir)), own)
+
+
 def market_price_index(spark: SparkSession, tables_dir: str, own: str = OWN_SELLER) -> DataFrame:
     """Week by week, how competitor prices move for the same products and sellers."""
     market_rows = _feed(spark, tables_dir).where((F.col("price") > 0) & F.col("seller").isNotNull() & ~feed_ops.is_own(own))

@@ -41,3 +41,29 @@ def test_highest_price_for_each_rank(spark):
             ours = [x for x in rows if x[1] == day(1) and x[2] != "Our company"] + [("k", day(1), "Our company", int(r.max_price * 100) + more)]
             ranked = ranking.own_ranks(ranking.product_ranks(spark.createDataFrame(ours, OFFERS))).first()
             assert (ranked.price_rank == r.target_rank) == (more == 0)
+
+
+def test_effects_of_a_rank_change_add_up(spark):
+    rows = [("k", day(1), "stays", 900), ("k", day(1), "leaves", 950), ("k", day(1), "moves", 1100), ("k", day(1), "passed", 1050),
+            ("k", day(1), "Our company", 1000), ("k", day(4), "stays", 900), ("k", day(4), "moves", 1020), ("k", day(4), "passed", 1050),
+            ("k", day(4), "new", 100), ("k", day(4), "Our company", 1060), ("k", day(6), "Our company", 1060), ("k", day(6), "stays", 2000)]
+    ranked = ranking.product_ranks(spark.createDataFrame(rows, OFFERS))
+    got = ranking.rank_change_causes(ranked).collect()
+    assert {(r.curr_date.day, r.seller, r.effect, r.cause, r.prev_price, r.curr_price) for r in got} == {
+        (4, "leaves", -1, "left", 9.5, None), (4, "moves", 1, "both", 11.0, 10.2), (4, "passed", 1, "own", 10.5, 10.5),
+        (4, "new", 1, "appeared", None, 1.0), (6, "stays", -1, "competitor", 9.0, 20.0), (6, "moves", -1, "left", 10.2, None),
+        (6, "passed", -1, "left", 10.5, None), (6, "new", -1, "left", 1.0, None)}
+    assert {(r.our_prev_price, r.our_curr_price) for r in got} == {(10.0, 10.6), (10.6, 10.6)}
+    for change in ranking.rank_change_history(ranking.own_ranks(ranked)).collect():
+        assert sum(r.effect for r in got if r.curr_date == change.curr_date) == change.curr_rank - change.prev_rank
+
+
+def test_reactions_within_a_week(spark):
+    def held(seller, *prices):
+        return [("k", day(n), seller, Decimal(p)) for n, p in prices]
+
+    rows = held("Our company", (1, 10), (3, 9), (20, 11)) + held("follows", (1, 12), (5, 11), (6, 13), (27, 14), (28, 14))
+    rows += held("opposes", (2, 12), (10, 13), (25, 9)) + held("late", (3, 5), (11, 4), (20, 3)) + held("absent", (4, 5), (20, 4))
+    feed = spark.createDataFrame(rows, "product string, obs_date date, seller string, price decimal(18,2)")
+    got = {tuple(r) for r in periods.price_reactions(periods.price_periods(feed)).collect()}
+    assert got == {("follows", 2, 2, 0, 4.5), ("opposes", 2, 0, 2, None), ("late", 1, 0, 0, None)}
