@@ -12,5 +12,8 @@ reads the stored tables, a thin ``(spark, tables_dir)`` function at its end:
 - :mod:`bpe`              BPE encoding through a word transducer, and decoding
 - :mod:`personal_data`    personal-data spans, selected by boosted trees
 - :mod:`sharding`         byte-balanced shards by histogram sort
+- :mod:`centroid_clusters` clusters of embeddings from bit planes
+- :mod:`odd_sketches`     near copies by three-word shingles
+- :mod:`conversation_repair` cheapest repair of conversations
 - :mod:`repeated_passages` passages repeated across documents
 """
