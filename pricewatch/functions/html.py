@@ -7,7 +7,7 @@ rule wins. Entities are decoded, tag names are case-insensitive, ids and class
 tokens compare exactly, and text inside ``script``, ``style`` and comments is
 neither markup nor text.
 
-This is the only per-row Python in the package. It runs inside
+This is the only per-row Python of the price jobs. It runs inside
 ``mapInPandas`` (see :mod:`pricewatch.operators.collection`), one pass per page.
 """
 

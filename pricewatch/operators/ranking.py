@@ -108,6 +108,20 @@ def rank_change_history(ranks: DataFrame, keys=("product",)) -> DataFrame:
     )
 
 
+def withdrawn_changes(logged: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``logged`` rank changes that our ranks, with all data landed, no longer show, and the true ranks.
+
+    Late rows can change a rank after its change was reported, or add a date of ours between
+    the two of a change.
+    """
+    keys = ["product", "prev_date", "prev_rank", "curr_date", "curr_rank"]
+    gone = logged.join(rank_change_history(ranks), keys, "left_anti")
+    for side in ("prev", "curr"):
+        gone = gone.join(ranks.select("product", F.col("obs_date").alias(f"{side}_date"), F.col("price_rank").alias(f"true_{side}_rank")),
+                         ["product", f"{side}_date"], "left")
+    return gone.select(*keys, *[c for c in logged.columns if c not in keys], "true_prev_rank", "true_curr_rank")
+
+
 def rank_change_causes(ranked: DataFrame, own: str = OWN_SELLER) -> DataFrame:
     """For every change of our rank, the competitors that became cheaper than us or stopped being so.
 

@@ -67,3 +67,12 @@ def test_reactions_within_a_week(spark):
     feed = spark.createDataFrame(rows, "product string, obs_date date, seller string, price decimal(18,2)")
     got = {tuple(r) for r in periods.price_reactions(periods.price_periods(feed)).collect()}
     assert got == {("follows", 2, 2, 0, 4.5), ("opposes", 2, 0, 2, None), ("late", 1, 0, 0, None)}
+
+
+def test_late_rows_withdraw_changes(spark):
+    ranks = spark.createDataFrame([("k", day(1), 2), ("k", day(2), 3), ("k", day(3), 1), ("t", day(1), 1), ("t", day(2), 2)],
+                                  "product string, obs_date date, price_rank int")
+    logged = [("k", day(1), 2, day(3), 1, day(4)), ("t", day(1), 1, day(2), 2, day(3)), ("k", day(2), 2, day(3), 1, day(5))]
+    logged = spark.createDataFrame(logged, "product string, prev_date date, prev_rank int, curr_date date, curr_rank int, first_landed_day date")
+    assert sorted(map(tuple, ranking.withdrawn_changes(logged, ranks).collect())) == [
+        ("k", day(1), 2, day(3), 1, day(4), 2, 1), ("k", day(2), 2, day(3), 1, day(5), 3, 1)]
