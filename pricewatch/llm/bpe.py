@@ -1,30 +1,36 @@
 """Byte-level BPE encoding through a word transducer, and decoding.
 
-The corpus's frequent pre-tokens are compiled with their ids into a minimal
-acyclic transducer (:mod:`word_transducer`), which every executor receives as a
-file and maps into memory. Pre-tokens outside it are merged by the tokenizer, each
-distinct one once. Documents are encoded where they are read; nothing is shuffled.
+The corpus's frequent words are compiled with their ids into a minimal acyclic
+transducer (:mod:`word_transducer`), which every executor receives as a file and maps
+into memory. The distinct words of some documents are looked up in it together; words
+outside it are merged by the tokenizer. Documents are encoded where they are read;
+nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
 from pricewatch.llm.piece_counts import frequent_pieces, piece_counts
-from pricewatch.llm.pretokens import PieceIds, byte_letters, read_tokenizer
+from pricewatch.llm.pretokens import Pieces, byte_letters, read_tokenizer
 from pricewatch.llm.word_transducer import WordTransducer, compile_words
 from pricewatch.sources.workdir import new_work_dir
 
-FREQUENT_WORDS = 1 << 18
-LONG_WORD = 200
+FREQUENT_WORDS = 1 << 21
+LONG_WORD = 64
+TOGETHER = 1 << 22  # characters of the documents whose words are looked up together
+RARE_WORDS = 400_000
 
 
 def token_bytes(tokenizer_json: str) -> dict[int, bytes]:
@@ -34,15 +40,62 @@ def token_bytes(tokenizer_json: str) -> dict[int, bytes]:
     return found | {t["id"]: t["content"].encode() for t in layout["added_tokens"]}
 
 
-@lru_cache(1)  # a worker keeps what it remembers from task to task
-def coder(tokenizer_json: str, transducer: str) -> tuple[Callable[[str], bytes], Callable[[bytes], str]]:
-    """Functions that encode a text and decode ids, using an executor's copy of the transducer."""
-    lexicon, meaning = WordTransducer(SparkFiles.get(transducer)), token_bytes(tokenizer_json)
+class WordCoder:
+    """Encodes texts through a compiled transducer and decodes ids.
 
-    def decode(ids: bytes) -> str:
-        return b"".join(map(meaning.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+    Only words outside the transducer and their pieces are remembered, and a bounded number of them.
+    """
 
-    return PieceIds(tokenizer_json, lambda piece: lexicon(piece.encode())), decode
+    def __init__(self, tokenizer_json: str, transducer: str):
+        self.pieces, self.lexicon = Pieces(tokenizer_json), WordTransducer(transducer)
+        meaning = token_bytes(tokenizer_json)
+        self.meaning = np.array([meaning.get(i, b"") for i in range(max(meaning) + 1)], object)
+        self.rare: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        split = list(map(self.pieces.words, texts))
+        words = list(dict.fromkeys(chain.from_iterable(split)))
+        ids = dict(zip(words, self.lexicon([w.encode() for w in words])))
+        if len(self.rare) > RARE_WORDS:
+            self.rare.clear()
+        for word in [w for w, found in ids.items() if found is None]:
+            ids[word] = self.rare.get(word) or self._merge(word)
+        for some in split:
+            yield b"".join(map(ids.__getitem__, some))
+
+    def _merge(self, word: str) -> bytes:
+        """The ids of a word outside the transducer, from those of its pieces."""
+        found = []
+        for piece in self.pieces(word):
+            ids = self.rare.get(piece)
+            if ids is None:
+                ids = self.rare[piece] = array("I", self.pieces.encode([piece])[0]).tobytes()
+            found.append(ids)
+        self.rare[word] = ids = b"".join(found)
+        return ids
+
+    def decode(self, ids: bytes) -> str:
+        return b"".join(self.meaning[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
+
+
+@lru_cache(1)  # a worker keeps its tables from task to task
+def coder(tokenizer_json: str, transducer: str) -> WordCoder:
+    """The coder over this executor's copy of the transducer."""
+    return WordCoder(tokenizer_json, SparkFiles.get(transducer))
+
+
+def together(rows: Iterable[tuple[int | None, str | None]]) -> Iterator[list[tuple[int | None, str]]]:
+    """Rows in groups of some ``TOGETHER`` characters; null texts become empty."""
+    held, size = [], 0
+    for doc_id, text in rows:
+        held.append((doc_id, text or ""))
+        size += len(held[-1][1])
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def share_transducer(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
@@ -50,10 +103,10 @@ def share_transducer(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     """Compile the corpus's frequent words, hand the file to every executor and return its name there."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "transducer")
-    piece_counts(docs, tokenizer_json, text_col).write.parquet(f"{folder}/counts")
+    piece_counts(docs, tokenizer_json, text_col, words=True).write.parquet(f"{folder}/counts")
     top = frequent_pieces(spark.read.parquet(f"{folder}/counts"), frequent).where(F.length("piece") <= LONG_WORD).select("piece").collect()
-    encode = PieceIds(tokenizer_json)
-    words = {r.piece.encode(): encode(r.piece) for r in top}
+    pieces = Pieces(tokenizer_json)
+    words = {r.piece.encode(): array("I", chain.from_iterable(pieces.encode(pieces(r.piece)))).tobytes() for r in top}
     name = f"words-{uuid.uuid4().hex}.bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
@@ -76,10 +129,10 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     name = share_transducer(docs, tokenizer_json, text_col)
 
     def rows(texts):
-        encode, decode = coder(tokenizer_json, name)
-        for doc_id, text in texts:
-            ids = encode(text or "")
-            yield doc_id, ids, decode(ids)
+        words = coder(tokenizer_json, name)
+        for some in together(texts):
+            for (doc_id, _), ids in zip(some, words.encode([text for _, text in some])):
+                yield doc_id, ids, words.decode(ids)
 
     return map_rows(docs.select(F.col(id_col).cast("long"), text_col), rows, "doc_id long, ids binary, decoded string")
 

@@ -13,15 +13,16 @@ from pricewatch.llm.pretokens import Pieces
 HELD_PIECES = 100_000
 
 
-def piece_counts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
-    """``piece, n``: every distinct pre-token of all texts with its number of occurrences.
+def piece_counts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", words: bool = False) -> DataFrame:
+    """``piece, n``: every distinct pre-token of all texts, or every word between spaces, with its number of occurrences.
 
     Each task adds up its own pieces first, in a table of bounded size, so a piece
     that fills a third of the corpus reaches the shuffle as a few rows.
     """
 
     def rows(texts):
-        split, held = Pieces(tokenizer_json), Counter()
+        pieces, held = Pieces(tokenizer_json), Counter()
+        split = pieces.words if words else pieces
         for (text,) in texts:
             held.update(split(text))
             if len(held) > HELD_PIECES:

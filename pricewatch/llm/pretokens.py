@@ -22,6 +22,9 @@ REMEMBERED_PIECES = 500_000
 UNUSUAL = re.compile("[^\x00-ʯ‐-‧€]")
 WITH_SPACE = re.compile(
     f"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+IRREGULAR = re.compile("[^\n!-~¡-ʯ‐-‧€ ]")
 WITHOUT_SPACE = re.compile(f"'(?:[stmd]|re|ve|ll)|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
 
 
@@ -49,10 +52,20 @@ class Pieces:
         self.find = (WITHOUT_SPACE if self.lower else WITH_SPACE).findall
 
     def __call__(self, text: str) -> list[str]:
+        if text.isascii() and "<|" not in text:
+            return self.find(text.lower() if self.lower else text)
         if self.cut and "<|" in text and self.cut.search(text):
             return [p for part in self.cut.split(text) for p in ([part] if part in self.special else self._split(part))]
         return self._split(text)
 
+    def words(self, text: str) -> list[str]:
+        """Longer parts, cut at white space only; their pieces are the pieces of the text."""
+        if self.cut and "<|" in text and self.cut.search(text):
+            return self(text)
+        if "  " in text or " \n" in text or text[-1:] == " " or IRREGULAR.search(text):
+            return WORDS.findall(text)
+        return text.replace(" ", "\0 ").split("\0")  # every space starts a word
+
     def _split(self, text: str) -> list[str]:
         if UNUSUAL.search(text):
             if self.lower:
@@ -62,8 +75,13 @@ class Pieces:
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         """The ids of each piece on its own; pieces need no second splitting, so only merges run."""
-        return [[self.special[p]] if p in self.special else
-                [t.id for t in self.merge(p.encode().decode("latin-1").translate(self.letters))] for p in pieces]
+        return [[self.special[p]] if p in self.special else [t.id for t in self.merge(self._spell(p))] for p in pieces]
+
+    def _spell(self, piece: str) -> str:
+        """The piece in the printable letters of a byte-level vocabulary."""
+        if piece.isascii() and piece.isprintable():  # only the space has another letter
+            return piece.replace(" ", self.letters[32])
+        return piece.encode().decode("latin-1").translate(self.letters)
 
 
 class PieceIds(dict):

@@ -21,6 +21,15 @@ def test_pieces_encode_like_the_whole_text(name):
         assert encode(text) == array("I", whole.ids).tobytes(), text
 
 
+@pytest.mark.parametrize("letters", ["ab'stdl  \n.,é9", "ab'stdl re  \n\t\x85\xa0\x1c\0\u2003\u3000 é×²İΣς中👍<|endoftext|>12٣“…—́ ﬁ"])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encode_like_the_whole_text(name, letters):
+    pieces, draw = Pieces(read_tokenizer(name)), random.Random(6)
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 25))) for _ in range(4000)] + ["a <|endoftext|> b", "a  <|endoftext|>  "]
+    for text, whole in zip(texts, pieces.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert [i for w in pieces.words(text) for ids in pieces.encode(pieces(w)) for i in ids] == whole.ids, text
+
+
 def library_ids(name, texts, end=()):
     tokenizer = Pieces(read_tokenizer(name)).tokenizer
     return [np.array([*e.ids, *end], "<u4") for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
@@ -49,8 +58,20 @@ def test_transducer_finds_exactly_its_words(tmp_path):
     path = tmp_path / "words.bin"
     path.write_bytes(compile_words(words))
     find = WordTransducer(str(path))
-    assert {w: find(w) for w in words} == words
-    assert [find(w) for w in (b"n", b"nations", b"statio", b"z", "é".encode()[:1])] == [None] * 5
+    assert dict(zip(words, find(list(words)))) == words
+    assert find([b"n", b"nations", b"ab", b"statio", b"z", "é".encode()[:1]]) == [None, None, words[b"ab"], None, None, None]
+    assert find([]) == []
+    path.write_bytes(compile_words({}))
+    assert WordTransducer(str(path))([b"", b"a"]) == [None, None]
+
+
+def test_transducer_holds_many_words(tmp_path):
+    draw = random.Random(4)
+    words = {"".join(draw.choices("abcdeé ", k=draw.randint(1, 9))).encode(): array("I", [i]).tobytes() for i in range(20_000)}
+    path = tmp_path / "words.bin"
+    path.write_bytes(compile_words(words))
+    others = [w + b"a" for w in words]
+    assert WordTransducer(str(path))([*words, *others]) == [*words.values(), *map(words.get, others)]
 
 
 def test_coder_round_trip():
