@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
 from pricewatch.llm.piece_counts import frequent_pieces, piece_counts
-from pricewatch.llm.pretokens import Pieces, byte_letters, read_tokenizer
+from pricewatch.llm.pretokens import WordIds, byte_letters, read_tokenizer
 from pricewatch.llm.word_transducer import WordTransducer, compile_words
 from pricewatch.sources.workdir import new_work_dir
 
@@ -47,34 +46,20 @@ class WordCoder:
     """
 
     def __init__(self, tokenizer_json: str, transducer: str):
-        self.pieces, self.lexicon = Pieces(tokenizer_json), WordTransducer(transducer)
+        self.rare, self.lexicon = WordIds(tokenizer_json, RARE_WORDS), WordTransducer(transducer)
         meaning = token_bytes(tokenizer_json)
         self.meaning = np.array([meaning.get(i, b"") for i in range(max(meaning) + 1)], object)
-        self.rare: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        split = list(map(self.pieces.words, texts))
+        split = list(map(self.rare.pieces.words, texts))
         words = list(dict.fromkeys(chain.from_iterable(split)))
         ids = dict(zip(words, self.lexicon([w.encode() for w in words])))
-        if len(self.rare) > RARE_WORDS:
-            self.rare.clear()
         for word in [w for w, found in ids.items() if found is None]:
-            ids[word] = self.rare.get(word) or self._merge(word)
+            ids[word] = self.rare[word]
         for some in split:
             yield b"".join(map(ids.__getitem__, some))
 
-    def _merge(self, word: str) -> bytes:
-        """The ids of a word outside the transducer, from those of its pieces."""
-        found = []
-        for piece in self.pieces(word):
-            ids = self.rare.get(piece)
-            if ids is None:
-                ids = self.rare[piece] = array("I", self.pieces.encode([piece])[0]).tobytes()
-            found.append(ids)
-        self.rare[word] = ids = b"".join(found)
-        return ids
-
     def decode(self, ids: bytes) -> str:
         return b"".join(self.meaning[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
 
@@ -105,8 +90,8 @@ def share_transducer(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     folder = new_work_dir(spark, "transducer")
     piece_counts(docs, tokenizer_json, text_col, words=True).write.parquet(f"{folder}/counts")
     top = frequent_pieces(spark.read.parquet(f"{folder}/counts"), frequent).where(F.length("piece") <= LONG_WORD).select("piece").collect()
-    pieces = Pieces(tokenizer_json)
-    words = {r.piece.encode(): array("I", chain.from_iterable(pieces.encode(pieces(r.piece)))).tobytes() for r in top}
+    ids = WordIds(tokenizer_json)
+    words = {r.piece.encode(): ids[r.piece] for r in top}
     name = f"words-{uuid.uuid4().hex}.bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)

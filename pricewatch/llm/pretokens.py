@@ -13,12 +13,11 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
 LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ʯ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
-REMEMBERED_PIECES = 500_000
+REMEMBERED_WORDS = 600_000
 UNUSUAL = re.compile("[^\x00-ʯ‐-‧€]")
 WITH_SPACE = re.compile(
     f"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -84,37 +83,27 @@ class Pieces:
         return piece.encode().decode("latin-1").translate(self.letters)
 
 
-class PieceIds(dict):
-    """Callable text -> its ids as little-endian 32-bit integers, each distinct piece encoded once.
+class WordIds(dict):
+    """Callable text -> its ids as little-endian 32-bit integers; a bounded number of words and pieces is remembered."""
 
-    ``known`` may look a piece's ids up before the tokenizer is asked. A bounded number
-    of pieces is remembered.
-    """
-
-    def __init__(self, tokenizer_json: str, known: Callable[[str], bytes | None] = lambda piece: None):
+    def __init__(self, tokenizer_json: str, most: int = REMEMBERED_WORDS):
         super().__init__()
-        self.split, self.known = Pieces(tokenizer_json), known
+        self.pieces, self.most = Pieces(tokenizer_json), most
 
     def __call__(self, text: str) -> bytes:
-        if len(self) > REMEMBERED_PIECES:
+        return b"".join(map(self.__getitem__, self.pieces.words(text)))
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > self.most:
             self.clear()
-        pieces = self.split(text)
-        found = list(map(self.get, pieces))
-        if None in found:
-            self._learn({p for p, ids in zip(pieces, found) if ids is None})
-            found = map(self.__getitem__, pieces)
-        return b"".join(found)
-
-    def _learn(self, pieces: set[str]) -> None:
-        unseen = []
-        for piece in pieces:
-            ids = self.known(piece)
+        found = []
+        for piece in self.pieces(word):
+            ids = self.get(piece)
             if ids is None:
-                unseen.append(piece)
-            else:
-                self[piece] = ids
-        for piece, ids in zip(unseen, self.split.encode(unseen) if unseen else ()):
-            self[piece] = array("I", ids).tobytes()
+                ids = self[piece] = array("I", self.pieces.encode([piece])[0]).tobytes()
+            found.append(ids)
+        self[word] = ids = b"".join(found)
+        return ids
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from pricewatch.llm.bpe import encode_documents
 from pricewatch.llm.id_coder import BLOCK, decode_blocks, encode_blocks
-from pricewatch.llm.pretokens import PieceIds, Pieces, read_tokenizer
+from pricewatch.llm.pretokens import Pieces, WordIds, read_tokenizer
 from pricewatch.llm.token_counts import count_tokens
 from pricewatch.llm.token_files import read_token_files, write_token_files
 from pricewatch.llm.word_transducer import WordTransducer, compile_words
@@ -14,10 +14,10 @@ from pricewatch.llm.word_transducer import WordTransducer, compile_words
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_the_whole_text(name):
-    encode, draw = PieceIds(read_tokenizer(name)), random.Random(5)
+    encode, draw = WordIds(read_tokenizer(name)), random.Random(5)
     letters = "ab'stdl ve re  \n\t\x85\xa0\x1c é×²½ßİſͰΣς中👍<|endoftext|>12٣“…— ﬁ"
     texts = ["".join(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(3000)]
-    for text, whole in zip(texts, encode.split.tokenizer.encode_batch(texts, add_special_tokens=False)):
+    for text, whole in zip(texts, encode.pieces.tokenizer.encode_batch(texts, add_special_tokens=False)):
         assert encode(text) == array("I", whole.ids).tobytes(), text
 
 
