@@ -16,6 +16,8 @@ advance together, one id a step, so each step is a few array operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BLOCK = 16_384  # most ids in a block
@@ -98,6 +100,19 @@ def _narrow(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     return np.flatnonzero(same | small)
 
 
+def _shifts(low: np.ndarray, width: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shift 16 bits out of intervals until all are wide enough; gives which ones shifted, and the bits."""
+    full = _narrow(low, width)
+    while len(full):
+        a, w = low[full], width[full]
+        yield full, a >> STRAIGHT
+        a <<= np.uint64(16)
+        w <<= np.uint64(16)
+        more = _narrow(a, w)
+        low[full], width[full] = a, w
+        full = full[more]
+
+
 def _running(lengths: np.ndarray) -> np.ndarray:
     """For lengths in descending order, how many blocks still run at each step."""
     steps = np.arange(lengths[0] if len(lengths) else 0)
@@ -111,23 +126,21 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     lengths = np.array([len(blocks[i]) for i in order])
     running = _running(lengths)
-    ids = np.zeros((len(running), len(blocks)), np.int32)
-    numbers = np.zeros((len(running), len(blocks)), np.int32)  # -1 where an id appears first
+    shape = len(running), len(blocks)
+    ids, plain, places = np.zeros(shape, np.uint16), np.zeros(shape, np.uint8), np.zeros(shape, np.uint16)
     for lane, i in enumerate(order):
         if len(blocks[i]):
-            _, first, place = np.unique(blocks[i], return_index=True, return_inverse=True)
-            number = np.empty(len(first), np.int32)
+            known, first, at = np.unique(blocks[i], return_index=True, return_inverse=True)
+            number = np.empty(len(first), np.int64)
             number[np.argsort(first)] = np.arange(len(first))
-            ids[:len(place), lane], numbers[:len(place), lane] = blocks[i], number[place]
-            numbers[first, lane] = -1
-    bucket = np.maximum(np.searchsorted(FIRST, numbers, side="right") - 1, 0)
-    plain = np.where(numbers < 0, NEW, bucket + BUCKET)
-    places = np.where(numbers < 0, ids, numbers - FIRST[bucket]).astype(np.uint64)
+            bucket = np.searchsorted(FIRST, number, side="right") - 1
+            ids[:len(at), lane], plain[:len(at), lane], places[:len(at), lane] = blocks[i], (bucket + BUCKET)[at], (number - FIRST[bucket])[at]
+            plain[first, lane], places[first, lane] = NEW, known
     models, lane = _Models(len(blocks)), np.arange(len(blocks))
     low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), ~np.uint64(0))
     out, end = np.zeros((len(blocks), 2 * len(running) + 8), ">u2"), np.zeros(len(blocks), np.int64)
     for step, n in enumerate(running.tolist()):
-        one, outcome, value = ids[step, :n], plain[step, :n], places[step, :n]
+        one, outcome, value = ids[step, :n].astype(np.int32), plain[step, :n].astype(np.int64), places[step, :n].astype(np.uint64)
         models.predict(n)
         for kind, guess, sure in ((HIT1, models.guess1, models.sure1), (HIT2, models.guess2, models.sure2)):
             hit = np.flatnonzero((guess == one) & (sure > 0))
@@ -139,11 +152,9 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
         w[:] = part * share >> EXTRA[outcome]
         a += w * value
         models.learn(n, one, outcome)
-        while len(full := _narrow(a, w)):
-            out[full, end[full]] = a[full] >> STRAIGHT
+        for full, shifted in _shifts(a, w):
+            out[full, end[full]] = shifted
             end[full] += 1
-            a[full] <<= np.uint64(16)
-            w[full] <<= np.uint64(16)
     for shift in (48, 32, 16, 0):
         out[lane, end] = (low >> np.uint64(shift)).astype(np.uint16)
         end += 1
@@ -157,12 +168,12 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     """The ids of each coded block, given how many it holds."""
     order = sorted(range(len(coded)), key=lambda i: -sizes[i])
     running = _running(np.array([sizes[i] for i in order]))
-    data = np.zeros((len(coded), max(map(len, coded), default=0) // 2 + 4), np.uint64)
+    data = np.zeros((len(coded), max(map(len, coded), default=0) // 2 + 4), np.uint16)
     for lane, i in enumerate(order):
         data[lane, :len(coded[i]) // 2] = np.frombuffer(coded[i], ">u2")
     models, lane = _Models(len(coded)), np.arange(len(coded))
     low, width = np.zeros(len(coded), np.uint64), np.full(len(coded), ~np.uint64(0))
-    code = data[:, 0] << STRAIGHT | data[:, 1] << np.uint64(32) | data[:, 2] << np.uint64(16) | data[:, 3]
+    code = data[:, :4].astype(">u2").view(">u8")[:, 0].astype(np.uint64)
     at = np.full(len(coded), 4)
     ids = np.zeros((len(running), len(coded)), np.int32)
     seen, known = np.zeros((len(coded), len(running) + 1), np.uint16), np.zeros(len(coded), np.int64)
@@ -171,7 +182,7 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
         a, w, c = low[:n], width[:n], code[:n]
         part = w >> np.uint64(TOTAL_BITS)
         place = np.minimum((c - a) // part, np.uint64((1 << TOTAL_BITS) - 1)).astype(np.int16)
-        outcome = np.count_nonzero(models.mixed()[:, 1:-1] <= place[:, None], axis=1)
+        outcome = (models.mixed()[:, 1:] > place[:, None]).argmax(axis=1)
         start, share = models.bounds(outcome)
         a += part * start
         w[:] = part * share >> EXTRA[outcome]
@@ -188,9 +199,7 @@ def decode_blocks(coded: list[bytes], sizes: list[int]) -> list[np.ndarray]:
         known[new] += 1
         ids[step, :n] = one
         models.learn(n, one, outcome)
-        while len(full := _narrow(a, w)):
-            a[full] <<= np.uint64(16)
-            w[full] <<= np.uint64(16)
+        for full, _ in _shifts(a, w):
             c[full] = c[full] << np.uint64(16) | data[full, np.minimum(at[full], data.shape[1] - 1)]
             at[full] += 1
     found: list[np.ndarray] = [np.empty(0, np.uint32)] * len(coded)
