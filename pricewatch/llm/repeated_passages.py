@@ -9,15 +9,16 @@ than neighbours cover, as in a licence line, partners may sort far apart. There
 fifty-word windows around the position are compared by hash, all with all.
 
 The sort key ends with the document's id, so suffixes that are equal in a third of all
-documents spread over many partitions. For the first and last twelve words of each
-partition, which others may hold too, windows that could still extend a match are
-grouped by hash across the cluster. Windows that need no more partners are handed over
-once per partition, with the least and greatest id of their documents.
+documents spread over many partitions, which are compared in pieces of bounded size. For
+the first and last twelve words of each piece, which others may hold too, windows that
+could still extend a match are grouped by hash across the cluster. Windows that need no
+more partners are handed over once per piece, with the least and greatest id of their documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ SEED = 12
 WINDOW = PASSAGE - SEED + 1  # seeds in a passage of the least length, so it holds a minimiser
 BEFORE = WINDOW - 1
 NEIGHBOURS = 4
+PIECE = 1 << 17  # suffixes compared together
 POWERS = np.cumprod(np.full(PASSAGE, BASE))
 
 
@@ -111,16 +113,19 @@ def run_matches(doc: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple
     return left[run], right[run], run
 
 
-def matched_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """``doc_id, start, stop`` of each match, then the windows that other partitions may hold too.
+def matched_rows(rows: Iterator[tuple], size: int = PIECE) -> Iterator[tuple]:
+    """The matches of a sorted partition, found in pieces of ``size`` rows, so that memory does not grow with it."""
+    for piece in batched(rows, size):
+        yield from matched_piece(piece)
+
+
+def matched_piece(rows: tuple[tuple, ...]) -> Iterator[tuple]:
+    """``doc_id, start, stop`` of each match, then the windows that other pieces may hold too.
 
     Those have ``window, left, high`` and, if a partner would extend the match at a
     position, that position ``at``. Without it, ``doc_id`` and ``high`` are the least and
     greatest id of the documents here that hold the window.
     """
-    rows = list(rows)
-    if not rows:
-        return
     doc, at = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
     after = np.frombuffer(b"".join(r[2] for r in rows), ">u4").reshape(len(rows), PASSAGE)
     before = np.frombuffer(b"".join(r[3] for r in rows), ">u4").reshape(len(rows), BEFORE)
@@ -145,12 +150,12 @@ def matched_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
                 yield a, None, None, None, words, key, b
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", piece: int = PIECE) -> DataFrame:
     """``doc_id, start_word, end_word, n_words``: where each document repeats a passage of another.
 
     Places count words, lower-cased runs of letters, digits and underscores; the end is
     exclusive. Overlapping passages are joined. Every occurrence is returned, so the
-    caller decides which one stays. Repeats within one document do not count. Null
+    caller decides which one stays. ``piece`` bounds memory and does not change the result. Repeats within one document do not count. Null
     texts and texts under fifty words have no passage; rows without an id are left out;
     rows that repeat an id count as one document; other columns are ignored; an empty
     table gives an empty result.
@@ -183,9 +188,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     map_rows(docs.join(places, "doc_id").select("doc_id", "places", "text"), suffixes, kinds) \
         .write.parquet(f"{folder}/suffixes")
     order = ["after", "before", "doc_id", "at"]
-    ranged = spark.read.parquet(f"{folder}/suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Short keys, as a sample of them goes to the driver. Equal contexts stay together; a seed that is cut
+    # in two is matched by its windows.
+    seed, context = F.substring("after", 1, 4 * SEED), F.xxhash64("after", "before")
+    ranged = spark.read.parquet(f"{folder}/suffixes").repartitionByRange(seed, context, "doc_id", "at").sortWithinPartitions(*order)
     found = "doc_id long, start int, stop int, at int, left int, window long, high long"
-    map_rows(ranged, matched_rows, found).write.parquet(f"{folder}/matches")
+    map_rows(ranged, lambda rows: matched_rows(rows, piece), found).write.parquet(f"{folder}/matches")
     matches = spark.read.parquet(f"{folder}/matches")
     windows = matches.where("window is not null").select("doc_id", "at", "left", "window", "high")
     windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("high").alias("high")).where("low < high") \

@@ -164,8 +164,8 @@ def repeated_words(rows):
     return found
 
 
-def found_words(spark, rows):
-    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+def found_words(spark, rows, **options):
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), **options).collect()
     return {(r.doc_id, at) for r in found for at in range(r.start_word, r.end_word)}
 
 
@@ -190,6 +190,7 @@ def test_passages_around_a_line_that_all_documents_hold(spark):
     passage = text(55)
     rows += [(1000, " ".join(f"{passage} {text(9)}" for _ in range(40))), (1001, f"{text(60)} {passage} {text(60)}")]
     assert found_words(spark, rows) == repeated_words(rows)
+    assert found_words(spark, rows, piece=37) == repeated_words(rows)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # partners lie in several partitions
     try:
         assert found_words(spark, rows) == repeated_words(rows)
