@@ -20,8 +20,10 @@ from pricewatch.llm.documents import read_documents
 from pricewatch.sources.workdir import new_work_dir
 
 SHARDS = 24
-PARTS = 8
+LEAST_PARTS, MOST_PARTS = 8, 256  # of a shard
+PART_BYTES = 1 << 30
 TOLERANCE = 0.0005
+PART_TOLERANCE = 0.1
 DIGIT = 8
 
 
@@ -31,14 +33,20 @@ def sort_key(text: Column, row_id: Column) -> Column:
     return upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64(row_id), 32))
 
 
-def find_splitters(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) -> list[int]:
-    """The ``parts - 1`` smallest keys of the parts after the first, for columns ``key, size``.
+def parts_for(total: int, shards: int) -> int:
+    """How many parts of about ``PART_BYTES`` a shard needs; beyond ``MOST_PARTS`` they grow instead."""
+    return min(MOST_PARTS, max(LEAST_PARTS, -(-total // (shards * PART_BYTES))))
 
-    A part's bytes differ from the mean by at most ``tolerance`` of it at either end,
+
+def find_splitters(rows: DataFrame, total: int, shards: int, parts: int, tolerance: float = TOLERANCE) -> list[int]:
+    """The smallest keys of all parts but the first, for columns ``key, size`` with ``total`` bytes.
+
+    Each of ``shards`` shards has ``parts`` parts. A boundary between shards is off by at most
+    ``tolerance`` of a part's mean bytes, one within a shard by ``PART_TOLERANCE`` of them,
     or by less than the largest row where rows are too large for that.
     """
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    targets = {i: total * i / parts for i in range(1, parts)}
+    mean = total / (shards * parts)
+    targets = {i: mean * i for i in range(1, shards * parts)}
     open_at = {i: (0, 0) for i in targets}  # per splitter: its interval's number and the bytes below it
     found: dict[int, int] = {}
     for shift in range(64 - DIGIT, -1, -DIGIT):
@@ -59,7 +67,7 @@ def find_splitters(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
                 at = min(bisect_left(upto, targets[i] - below), len(held) - 1)
                 start, end = below + upto[at] - held[at].size, below + upto[at]
                 off = min(targets[i] - start, end - targets[i])
-                if off <= tolerance * total / parts or held[at].n == 1 or shift == 0:
+                if off <= mean * (PART_TOLERANCE if i % parts else tolerance) or held[at].n == 1 or shift == 0:
                     found[i] = (held[at].bin + (end - targets[i] < targets[i] - start)) << shift
                 else:
                     open_at[i] = (held[at].bin, start)
@@ -67,7 +75,7 @@ def find_splitters(rows: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
             del open_at[i]
         if not open_at:
             break
-    return [found[i] for i in range(1, parts)]
+    return [found[i] for i in range(1, shards * parts)]
 
 
 def part_of(key: Column, splitters: list[int]) -> Column:
@@ -82,18 +90,21 @@ def part_of(key: Column, splitters: list[int]) -> Column:
     return within(0, len(splitters))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, parts: int = PARTS, tolerance: float = TOLERANCE,
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, parts: int | None = None, tolerance: float = TOLERANCE,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the rows of ``docs`` to a folder ``shard=N`` for each shard under ``path``, and return them as written.
 
-    Columns: ``document``, the whole row; ``part``, of which a shard has ``parts``, each a
-    file in key order; ``place``, the row's number in its part; and ``shard``.
+    Columns: ``document``, the whole row; ``part``, of which a shard has ``parts`` (by default as
+    many as its bytes need), each a file in key order; ``place``, the row's number in its part; and ``shard``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size, key = (F.octet_length(text) + 8).cast("long"), sort_key(text, F.col(id_col))
     keys = new_work_dir(docs.sparkSession, "shard-keys")
     docs.select(size.alias("size"), key.alias("key")).write.parquet(keys)
-    splitters = find_splitters(docs.sparkSession.read.parquet(keys), shards * parts, tolerance)
+    sizes = docs.sparkSession.read.parquet(keys)
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    parts = parts or parts_for(total, shards)
+    splitters = find_splitters(sizes, total, shards, parts, tolerance)
     rows = (
         docs.select(F.struct("*").alias("document"), key.alias("key"), F.col(id_col).alias("id"))
         .withColumn("part", part_of(F.col("key"), splitters))
@@ -107,16 +118,15 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, parts: int =
     return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, parts: int = PARTS, tolerance: float = TOLERANCE,
+def assign_shards(docs: DataFrame, shards: int = SHARDS, parts: int | None = None, tolerance: float = TOLERANCE,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write shards and return one row per written row: ``doc_id, size, text_crc32, law, shard, slot, grown_shard``.
 
     ``size`` is the text's UTF-8 bytes (null: none) plus 8 for the id. Shards hold nearly
     equal bytes. ``slot`` numbers a shard's rows from 0 without gaps, in key order. Each
-    shard is sorted in ``parts`` parts, so raise ``parts`` with the data. ``grown_shard``
-    is null, since places depend on the other rows. Null ids and repeated rows have
-    places of their own; other columns are stored with the row; an empty table gives an
-    empty result.
+    shard is sorted in ``parts`` parts, by default of about a gigabyte. ``grown_shard`` is
+    null, since places depend on the other rows. Null ids and repeated rows have places of
+    their own; other columns are stored with the row; an empty table gives an empty result.
     """
     rows = write_shards(docs, new_work_dir(docs.sparkSession, "shards"), shards, parts, tolerance, id_col, text_col)
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ import corpus_pipeline
 from pricewatch.llm.personal_data import KINDS, PROPOSED, Selector, find_personal_data, fixed_formats, redact
 from pricewatch.llm.personal_data_examples import examples, patterns
 from pricewatch.llm.quality import judge_quality, repeated_words
-from pricewatch.llm.sharding import assign_shards, write_shards
+from pricewatch.llm.sharding import assign_shards, parts_for, write_shards
 from pricewatch.llm.url_filter import judge_urls
 from tests.llm.conftest import prose
 
@@ -69,6 +69,18 @@ def test_shards_are_even_and_gapless(spark, odd_docs, odd_texts, no_docs):
     assert assign_shards(no_docs).count() == 0
 
 
+def test_parts_of_a_shard_grow_with_its_bytes():
+    assert [parts_for(total, 24) for total in (0, 10 ** 9, 10 ** 12, 10 ** 14)] == [8, 8, 39, 256]
+
+
+def test_many_parts_have_places_for_all_rows(spark):
+    rows = spark.range(20_000).selectExpr("id doc_id", "if(id % 3 = 0, 'copy', repeat('x', int(id % 90))) text")
+    got = assign_shards(rows, shards=4, parts=60).groupBy("shard").agg({"slot": "max", "size": "sum", "doc_id": "count"}).collect()
+    assert len(got) == 4 and sum(r["count(doc_id)"] for r in got) == 20_000
+    assert all(r["max(slot)"] == r["count(doc_id)"] - 1 for r in got)
+    assert max(r["sum(size)"] for r in got) - min(r["sum(size)"] for r in got) <= 2 * 98
+
+
 def test_shards_hold_the_whole_rows(spark, odd_docs, scratch):
     write_shards(odd_docs, f"{scratch}/shards", shards=3, parts=2)
     files = sorted(Path(scratch).glob("shards/shard=*/*.parquet"))
