@@ -17,19 +17,27 @@ def price_periods(feed: DataFrame) -> DataFrame:
     Gives ``from_date, to_date, n_days, price, prev_price``. The lowest price of a day is
     a partial aggregate that repeated rows do not change, so copies need not be removed;
     a pair then has one row a day, and the stretches are found and closed on one shuffle.
+    They are closed by looking ahead to the next start in the same order, so a task sorts
+    its rows once and holds no table of periods in memory.
     """
     daily = feed.where("price is not null and seller is not null").groupBy(*PAIR, "obs_date").agg(F.min("price").alias("price"))
     by_date = W.partitionBy(*PAIR).orderBy("obs_date")
-    before = F.lag("price").over(by_date)
-    numbered = daily.withColumn("prev_price", before).withColumn(
-        "period", F.count(F.when(~F.col("price").eqNullSafe(F.col("prev_price")), 1)).over(by_date))
-    return numbered.groupBy(*PAIR, "period").agg(
-        F.min("obs_date").alias("from_date"),
-        F.max("obs_date").alias("to_date"),
-        F.count("*").alias("n_days"),
-        F.min("price").alias("price"),
-        F.min_by("prev_price", "obs_date").alias("prev_price"),
-    ).drop("period")
+    so_far, whole = (by_date.rowsBetween(W.unboundedPreceding, end) for end in (-1, W.unboundedFollowing))
+    starts = (
+        daily.withColumn("prev_price", F.lag("price").over(by_date))
+        .withColumn("before", F.struct(F.lag("obs_date").over(by_date).alias("date"), F.count("*").over(so_far).alias("n")))
+        .withColumn("end", F.struct(F.max("obs_date").over(whole).alias("date"), F.count("*").over(whole).alias("n")))
+        .where(~F.col("price").eqNullSafe(F.col("prev_price")))
+    )
+    last = F.coalesce(F.lead("before").over(by_date), F.col("end"))
+    return starts.withColumn("last", last).select(
+        *PAIR,
+        F.col("obs_date").alias("from_date"),
+        F.col("last.date").alias("to_date"),
+        (F.col("last.n") - F.col("before.n")).alias("n_days"),
+        "price",
+        "prev_price",
+    )
 
 
 def price_reactions(periods: DataFrame, own: str = OWN_SELLER, within: int = 7) -> DataFrame:

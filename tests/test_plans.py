@@ -98,6 +98,13 @@ def test_sellers_are_spread_by_product_and_day(spark, small_dir, name):
     assert keys and not [k for k in keys if re.fullmatch(r"product#\d+", k)]
 
 
+def test_price_periods_are_closed_in_sorted_order(spark, small_dir):
+    # The lowest price a day takes two aggregates; more would hold all periods of a task in memory.
+    plan = formatted_plan(job("seller_price_periods")(spark, small_dir))
+    nodes = [b.split()[0] for b in re.split(r"\n\(\d+\) ", plan)]
+    assert nodes.count("HashAggregate") == 2 and nodes.count("Sort") == 1 and "SortAggregate" not in nodes
+
+
 def test_scenario_reads_the_latest_run_only(spark, small_dir):
     plan = formatted_plan(job("markdown_scenario")(spark, small_dir))
     parsing = next(b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Filter") and "price_text" in b)
