@@ -112,14 +112,18 @@ def withdrawn_changes(logged: DataFrame, ranks: DataFrame) -> DataFrame:
     """The ``logged`` rank changes that our ranks, with all data landed, no longer show, and the true ranks.
 
     Late rows can change a rank after its change was reported, or add a date of ours between
-    the two of a change.
+    the two of a change. Each product's ranks meet its changes as one map from date to rank,
+    so ``ranks`` is computed and moved once.
     """
     keys = ["product", "prev_date", "prev_rank", "curr_date", "curr_rank"]
-    gone = logged.join(rank_change_history(ranks), keys, "left_anti")
-    for side in ("prev", "curr"):
-        gone = gone.join(ranks.select("product", F.col("obs_date").alias(f"{side}_date"), F.col("price_rank").alias(f"true_{side}_rank")),
-                         ["product", f"{side}_date"], "left")
-    return gone.select(*keys, *[c for c in logged.columns if c not in keys], "true_prev_rank", "true_curr_rank")
+    of_product = ranks.where("obs_date is not null").groupBy("product").agg(
+        F.map_from_entries(F.collect_list(F.struct("obs_date", "price_rank"))).alias("ranks"))
+    between = F.exists(F.map_keys("ranks"), lambda d: (d > F.col("prev_date")) & (d < F.col("curr_date")))
+    true = logged.join(of_product, "product", "left").select(
+        *logged.columns, between.alias("between"), *[F.col("ranks")[F.col(f"{side}_date")].alias(f"true_{side}_rank") for side in ("prev", "curr")])
+    holds = (F.col("true_prev_rank") == F.col("prev_rank")) & (F.col("true_curr_rank") == F.col("curr_rank")) & ~F.col("between")
+    return true.where(~F.coalesce(holds, F.lit(False))).select(
+        *keys, *[c for c in logged.columns if c not in keys], "true_prev_rank", "true_curr_rank")
 
 
 def rank_change_causes(ranked: DataFrame, own: str = OWN_SELLER) -> DataFrame:

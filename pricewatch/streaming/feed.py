@@ -35,7 +35,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from pricewatch import OWN_SELLER, schemas
 from pricewatch.functions import price_cents
-from pricewatch.operators import alerts, market
+from pricewatch.operators import alerts, market, ranking
 from pricewatch.streaming import state
 
 FEED_COLUMNS = [f.name for f in schemas.PRICE_HISTORY.fields]
@@ -99,6 +99,30 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
+def new_observations(rows: DataFrame, seen: DataFrame | None, n_dates: int) -> DataFrame:
+    """The ``rows`` of a batch that are not ``seen``, each once, with their landing day.
+
+    Rows move once, to where they are written: by date, and within a date by observation, so
+    that a day with many rows is spread. There, an observation's copies lie side by side.
+    """
+    pieces = -(-2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n_dates)
+    marked = rows.withColumn("is_new", F.lit(True))
+    if seen is not None:
+        marked = marked.unionByName(seen.select("obs_id", "obs_date", F.lit(False).alias("is_new")), allowMissingColumns=True)
+    spread = ["obs_date", "piece"]
+    copies = W.partitionBy(*spread, *[c for c in FEED_COLUMNS if c != "obs_date"]).orderBy("is_new")
+    was_seen = F.col("obs_id").isNotNull() & ~F.min("is_new").over(W.partitionBy(*spread, "obs_id"))
+    return (
+        marked.withColumn("piece", F.pmod(F.hash("obs_id"), F.lit(pieces)))
+        .repartition(*spread)
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1")
+        .withColumn("was_seen", was_seen)
+        .where("is_new and not was_seen")
+        .select(*FEED_COLUMNS, F.to_date("landed_at").alias("landed_day"))
+    )
+
+
 # --- the batch handler -----------------------------------------------------------------
 
 
@@ -118,7 +142,7 @@ class FeedBatchHandler:
         spark = batch.sparkSession
         # Only the declared columns: a landing layout may add partition columns
         # (such as a delivery day) that differ between copies of one row.
-        rows = batch.select(*FEED_COLUMNS).distinct().withColumn("landed_day", F.to_date("landed_at"))
+        rows = batch.select(*FEED_COLUMNS)
         dates = state.distinct_values(rows, "obs_date")
         if not dates:
             return
@@ -133,8 +157,7 @@ class FeedBatchHandler:
     def _append_history(self, spark, rows, dates, batch_id) -> DataFrame:
         date_filter = F.col("obs_date").isin(dates)
         seen = state.earlier_batches(spark, self.st.history, batch_id, date_filter)
-        new = rows if seen is None else rows.join(seen.select("obs_id", "obs_date"), ["obs_id", "obs_date"], "left_anti")
-        state.write_batch(new.hint("rebalance", "obs_date"), self.st.history, batch_id, ["obs_date"])
+        state.write_batch(new_observations(rows, seen, len(dates)), self.st.history, batch_id, ["obs_date"])
         return state.this_batch(spark, self.st.history, batch_id).where(date_filter)
 
     # compact per (product, obs_date, seller, landed_day) cents
@@ -374,6 +397,16 @@ def offer_history(spark: SparkSession, st: FeedState) -> DataFrame:
     )
 
 
+def stored_ranks(spark: SparkSession, st: FeedState, own: str = OWN_SELLER) -> DataFrame:
+    """Our rank per product and day over all stored observations, in the shape the change operators take.
+
+    The history holds each observation once, so no copies are removed here.
+    """
+    offers = offer_history(spark, st).where("price is not null and seller is not null").select(
+        "product", "obs_date", "seller", price_cents("price").alias("price_cents"))
+    return ranking.own_ranks(ranking.product_ranks(offers), own)
+
+
 def position_table(spark: SparkSession, st: FeedState) -> DataFrame:
     """The maintained daily price position."""
     if not state.table_exists(spark, st.position):

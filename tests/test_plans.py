@@ -12,6 +12,7 @@ import re
 
 import pytest
 
+from pricewatch.operators import ranking
 from pricewatch.plans import reference_sql_names
 
 PLAN_MODULES = [importlib.import_module(f"pricewatch.plans.{m}") for m in ("feed", "stored", "collection", "alerting")]
@@ -105,6 +106,12 @@ def test_price_periods_are_closed_in_sorted_order(spark, small_dir):
     assert nodes.count("HashAggregate") == 2 and nodes.count("Sort") == 1 and "SortAggregate" not in nodes
 
 
+def test_withdrawn_changes_take_our_ranks_once(spark, small_dir):
+    logged = spark.createDataFrame([], "product string, prev_date date, prev_rank int, curr_date date, curr_rank int")
+    plan = formatted_plan(ranking.withdrawn_changes(logged, job("our_ranks")(spark, small_dir)))
+    assert len(re.findall(r"\n\(\d+\) Scan parquet", plan)) == 1
+
+
 def test_scenario_reads_the_latest_run_only(spark, small_dir):
     plan = formatted_plan(job("markdown_scenario")(spark, small_dir))
     parsing = next(b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Filter") and "price_text" in b)

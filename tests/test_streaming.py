@@ -160,3 +160,23 @@ def test_merged_batches_leave_few_files_and_the_same_results(spark, scratch, mon
     for table in (st.history, st.seller_days, st.rank_changes, st.outbox):
         assert spark.read.parquet(table).select("batch_id").distinct().count() <= 3, table
     assert feed_stream.current_state(spark, state_dir) == st
+
+
+def test_new_observations_move_once(spark):
+    def rows(*found):
+        return spark.createDataFrame([(i, "P", day(d), seller, Decimal("1.00"), dt.datetime(2026, 1, 9)) for i, d, seller in found], schemas.PRICE_HISTORY)
+
+    batch = rows((1, 1, "a"), (1, 1, "a"), (2, 1, "a"), (2, 1, "b"), (3, 2, None), (3, 2, None), (4, 2, "a"))
+    found = feed_stream.new_observations(batch, rows((1, 1, "a"), (4, 1, "a")), 2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.obs_id, r.seller or "", r.landed_day) for r in found.collect()) == [
+        (2, "a", day(9)), (2, "b", day(9)), (3, "", day(9)), (4, "a", day(9))]
+
+
+def test_stored_ranks_equal_those_of_the_whole_feed(spark, scratch):
+    land(spark, scratch + "/in", {day(n) for n in range(1, 10)})
+    st = feed_stream.run_feed_stream(spark, scratch + "/in", scratch + "/state", own=OWN, outputs=("history",))
+    feed = spark.createDataFrame([r for r, _ in feed_rows()], schemas.PRICE_HISTORY)
+    want = ranking.own_ranks(ranking.product_ranks(priced_offers(feed, require_seller=True)), OWN)
+    got = feed_stream.stored_ranks(spark, st, OWN)
+    assert got.count() > 0 and sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
