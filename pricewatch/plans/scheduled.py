@@ -80,6 +80,11 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
                 partition_by=["chart"])
     ranked = ranking.product_ranks(
         priced_offers(feed, require_seller=True).unionByName(normalize.offers_in_cents(typed, require_keys=True)))
+    # All sellers are ranked once; the ranks of those that someone watches are stored for the steps below.
+    profiles = read_table(spark, tables_dir, "alert_profiles")
+    watched = profiles.select(F.col("own_seller").alias("seller")).union(spark.range(1).select(F.lit(own)))
+    write_table(ranked.join(watched, "seller", "left_semi"), f"{out_dir.rstrip('/')}/watched_ranks")
+    ranked = spark.read.parquet(f"{out_dir.rstrip('/')}/watched_ranks")
     write_table(ranking.own_ranks(ranked, own).select(
         "product", "obs_date", F.col("price_rank").alias("our_rank"), "n_sellers"), out["our_ranks"],
         partition_by=["obs_date"])
@@ -87,7 +92,6 @@ def run_scheduled(spark: SparkSession, tables_dir: str, out_dir: str, run_date:
     write_table(ranking.latest_rank_changes(ours), out["rank_changes"])
 
     # 5. alert each profile about its watched seller
-    profiles = read_table(spark, tables_dir, "alert_profiles")
     changes = ranking.latest_rank_changes(ranking.watched_ranks(ranked, profiles), keys=("profile_id", "product"))
     alerts.write_outbox(alerts.outbox_messages(changes, profiles), out["outbox"], str(run_date))
     return out

@@ -50,3 +50,8 @@ def test_a_partition_without_rows_disappears_on_rerun(spark, scratch):
     write_table(spark.range(4).selectExpr("id", "id % 2 AS part"), scratch + "/t", partition_by=["part"])
     write_table(spark.range(4).selectExpr("id", "0 AS part"), scratch + "/t", partition_by=["part"])
     assert sorted(map(tuple, spark.read.parquet(scratch + "/t").collect())) == [(i, 0) for i in range(4)]
+
+
+def test_partitions_are_written_by_few_tasks(spark, scratch):
+    write_table(spark.range(0, 1000, 1, 8).selectExpr("id", "id % 2 AS part"), scratch + "/t", partition_by=["part"])
+    assert len(spark.read.parquet(scratch + "/t").inputFiles()) == 2 and spark.read.parquet(scratch + "/t").count() == 1000
