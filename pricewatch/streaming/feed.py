@@ -2,9 +2,9 @@
 
 One ``foreachBatch`` handler keeps, per micro-batch:
 
-* ``history``: each observation once (anti-join against earlier batches'
-  rows of the same observation dates, read with partition pruning), stored
-  partitioned by ``obs_date``;
+* ``history``: each observation once (compared with earlier batches' rows of
+  the same observation dates, read with partition pruning), stored partitioned
+  by ``obs_date``;
 * ``seller_days``: pre-aggregated cents per ``(product, obs_date, seller,
   landed_day)``, the compact state every later step reads instead of raw rows;
 * ``position``: the daily price position, recomputed for the days the batch
