@@ -106,6 +106,23 @@ class WordIds(dict):
         return ids
 
 
+class PieceIds(dict):
+    """Callable text -> its ids as little-endian 32-bit integers; only pieces are remembered, which are fewer than words."""
+
+    def __init__(self, tokenizer_json: str, most: int = REMEMBERED_WORDS):
+        super().__init__()
+        self.pieces, self.most = Pieces(tokenizer_json), most
+
+    def __call__(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.pieces(text)))
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > self.most:
+            self.clear()
+        self[piece] = ids = array("I", self.pieces.encode([piece])[0]).tobytes()
+        return ids
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The text of tokenizer file ``name``, from ``folder`` or the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

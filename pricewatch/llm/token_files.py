@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.documents import map_rows, read_documents
 from pricewatch.llm.id_coder import BLOCK, decode_blocks, encode_blocks
-from pricewatch.llm.pretokens import WordIds, read_tokenizer
+from pricewatch.llm.pretokens import PieceIds, read_tokenizer
 from pricewatch.sources.workdir import new_work_dir
 
 SEGMENT = 4 * BLOCK
@@ -36,8 +36,8 @@ COLUMNS = ("part int, before long, doc_ids array<long>, sizes array<int>, "
 
 
 @lru_cache(1)  # a worker keeps what it remembers from task to task
-def word_ids(tokenizer_json: str) -> WordIds:
-    return WordIds(tokenizer_json)
+def piece_ids(tokenizer_json: str) -> PieceIds:
+    return PieceIds(tokenizer_json)
 
 
 def segments(encoded: Iterator[tuple[int | None, np.ndarray]]) -> Iterator[tuple[list, list[int], np.ndarray]]:
@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def rows(texts):
-        encode, part, before = word_ids(tokenizer_json), TaskContext.get().partitionId(), 0
+        encode, part, before = piece_ids(tokenizer_json), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         encoded = ((doc_id, np.frombuffer(encode(text or "") + end, "<u4")) for doc_id, text in texts)
         for some in batched(segments(encoded), TOGETHER * BLOCK // (2 * SEGMENT)):

@@ -4,9 +4,10 @@ from array import array
 import numpy as np
 import pytest
 
+from pricewatch.llm import id_coder
 from pricewatch.llm.bpe import encode_documents
 from pricewatch.llm.id_coder import BLOCK, decode_blocks, encode_blocks
-from pricewatch.llm.pretokens import Pieces, WordIds, read_tokenizer
+from pricewatch.llm.pretokens import PieceIds, Pieces, WordIds, read_tokenizer
 from pricewatch.llm.token_counts import count_tokens
 from pricewatch.llm.token_files import read_token_files, write_token_files
 from pricewatch.llm.word_transducer import WordTransducer, compile_words
@@ -85,6 +86,24 @@ def test_coder_round_trip():
     assert coded[3] == encode_blocks([blocks[3]])[0]  # a block does not depend on its neighbours
 
 
+def test_coder_learns_at_intervals(monkeypatch):
+    """Learning after every id would cost most of the time; files must not grow for it either."""
+    calls, learn = [], id_coder._Models.learn
+    monkeypatch.setattr(id_coder._Models, "learn", lambda *args: calls.append(1) or learn(*args))
+    block = (np.random.default_rng(2).zipf(1.3, BLOCK) % 49_000).astype(np.uint32)
+    coded = encode_blocks([block, block[:5000]])
+    written = len(calls)
+    assert np.array_equal(decode_blocks(coded, [BLOCK, 5000])[0], block)
+    assert written == len(calls) - written <= 64
+
+
+def test_remembered_pieces_encode_like_the_whole_text():
+    encode, draw = PieceIds(read_tokenizer("word_bpe_49k.json"), most=50), random.Random(7)
+    texts = ["".join(draw.choices("abC'stdl ve re  \n\t\xa0é²½İΣς中👍<|endoftext|>12٣“…—", k=draw.randint(0, 40))) for _ in range(2000)]
+    for text, whole in zip(texts, encode.pieces.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert encode(text) == array("I", whole.ids).tobytes(), text
+
+
 def test_ids_that_the_coder_cannot_hold_are_refused():
     with pytest.raises(ValueError, match="below 65,536"):
         encode_blocks([np.array([5, 70_000], np.uint32)])
